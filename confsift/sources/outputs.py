@@ -1,0 +1,41 @@
+"""The output folder: one named text file per component, written by Spark.
+
+Each output is written as a partition of a Spark text write, partitioned by the file
+name, so a folder ``file_name=<name>`` holds that file's text. Dynamic partition
+overwrite replaces only the partitions being written, so rewriting one component's
+page leaves every other page alone, and a retried task or stage never leaves half a
+file behind (Spark's commit protocol).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NAME_COLUMN = "file_name"
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("body", T.StringType())])
+
+
+def write_named_texts(df: DataFrame, out_dir: str) -> None:
+    """Write ``(file_name, text)`` rows as one file per name under ``out_dir``."""
+    (df.select(F.col("file_name").alias(NAME_COLUMN), F.col("text").alias("value"))
+     .repartition(NAME_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(NAME_COLUMN).text(out_dir))
+
+
+def read_named_texts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The files of an output folder as ``(file_name, body)``; empty when absent."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], FILES_SCHEMA)
+    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(out_dir)
+           .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path")))
+    folder = F.regexp_extract("path", rf"/{NAME_COLUMN}=([^/]*)/[^/]*$", 1)
+    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    text = F.regexp_replace("body", r"\n$", "")
+    return (raw.where(folder != "")
+            .groupBy(name.alias("file_name"))
+            .agg(F.array_join(F.collect_list(text), "\n").alias("body")))
