@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from confsift.operators import discovery, items, latest
 from confsift.operators import attempts as _attempts
+from confsift.operators import audits as _audits
 from confsift.operators import examples as _examples
 from confsift.operators import outputs as _outputs
 from confsift.operators import payload as _payload
@@ -216,3 +217,82 @@ def stale_example_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files in the output folder that no discovered component owns."""
     t = load_tables(spark, data_dir)
     return _outputs.stale_example_files(discover_components(spark, data_dir), t.example_files)
+
+
+# Data quality and coverage
+
+
+def regressed_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations that once worked but whose latest run did not."""
+    t = load_tables(spark, data_dir)
+    return _audits.regressed_configurations(t.configurations, t.jobs)
+
+
+def never_run_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations without any run."""
+    t = load_tables(spark, data_dir)
+    return _audits.never_run_configurations(t.configurations, t.jobs)
+
+
+def job_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations per component by the status of their latest run."""
+    t = load_tables(spark, data_dir)
+    return _audits.job_status_summary(t.configurations, t.jobs)
+
+
+def uncatalogued_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component keys used by configurations but missing from the catalogue."""
+    t = load_tables(spark, data_dir)
+    return _audits.uncatalogued_components(t.configurations, t.components)
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and child rows of configurations that do not exist."""
+    t = load_tables(spark, data_dir)
+    return _audits.orphan_references(t.configurations, t.jobs, t.config_rows)
+
+
+def malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations and child rows whose JSON does not parse; the rows with their
+    text are written to a quarantine table under the work folder."""
+    t = load_tables(spark, data_dir)
+    quarantine = job_folder(spark, "quarantine", t.path("configurations"), t.path("config_rows"))
+    (_audits.malformed_texts(t.configurations, t.config_rows)
+     .write.mode("overwrite").partitionBy("source").parquet(quarantine))
+    return _audits.malformed_json(t.configurations, t.config_rows)
+
+
+def job_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job ids loaded more than once."""
+    return _audits.job_duplicates(load_tables(spark, data_dir).jobs)
+
+
+def component_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component: configurations, runs, successes, eligible ones and items."""
+    t = load_tables(spark, data_dir)
+    return _audits.component_coverage(t.configurations, t.jobs, t.config_rows, _policy(t))
+
+
+def stack_component_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations and working ones per stack and component."""
+    t = load_tables(spark, data_dir)
+    return _audits.stack_component_matrix(t.configurations, t.jobs)
+
+
+def config_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows per configuration, summarised per component."""
+    t = load_tables(spark, data_dir)
+    return _audits.config_row_fanout(t.configurations, t.config_rows)
+
+
+def processor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations and steps per processor component."""
+    t = load_tables(spark, data_dir)
+    return _audits.processor_usage(t.configurations, t.config_rows)
+
+
+def secret_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component: eligible configurations carrying secrets before masking."""
+    t = load_tables(spark, data_dir)
+    eligible = items.eligible_configurations(t.configurations, t.jobs, _policy(t))
+    return _audits.secret_exposure_audit(eligible, t.config_rows)

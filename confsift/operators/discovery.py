@@ -92,3 +92,9 @@ SELECT CAST(row_number() OVER (ORDER BY component_origin DESC NULLS LAST,
        component_id, component_listing, component_origin
 FROM d
 """
+
+AMBIGUOUS_COMPONENTS_SQL = f"""
+SELECT component_id, count(*) AS n_rows,
+       list_sort(list_distinct(list(component_listing) FILTER (WHERE component_listing IS NOT NULL))) AS listings
+FROM ({DISCOVER_COMPONENTS_SQL}) d GROUP BY component_id HAVING count(*) >= 2
+"""
