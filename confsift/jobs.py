@@ -17,6 +17,8 @@ from confsift.operators import audits as _audits
 from confsift.operators import examples as _examples
 from confsift.operators import outputs as _outputs
 from confsift.operators import payload as _payload
+from confsift.operators import sanitize as _sanitize
+from confsift.operators import selection as _selection
 from confsift.operators import validate as _validate
 from confsift.session import ensure_checkpoint_dir, job_folder
 from confsift.sources.outputs import write_named_texts
@@ -296,3 +298,117 @@ def secret_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     eligible = items.eligible_configurations(t.configurations, t.jobs, _policy(t))
     return _audits.secret_exposure_audit(eligible, t.config_rows)
+
+
+# Selecting samples
+
+
+def _candidates(t):
+    return _selection.candidates(t.configurations, t.jobs, t.config_rows, _policy(t))
+
+
+def drop_duplicate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible items left after dropping JSON-equal copies (the newest stays)."""
+    t = load_tables(spark, data_dir)
+    parsed = _selection.parsed_items(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows,
+                                                                 _policy(t)))
+    kept = _selection.drop_duplicates(parsed).select("component_id", "config_id", "row_id", "n_copies")
+    ranks = _payload.ranked_items(t.configurations, t.jobs, t.config_rows, _policy(t)).select(
+        "config_id", "row_id", "item_rank")
+    return (kept.join(ranks, [kept["config_id"] == ranks["config_id"], kept["row_id"].eqNullSafe(ranks["row_id"])])
+            .select("component_id", kept["config_id"], kept["row_id"], "item_rank", "n_copies"))
+
+
+def drop_purposeless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible items whose configuration has some content."""
+    t = load_tables(spark, data_dir)
+    parsed = _selection.parsed_items(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows,
+                                                                 _policy(t)))
+    return (_selection.drop_purposeless(_selection.with_profile(parsed))
+            .select("component_id", "config_id", "row_id"))
+
+
+def drop_test_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible items whose configuration name does not mark a test."""
+    t = load_tables(spark, data_dir)
+    its = _selection.items_with_texts(t.configurations, t.jobs, t.config_rows, _policy(t))
+    return _selection.drop_test_configs(its).select("component_id", "config_id", "row_id")
+
+
+def shape_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations per component and set of leaf paths."""
+    t = load_tables(spark, data_dir)
+    return _selection.shape_support(_selection.distinct_object_configs(t.configurations, t.jobs, _policy(t)))
+
+
+def top_key_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most used leaf paths per component."""
+    t = load_tables(spark, data_dir)
+    return _selection.top_key_paths(_selection.distinct_object_configs(t.configurations, t.jobs, _policy(t)))
+
+
+def diverse_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates per component with shapes alternating."""
+    t = load_tables(spark, data_dir)
+    return (_selection.diverse_order(_candidates(t))
+            .select("component_id", "diverse_rank", "config_id", "row_id", "support"))
+
+
+def top_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most ten diverse, recent, non-duplicate, non-test samples per component."""
+    t = load_tables(spark, data_dir)
+    return _selection.top_samples(_candidates(t)).select("component_id", "sample_no", "config_id", "row_id")
+
+
+def top_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further unused samples for requests that already used some."""
+    t = load_tables(spark, data_dir)
+    return _selection.top_up(t.fetch_requests, _selection.diverse_order(_candidates(t)))
+
+
+# Sanitising
+
+
+def _eligible(t):
+    return items.eligible_configurations(t.configurations, t.jobs, _policy(t))
+
+
+def mask_marked_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible configurations with values of '#' keys masked."""
+    return _sanitize.mask_marked_keys(_eligible(load_tables(spark, data_dir)))
+
+
+def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible configurations with repeated entities cut to one, processors kept."""
+    return _sanitize.collapse_repeats(_eligible(load_tables(spark, data_dir)))
+
+
+def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible configurations with marked keys masked and other secrets redacted."""
+    return _sanitize.redact_secrets(_eligible(load_tables(spark, data_dir)))
+
+
+def _samples_with_texts(t):
+    samples = _selection.top_samples(_candidates(t)).select("component_id", "sample_no", "config_id", "row_id")
+    return _sanitize.with_sample_texts(samples, t.configurations, t.config_rows)
+
+
+def generic_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected samples with generic company, person and host names."""
+    return _sanitize.generic_names(_samples_with_texts(load_tables(spark, data_dir)))
+
+
+def sanitize_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sanitised configuration and row of every selected sample."""
+    return _sanitize.sanitize_configs(_samples_with_texts(load_tables(spark, data_dir)))
+
+
+def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few-shot JSONL records of the selected samples; one JSONL file per component is
+    written under the work folder."""
+    t = load_tables(spark, data_dir)
+    recs = _durable(spark, _sanitize.training_records(_sanitize.sanitize_configs(_samples_with_texts(t))))
+    docs = _sanitize.documents(recs).select(_examples.output_file_name(F.col("component_id")).alias("file_name"),
+                                            "text")
+    write_named_texts(docs, job_folder(spark, "training_records", t.data_dir))
+    return recs
