@@ -412,3 +412,16 @@ def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "text")
     write_named_texts(docs, job_folder(spark, "training_records", t.data_dir))
     return recs
+
+
+# End to end
+
+
+def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate example sets and pages for every pending component. Outputs go to a
+    folder under the work folder; the ``example_files`` table lists files an earlier
+    run left in the output folder, which count as done."""
+    from confsift.plans.build import build_examples as run
+    t = load_tables(spark, data_dir)
+    out = job_folder(spark, "examples", t.data_dir)
+    return run(spark, t, _policy(t), out, existing_files=t.example_files)

@@ -87,7 +87,13 @@ def candidates(configurations: DataFrame, jobs: DataFrame, config_rows: DataFram
                policy: Policy) -> DataFrame:
     """Sample candidates: parsed items whose configuration is an object, minus test
     names, purposeless items and duplicates, with profile and shape hash."""
-    items = parsed_items(items_with_texts(configurations, jobs, config_rows, policy))
+    return candidates_from(items_with_texts(configurations, jobs, config_rows, policy))
+
+
+def candidates_from(items_with_text: DataFrame) -> DataFrame:
+    """Candidates among given items (component_id, config_id, row_id, job_start_at,
+    config_name, config_json, config_row_json)."""
+    items = parsed_items(items_with_text)
     profiled = with_profile(drop_test_configs(items))
     profiled = profiled.where(F.coalesce(F.col("profile.is_object"), F.lit(False)))
     return drop_duplicates(drop_purposeless(profiled))
