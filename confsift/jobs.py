@@ -425,3 +425,63 @@ def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     out = job_folder(spark, "examples", t.data_dir)
     return run(spark, t, _policy(t), out, existing_files=t.example_files)
+
+
+# Streams
+
+
+def latest_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run per configuration, kept current by a stream over jobs."""
+    from confsift.streaming import jobs_stream as S
+    t = load_tables(spark, data_dir)
+    return S.latest_job_stream(spark, t.path("jobs"), job_folder(spark, "stream-latest-job", t.path("jobs")))
+
+
+def discover_components_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discovery list, republished after every batch of runs."""
+    from confsift.streaming import jobs_stream as S
+    t = load_tables(spark, data_dir)
+    folder = job_folder(spark, "stream-discover", t.path("jobs"), t.path("configurations"))
+    return S.discover_components_stream(spark, t.path("jobs"), t.configurations, t.components, _policy(t), folder)
+
+
+def hourly_job_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per component, hour and status, accepting rows up to a day late."""
+    from confsift.streaming import jobs_stream as S
+    t = load_tables(spark, data_dir)
+    folder = job_folder(spark, "stream-hourly", t.path("jobs"), t.path("configurations"))
+    return S.hourly_job_outcomes_stream(spark, t.path("jobs"), t.configurations, folder)
+
+
+def validate_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checker verdicts appended as documents arrive."""
+    from confsift.streaming import jobs_stream as S
+    t = load_tables(spark, data_dir)
+    return S.validate_documents_stream(spark, t.path("attempts"),
+                                       job_folder(spark, "stream-validate", t.path("attempts")))
+
+
+# Estimates
+
+
+def approx_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct configuration shapes per component."""
+    from confsift.operators import approx
+    t = load_tables(spark, data_dir)
+    return approx.approx_shape_counts(_selection.distinct_object_configs(t.configurations, t.jobs, _policy(t)))
+
+
+def approx_item_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of item cost per component."""
+    from confsift.operators import approx
+    t = load_tables(spark, data_dir)
+    its = items.eligible_item_rows(t.configurations, t.jobs, t.config_rows, _policy(t))
+    costs = _payload.with_item_text(its, t.configurations, t.config_rows).select("component_id", "cost")
+    return approx.approx_item_cost_quantiles(costs)
+
+
+def approx_top_components_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated top twenty components by number of runs."""
+    from confsift.operators import approx
+    t = load_tables(spark, data_dir)
+    return approx.approx_top_components_by_runs(t.configurations, t.jobs)

@@ -16,19 +16,20 @@ def discovery_order():
             F.col("component_id").asc()]
 
 
-def discovered_configurations(configurations: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
+def discovered_configurations(configurations: DataFrame, jobs: DataFrame | None, policy: Policy,
+                              latest: DataFrame | None = None) -> DataFrame:
     """Working configurations that pass every discovery rule of the policy."""
     verdict = policy.verdict(F.col("component_id"), F.col("stack_id"), F.col("component_type"))
-    return working_configurations(configurations, jobs).where(verdict == F.lit("kept"))
+    return working_configurations(configurations, jobs, latest).where(verdict == F.lit("kept"))
 
 
-def discover_components(configurations: DataFrame, jobs: DataFrame, components: DataFrame,
-                        policy: Policy) -> DataFrame:
+def discover_components(configurations: DataFrame, jobs: DataFrame | None, components: DataFrame,
+                        policy: Policy, latest: DataFrame | None = None) -> DataFrame:
     """Distinct (component_id, listing, origin) of discovered configurations, numbered
     by origin and listing descending (NULLs last) and id ascending. An id whose
     catalogue data differs between stacks appears more than once."""
     comp = components.select("component_key", "component_listing", "component_origin")
-    rows = (discovered_configurations(configurations, jobs, policy)
+    rows = (discovered_configurations(configurations, jobs, policy, latest)
             .select("component_key", "component_id")
             .join(comp, "component_key", "left")
             .select("component_id", "component_listing", "component_origin")

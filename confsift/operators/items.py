@@ -44,12 +44,16 @@ def enriched_items(configurations: DataFrame, jobs: DataFrame, config_rows: Data
             .select(*ENRICHED_COLUMNS))
 
 
-def working_configurations(configurations: DataFrame, jobs: DataFrame) -> DataFrame:
+def working_configurations(configurations: DataFrame, jobs: DataFrame | None,
+                           latest: DataFrame | None = None) -> DataFrame:
     """Configurations whose latest run succeeded and whose JSON is not empty, with
     ``stack_id``, ``component_id`` and the latest run's columns. An older success never
-    rescues a newer failure: the status is tested after picking the latest run."""
+    rescues a newer failure: the status is tested after picking the latest run.
+    ``latest`` may be given instead of ``jobs`` (e.g. kept current by a stream)."""
     cfg = with_component_ids(configurations).where(non_empty_config(F.col("config_json")))
-    latest = latest_jobs(jobs, with_counts=False).where(F.col("job_status") == "success")
+    latest = latest if latest is not None else latest_jobs(jobs, with_counts=False)
+    latest = latest.select("config_id", "job_id", "job_start_at", "job_status").where(
+        F.col("job_status") == "success")
     return cfg.join(latest, "config_id", "inner")
 
 
