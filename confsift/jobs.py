@@ -485,3 +485,37 @@ def approx_top_components_by_runs(spark: SparkSession, data_dir: str) -> DataFra
     from confsift.operators import approx
     t = load_tables(spark, data_dir)
     return approx.approx_top_components_by_runs(t.configurations, t.jobs)
+
+
+# Similarity
+
+
+def similar_config_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of configurations with transitively similar key-path sets."""
+    from confsift.operators import similarity
+    t = load_tables(spark, data_dir)
+    configs = _selection.distinct_object_configs(t.configurations, t.jobs, _policy(t))
+    return similarity.similar_config_groups(spark, configs)
+
+
+def near_duplicate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of configurations of one component whose contents nearly coincide."""
+    from confsift.functions.udfs import json_leaf_tokens
+    from confsift.operators import similarity
+    t = load_tables(spark, data_dir)
+    configs = _selection.distinct_object_configs(t.configurations, t.jobs, _policy(t))
+    toks = configs.select("component_id", "config_id", json_leaf_tokens(F.col("config_json")).alias("tokens"))
+    return similarity.near_duplicate_configs(toks)
+
+
+# Snapshots
+
+
+def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat CSV snapshot of the warehouse under the work folder, read it back
+    with an all-text schema and rebuild the configurations table from it."""
+    from confsift.sources import snapshot
+    t = load_tables(spark, data_dir)
+    path = job_folder(spark, "snapshot", t.data_dir) + "/records.csv"
+    snapshot.write_snapshot(snapshot.snapshot_records(t.configurations, t.jobs, t.config_rows, t.components), path)
+    return snapshot.split_snapshot(snapshot.read_snapshot(spark, path))["configurations"]
