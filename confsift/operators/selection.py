@@ -112,7 +112,9 @@ def with_support(cands: DataFrame) -> DataFrame:
 def diverse_order(cands: DataFrame) -> DataFrame:
     """Number each component's candidates: position within their shape first, then
     support descending, then recency."""
-    ranked = number_rows(with_support(cands), ["component_id", "shape_hash"], item_order(), "r")
+    narrow = with_support(cands).select("component_id", "shape_hash", "config_id", "row_id", "job_start_at",
+                                        "support")
+    ranked = number_rows(narrow, ["component_id", "shape_hash"], item_order(), "r")
     order = [F.col("r").asc(), F.col("support").desc()] + item_order()
     return number_rows(ranked, ["component_id"], order, "diverse_rank")
 
