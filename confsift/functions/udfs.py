@@ -10,7 +10,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,25 +19,18 @@ cloudpickle.register_pickle_by_value(J)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _each(fn, *series):
-    return [fn(*args) for args in zip(*series)]
+def spread(df):
+    """Spread rows over every core before a Python step.
 
+    Adaptive execution sizes partitions by bytes, so a few megabytes of JSON land in one
+    task even when printing them takes seconds; a round-robin repartition to the
+    session's parallelism keeps the Python work parallel (explicit partition counts are
+    not coalesced)."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, 1))
 
-@F.pandas_udf(T.StringType())
-def json_pretty(text: pd.Series) -> pd.Series:
-    """2-space indented JSON as Python prints it, keys and numbers as written."""
-    def one(t):
-        v = J.parse(t)
-        return None if v is J.MISSING else J.pretty(v)
-    return pd.Series(_each(one, text), dtype=object)
 
-
-@F.pandas_udf(T.StringType())
-def json_compact(text: pd.Series) -> pd.Series:
-    def one(t):
-        v = J.parse(t)
-        return None if v is J.MISSING else J.compact(v)
-    return pd.Series(_each(one, text), dtype=object)
+def _each(fn, *series):
+    return [fn(*args) for args in zip(*series)]
 
 
 @F.pandas_udf(T.StringType())
@@ -71,24 +63,28 @@ def config_profile(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["is_object", "n_keys", "has_content", "paths"])
 
 
-@F.pandas_udf(T.BooleanType())
-def json_has_content(text: pd.Series) -> pd.Series:
-    def one(t):
-        v = J.parse(t)
-        return None if v is J.MISSING else J.has_content(v)
-    return pd.Series(_each(one, text), dtype=object)
+_ITEM_PROFILE = T.StructType(_PROFILE.fields + [
+    T.StructField("row_has_content", T.BooleanType()),
+    T.StructField("fingerprint", T.StringType()),
+])
 
 
-@F.pandas_udf(T.StringType())
-def item_fingerprint(config_json: pd.Series, config_row_json: pd.Series) -> pd.Series:
-    """Hash equal for items whose configuration and row are equal as JSON."""
-    def one(c, r):
+@F.pandas_udf(_ITEM_PROFILE)
+def item_profile(config_json: pd.Series, config_row_json: pd.Series) -> pd.DataFrame:
+    """One parse per item: the configuration's profile (see ``config_profile``),
+    whether the row (a NULL or empty row is {}) holds content, and the item's
+    JSON-equality fingerprint. All NULL when either text does not parse."""
+    rows = []
+    for c, r in zip(config_json, config_row_json):
         cv = J.parse(c)
         rv = J.Obj() if r is None or r == "" else J.parse(r)
         if cv is J.MISSING or rv is J.MISSING:
-            return None
-        return J.fingerprint(cv, rv)
-    return pd.Series(_each(one, config_json, config_row_json), dtype=object)
+            rows.append((None,) * 6)
+            continue
+        is_obj = isinstance(cv, J.Obj)
+        rows.append((is_obj, len(cv) if is_obj else None, J.has_content(cv),
+                     sorted(J.leaf_paths(cv)) if is_obj else None, J.has_content(rv), J.fingerprint(cv, rv)))
+    return pd.DataFrame(rows, columns=[f.name for f in _ITEM_PROFILE.fields])
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -200,9 +196,3 @@ def record_parts(line: pd.Series) -> pd.DataFrame:
                      J.pretty(row) if J.truthy(row) else None,
                      unmasked))
     return pd.DataFrame(rows, columns=[f.name for f in _RECORD.fields])
-
-
-def json_string_literal(c: Column) -> Column:
-    """A text as a JSON string literal (JVM-side): quotes, backslashes and control
-    characters escaped."""
-    return F.to_json(F.struct(c.alias("v"))).substr(F.lit(6), F.length(F.to_json(F.struct(c.alias("v")))) - 6)

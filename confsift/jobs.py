@@ -312,7 +312,8 @@ def drop_duplicate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     parsed = _selection.parsed_items(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows,
                                                                  _policy(t)))
-    kept = _selection.drop_duplicates(parsed).select("component_id", "config_id", "row_id", "n_copies")
+    kept = (_selection.drop_duplicates(_selection.with_profile(parsed))
+            .select("component_id", "config_id", "row_id", "n_copies"))
     ranks = _payload.ranked_items(t.configurations, t.jobs, t.config_rows, _policy(t)).select(
         "config_id", "row_id", "item_rank")
     return (kept.join(ranks, [kept["config_id"] == ranks["config_id"], kept["row_id"].eqNullSafe(ranks["row_id"])])
@@ -504,7 +505,8 @@ def near_duplicate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     from confsift.operators import similarity
     t = load_tables(spark, data_dir)
     configs = _selection.distinct_object_configs(t.configurations, t.jobs, _policy(t))
-    toks = configs.select("component_id", "config_id", json_leaf_tokens(F.col("config_json")).alias("tokens"))
+    from confsift.functions.udfs import spread
+    toks = spread(configs).select("component_id", "config_id", json_leaf_tokens(F.col("config_json")).alias("tokens"))
     return similarity.near_duplicate_configs(toks)
 
 

@@ -45,10 +45,10 @@ def readable_lines(body: Column) -> Column:
 def example_records(files: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Records of example bodies: keys..., component_id, ordinal, line and the parts the
     page needs. ``files`` holds ``component_id`` and ``body``."""
-    from confsift.functions.udfs import record_parts
+    from confsift.functions.udfs import record_parts, spread
     keys = keys or []
-    rec = (files.select(*keys, "component_id", F.posexplode(readable_lines(F.col("body"))).alias("pos", "line"))
-           .select(*keys, "component_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "line",
+    lines = files.select(*keys, "component_id", F.posexplode(readable_lines(F.col("body"))).alias("pos", "line"))
+    rec = (spread(lines).select(*keys, "component_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "line",
                    record_parts(F.col("line")).alias("p")))
     return rec.select(*keys, "component_id", "ordinal", "line", "p.*")
 

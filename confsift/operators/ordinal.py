@@ -9,10 +9,13 @@ number of rows each (partition, group) holds is a table of at most
 follows by a small window. The offsets are joined back (broadcast when the planner
 sees they are small).
 
-The tagged rows are checkpointed to the shared folder before the offsets are derived
-from them: the range bounds come from a sample of the input, and an input produced by
-a shuffle has no fixed row order, so computing the tagged rows twice could place rows
-differently. Pass only the narrow columns that need numbering.
+The tagged rows are persisted before the offsets are derived from them: the range
+bounds come from a sample of the input, and an input produced by a shuffle has no fixed
+row order, so two separate executions of the range shuffle could place rows
+differently. With one persisted plan both uses, and any recomputation of a partition
+lost with an executor, go through the same shuffle dependency and hence the same
+bounds, and sorting makes the row order within a partition fixed. Pass only the narrow
+columns that need numbering.
 
 The ordering must be total (add unique key columns as the last tie-breakers) for the
 numbers to be reproducible.
@@ -22,10 +25,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from confsift.session import ensure_checkpoint_dir
 
 _PID, _MID, _FIRST, _OFFSET, _N = "__pid", "__mid", "__first_mid", "__offset", "__n"
 
@@ -43,8 +46,7 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     tagged = (ranged.sortWithinPartitions(*sort_exprs)
               .withColumn(_MID, F.monotonically_increasing_id())
               .withColumn(_PID, F.shiftright(F.col(_MID), 33)))
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = tagged.checkpoint()
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_N), F.min(_MID).alias(_FIRST))
     w = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from confsift.functions import text as T
-from confsift.functions.udfs import fetch_item_text
+from confsift.functions.udfs import fetch_item_text, spread
 from confsift.operators.items import distinct_rows, eligible_item_rows, item_order, rank_items
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
@@ -45,8 +45,8 @@ def with_item_text(items: DataFrame, configurations: DataFrame, config_rows: Dat
     Adds ``item_text`` (NULL when a JSON text fails to parse) and ``cost``."""
     cfg = configurations.select("config_id", "config_json")
     rows = distinct_rows(config_rows).select("config_id", "row_id", "config_row_json")
-    joined = (items.join(cfg, "config_id", "inner")
-              .join(rows, ["config_id", "row_id"], "left"))
+    joined = spread(items.join(cfg, "config_id", "inner")
+                    .join(rows, ["config_id", "row_id"], "left"))
     txt = fetch_item_text(F.col("config_json"), F.col("config_row_json"), F.col("job_start_at"))
     newlines = F.length(F.col("item_text")) - F.length(F.replace(F.col("item_text"), F.lit("\n"), F.lit("")))
     return (joined.withColumn("item_text", txt)

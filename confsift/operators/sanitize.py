@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from confsift.functions import jsonexpr as JX
 from confsift.functions.udfs import (collapse_json, generic_names_json, mask_json, redact_json,
-                                     sanitize_json)
+                                     sanitize_json, spread)
 from confsift.operators.items import distinct_rows
 
 
 def parsed_configs(eligible_configs: DataFrame) -> DataFrame:
-    return eligible_configs.select("config_id", "config_json").where(JX.is_json(F.col("config_json")))
+    return spread(eligible_configs.select("config_id", "config_json").where(JX.is_json(F.col("config_json"))))
 
 
 def mask_marked_keys(eligible_configs: DataFrame) -> DataFrame:
@@ -47,16 +47,16 @@ def with_sample_texts(samples: DataFrame, configurations: DataFrame, config_rows
 
 def generic_names(samples_with_texts: DataFrame) -> DataFrame:
     """Selected samples with names of companies, people and hosts made generic."""
-    return samples_with_texts.select("component_id", "sample_no", "config_id", "row_id",
-                                     generic_names_json(F.col("config_json")).alias("generic_json"))
+    return spread(samples_with_texts).select("component_id", "sample_no", "config_id", "row_id",
+                                             generic_names_json(F.col("config_json")).alias("generic_json"))
 
 
 def sanitize_configs(samples_with_texts: DataFrame) -> DataFrame:
     """Selected samples, configuration and row both sanitised (a missing row is {})."""
     row = F.when(F.col("config_row_json").isNull() | (F.col("config_row_json") == ""), F.lit("{}")) \
         .otherwise(F.col("config_row_json"))
-    return samples_with_texts.select("component_id", "sample_no", "config_id", "row_id",
-                                     sanitize_json(F.col("config_json")).alias("config_example"),
+    return spread(samples_with_texts).select("component_id", "sample_no", "config_id", "row_id",
+                                             sanitize_json(F.col("config_json")).alias("config_example"),
                                      sanitize_json(row).alias("config_row_example"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from confsift.functions import jsonexpr as JX
-from confsift.functions.udfs import config_profile, item_fingerprint, json_has_content
+from confsift.functions.udfs import config_profile, item_profile, spread
 from confsift.operators.items import distinct_rows, eligible_configurations, item_order
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
@@ -48,9 +48,10 @@ def parsed_items(items: DataFrame) -> DataFrame:
 
 
 def with_profile(items: DataFrame) -> DataFrame:
-    """Add the configuration's profile (object?, key count, content?, leaf paths) and
-    a hash of its shape."""
-    return (items.withColumn("profile", config_profile(F.col("config_json")))
+    """Add the item's profile (configuration an object?, key count, content in the
+    configuration or the row, leaf paths, fingerprint), parsed once per item, and a hash
+    of the configuration's shape."""
+    return (spread(items).withColumn("profile", item_profile(F.col("config_json"), F.col("config_row_json")))
             .withColumn("shape_hash", F.sha2(F.array_join(F.col("profile.paths"), "\u0000"), 256)))
 
 
@@ -65,16 +66,16 @@ def drop_test_configs(items: DataFrame) -> DataFrame:
 def drop_purposeless(profiled: DataFrame) -> DataFrame:
     """Keep items whose configuration is a non-empty object and whose configuration or
     row holds a scalar leaf that is neither null nor ''."""
-    row_content = F.coalesce(json_has_content(F.col("config_row_json")), F.lit(False))
+    row_content = F.coalesce(F.col("profile.row_has_content"), F.lit(False))
     return profiled.where(F.coalesce(F.col("profile.is_object"), F.lit(False))
                           & (F.col("profile.n_keys") > 0)
                           & (F.coalesce(F.col("profile.has_content"), F.lit(False)) | row_content))
 
 
-def drop_duplicates(items: DataFrame) -> DataFrame:
+def drop_duplicates(profiled: DataFrame) -> DataFrame:
     """Keep the newest item per (component, JSON-equal configuration and row), with
-    ``n_copies``: the size of its group."""
-    fp = items.withColumn("fingerprint", item_fingerprint(F.col("config_json"), F.col("config_row_json")))
+    ``n_copies``: the size of its group. Takes items with their profile."""
+    fp = profiled.withColumn("fingerprint", F.col("profile.fingerprint"))
     counts = fp.groupBy("component_id", "fingerprint").agg(F.count(F.lit(1)).alias("n_copies"))
     newest = top_within(fp, ["component_id", "fingerprint"], item_order(), 1, "__copy", ["config_id", "row_id"])
     return (newest.drop("__copy")
@@ -157,7 +158,8 @@ def top_up(fetch_requests: DataFrame, ordered: DataFrame, n: int = DEFAULT_SAMPL
 def distinct_object_configs(configurations: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
     """Distinct eligible configurations whose JSON parses to an object, with leaf paths."""
     cfg = eligible_configurations(configurations, jobs, policy).select("component_id", "config_id", "config_json")
-    prof = cfg.where(JX.is_json(F.col("config_json"))).withColumn("profile", config_profile(F.col("config_json")))
+    prof = spread(cfg.where(JX.is_json(F.col("config_json")))).withColumn("profile",
+                                                                          config_profile(F.col("config_json")))
     return prof.where(F.coalesce(F.col("profile.is_object"), F.lit(False)))
 
 

@@ -72,8 +72,8 @@ def component_id_mismatches(attempts: DataFrame) -> DataFrame:
 
 def leaked_secrets(attempts: DataFrame) -> DataFrame:
     """Record lines that still hold values under '#' keys that are not "<secret>"."""
-    from confsift.functions.udfs import record_parts
+    from confsift.functions.udfs import record_parts, spread
     lines = document_lines(attempts)
-    objects = lines.where(JX.is_object(JX.parse(F.col("line"))))
+    objects = spread(lines.where(JX.is_object(JX.parse(F.col("line")))))
     return (objects.select("doc_id", "line_no", record_parts(F.col("line"))["n_unmasked"].alias("n_unmasked"))
             .where(F.col("n_unmasked") > 0))

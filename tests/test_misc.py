@@ -113,8 +113,10 @@ def test_ordinals_equal_window_numbers_under_skew(spark):
     assert rows(got) == rows(expected)
     top = top_within(df, ["g"], order, 5, "n", ["k"], buckets=4)
     assert rows(top) == rows(expected.where("n <= 5"))
-    glob = number_rows(df, [], [F.col("k").asc()], "n", partitions=5)
-    assert sorted(r.n for r in glob.collect()) == list(range(1, 3001))
+    for parts in (3, 5, 9):
+        glob = number_rows(df, [], [F.col("k").asc()], "n", partitions=parts)
+        assert sorted(r.n for r in glob.collect()) == list(range(1, 3001))
+        assert rows(number_rows(df, ["g"], order, "n", partitions=parts)) == rows(expected)
 
 
 def test_like_translation():
