@@ -62,13 +62,14 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
 
 
 def top_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], limit: Column | int,
-               name: str, key_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+               name: str, key_cols: Sequence[str], buckets: int = 64, group_size: str | None = None) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered 1.. in ``name``.
 
     ``limit`` may be a column (a per-group bound). Rows are first limited within
     (group, hash bucket of ``key_cols``), so each task of the first pass sees a slice of
     a hot group and keeps at most ``limit`` of its rows; the second pass ranks at most
-    ``buckets * limit`` rows per group. The result is exact.
+    ``buckets * limit`` rows per group. The result is exact. With ``group_size``, each
+    kept row also gets the number of rows of its whole group.
     """
     group_cols = list(group_cols)
     lim = F.lit(limit) if isinstance(limit, int) else limit
@@ -77,5 +78,11 @@ def top_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     first = (df.withColumn("__bucket", bucket)
              .withColumn("__rn", F.row_number().over(w1))
-             .where(F.col("__rn") <= lim).drop("__rn", "__bucket"))
-    return first.withColumn(name, F.row_number().over(w2)).where(F.col(name) <= lim)
+             .withColumn("__bucket_n", F.count(F.lit(1)).over(Window.partitionBy(*group_cols, "__bucket")))
+             .where(F.col("__rn") <= lim))
+    out = first.withColumn(name, F.row_number().over(w2))
+    if group_size:
+        # Every bucket keeps its first row, which carries the bucket's size once.
+        per_bucket = F.when(F.col("__rn") == 1, F.col("__bucket_n")).otherwise(F.lit(0))
+        out = out.withColumn(group_size, F.sum(per_bucket).over(Window.partitionBy(*group_cols)))
+    return out.where(F.col(name) <= lim).drop("__rn", "__bucket", "__bucket_n")

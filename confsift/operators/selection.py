@@ -20,6 +20,7 @@ from confsift.functions.udfs import config_profile, item_profile, spread
 from confsift.operators.items import distinct_rows, eligible_configurations, item_order
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
+from confsift.session import ensure_checkpoint_dir
 
 DEFAULT_SAMPLES = 10
 DEFAULT_TOP_PATHS = 20
@@ -76,12 +77,9 @@ def drop_duplicates(profiled: DataFrame) -> DataFrame:
     """Keep the newest item per (component, JSON-equal configuration and row), with
     ``n_copies``: the size of its group. Takes items with their profile."""
     fp = profiled.withColumn("fingerprint", F.col("profile.fingerprint"))
-    counts = fp.groupBy("component_id", "fingerprint").agg(F.count(F.lit(1)).alias("n_copies"))
-    newest = top_within(fp, ["component_id", "fingerprint"], item_order(), 1, "__copy", ["config_id", "row_id"])
-    return (newest.drop("__copy")
-            .join(counts, [newest["component_id"].eqNullSafe(counts["component_id"]),
-                           newest["fingerprint"] == counts["fingerprint"]], "inner")
-            .drop(counts["component_id"]).drop(counts["fingerprint"]))
+    return (top_within(fp, ["component_id", "fingerprint"], item_order(), 1, "__copy", ["config_id", "row_id"],
+                       group_size="n_copies")
+            .drop("__copy"))
 
 
 def candidates(configurations: DataFrame, jobs: DataFrame, config_rows: DataFrame,
@@ -91,13 +89,20 @@ def candidates(configurations: DataFrame, jobs: DataFrame, config_rows: DataFram
     return candidates_from(items_with_texts(configurations, jobs, config_rows, policy))
 
 
+CANDIDATE_COLUMNS = ["component_id", "config_id", "row_id", "job_start_at", "shape_hash", "n_copies"]
+
+
 def candidates_from(items_with_text: DataFrame) -> DataFrame:
     """Candidates among given items (component_id, config_id, row_id, job_start_at,
-    config_name, config_json, config_row_json)."""
+    config_name, config_json, config_row_json), as narrow rows (CANDIDATE_COLUMNS)
+    checkpointed to the shared folder: the Python profile runs once, and the later
+    orderings, which use the candidates several times, start from a short lineage."""
     items = parsed_items(items_with_text)
     profiled = with_profile(drop_test_configs(items))
     profiled = profiled.where(F.coalesce(F.col("profile.is_object"), F.lit(False)))
-    return drop_duplicates(drop_purposeless(profiled))
+    cands = drop_duplicates(drop_purposeless(profiled)).select(*CANDIDATE_COLUMNS)
+    ensure_checkpoint_dir(cands.sparkSession)
+    return cands.checkpoint()
 
 
 def with_support(cands: DataFrame) -> DataFrame:
@@ -113,9 +118,7 @@ def with_support(cands: DataFrame) -> DataFrame:
 def diverse_order(cands: DataFrame) -> DataFrame:
     """Number each component's candidates: position within their shape first, then
     support descending, then recency."""
-    narrow = with_support(cands).select("component_id", "shape_hash", "config_id", "row_id", "job_start_at",
-                                        "support")
-    ranked = number_rows(narrow, ["component_id", "shape_hash"], item_order(), "r")
+    ranked = number_rows(with_support(cands), ["component_id", "shape_hash"], item_order(), "r")
     order = [F.col("r").asc(), F.col("support").desc()] + item_order()
     return number_rows(ranked, ["component_id"], order, "diverse_rank")
 
