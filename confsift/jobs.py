@@ -521,3 +521,9 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_folder(spark, "snapshot", t.data_dir) + "/records.csv"
     snapshot.write_snapshot(snapshot.snapshot_records(t.configurations, t.jobs, t.config_rows, t.components), path)
     return snapshot.split_snapshot(snapshot.read_snapshot(spark, path))["configurations"]
+
+
+def payload_overflow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components whose newest item alone overflows the fetch budget."""
+    t = load_tables(spark, data_dir)
+    return _payload.payload_overflow_components(_items(t), t.configurations, t.config_rows)

@@ -62,16 +62,22 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
 
 
 def top_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], limit: Column | int,
-               name: str, key_cols: Sequence[str], buckets: int = 64, group_size: str | None = None) -> DataFrame:
+               name: str, key_cols: Sequence[str], buckets: int | None = None,
+               group_size: str | None = None) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered 1.. in ``name``.
 
     ``limit`` may be a column (a per-group bound). Rows are first limited within
     (group, hash bucket of ``key_cols``), so each task of the first pass sees a slice of
     a hot group and keeps at most ``limit`` of its rows; the second pass ranks at most
     ``buckets * limit`` rows per group. The result is exact. With ``group_size``, each
-    kept row also gets the number of rows of its whole group.
+    kept row also gets the number of rows of its whole group. ``buckets`` defaults to the
+    session's shuffle partitions (at least 64), so a hot group is cut into as many
+    slices as the cluster runs tasks; with a literal ``limit`` Spark also limits each
+    slice inside the map tasks, before the shuffle.
     """
     group_cols = list(group_cols)
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     lim = F.lit(limit) if isinstance(limit, int) else limit
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
     w1 = Window.partitionBy(*group_cols, "__bucket").orderBy(*order)

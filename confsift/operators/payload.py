@@ -180,3 +180,14 @@ def payload_budget_report(items: DataFrame, configurations: DataFrame, config_ro
                    F.length("payload").cast("long").alias("payload_chars")))
     return (counts.join(res, "target", "inner")
             .select("component_id", "n_items", "status", "n_kept", "payload_chars"))
+
+
+def payload_overflow_components(items: DataFrame, configurations: DataFrame, config_rows: DataFrame,
+                                max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:
+    """Components whose newest eligible item alone does not fit the budget, so their
+    fetch returns an empty array and they can never get examples: the item and how
+    many characters the one-item array would have."""
+    first = top_within(items, ["component_id"], item_order(), 1, "item_rank", ["config_id", "row_id"])
+    printed = with_item_text(first.where(F.col("component_id").isNotNull()), configurations, config_rows)
+    return (printed.where(F.col("cost").isNotNull() & (F.col("cost") + 2 > F.lit(max_chars)))
+            .select("component_id", "config_id", "row_id", (F.col("cost") + 2).cast("long").alias("array_chars")))

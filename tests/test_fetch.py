@@ -81,3 +81,15 @@ def test_budget_vectors(spark):
     assert payload_for([200, 200], 401) == ("ok", 1, 202)
     assert payload_for([200, 800, 200], 600) == ("ok", 1, 202)
     assert payload_for([800], 600) == ("ok", 0, 2)
+
+
+def test_overflow_components_match_budget_report(spark):
+    path = extract("sf0.01")
+    small = 3_000
+    t = jobs.load_tables(spark, path)
+    its = jobs.items.eligible_item_rows(t.configurations, t.jobs, t.config_rows, jobs.Policy.from_table(t.policy_lists))
+    report = P.payload_budget_report(its, t.configurations, t.config_rows, small)
+    empty = {r.component_id for r in report.where("status = 'ok' AND n_kept = 0").collect()}
+    over = P.payload_overflow_components(its, t.configurations, t.config_rows, small).collect()
+    assert {r.component_id for r in over} == empty
+    assert all(r.array_chars > small for r in over)
