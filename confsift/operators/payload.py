@@ -134,19 +134,19 @@ def budget_payloads(targets: DataFrame, key: str, items: DataFrame, configuratio
                                                  | (F.col("first_bad") < F.col("first_over")))
     body = F.array_join(F.transform(parts, lambda p: p["text"]), ",\n")
     payload = F.when(F.size(parts) == 0, F.lit("[]")).otherwise(F.concat(F.lit("[\n"), body, F.lit("\n]")))
+    kept_items = F.transform(parts, lambda p: F.struct(p["position"].alias("position"),
+                                                       p["config_id"].alias("config_id"),
+                                                       p["row_id"].alias("row_id")))
     result = agg.select(
         key,
         F.when(invalid, F.lit("invalid_json")).otherwise(F.lit("ok")).alias("status"),
         F.when(invalid, F.lit(None)).otherwise(F.size(parts)).cast("int").alias("n_items"),
         F.when(invalid, F.lit(None)).otherwise(payload).alias("payload"),
-        F.when(invalid, F.lit(None)).otherwise(
-            F.transform(parts, lambda p: F.struct(p["position"].alias("position"), p["config_id"].alias("config_id"),
-                                                  p["row_id"].alias("row_id")))).alias("kept_items"))
-    missing = (targets.select(key).join(result.select(key), key, "left_anti")
-               .select(key, F.lit("not_found").alias("status"), F.lit(None).cast("int").alias("n_items"),
-                       F.lit(None).cast("string").alias("payload"),
-                       F.lit(None).cast(result.schema["kept_items"].dataType).alias("kept_items")))
-    return result.unionByName(missing)
+        F.when(invalid, F.lit(None)).otherwise(kept_items).alias("kept_items"))
+    # Targets without any item were never fetched: 'not_found'.
+    return (targets.select(key).join(result, key, "left")
+            .select(key, F.coalesce("status", F.lit("not_found")).alias("status"), "n_items", "payload",
+                    "kept_items"))
 
 
 def fetch_payloads(fetch_requests: DataFrame, items: DataFrame, configurations: DataFrame,
