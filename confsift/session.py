@@ -46,6 +46,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+# Version of the state and output layout of the jobs. Raise it when a job's stream state
+# or outputs change shape, so that a new version starts from fresh folders instead of
+# resuming from state it cannot read.
+LAYOUT_VERSION = 3
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the work folder for one job over the given inputs.
 
@@ -53,7 +59,7 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     state again when it is started over the same inputs.
     """
     digest = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{job}/{digest}"
+    return f"{work_dir(spark)}/{job}-v{LAYOUT_VERSION}/{digest}"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
