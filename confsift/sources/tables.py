@@ -23,6 +23,9 @@ TEXT_COLUMNS = {
     "policy_lists": ["list_name", "value"],
 }
 
+# Prefix of a data_dir that names a database of the session's catalog instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
 # Columns kept with their stored type.
 TYPED_COLUMNS = {
     "jobs": ["loaded_at"],
@@ -30,8 +33,18 @@ TYPED_COLUMNS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table from ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one table from ``<data_dir>/<name>.parquet`` (a file or a folder of files),
+    or, when ``data_dir`` is ``catalog:<database>``, the catalog table
+    ``<database>.<name>``."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        df = spark.read.table(f"{data_dir[len(CATALOG_PREFIX):]}.{name}")
+    else:
+        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return as_text(df, name)
+
+
+def as_text(df: DataFrame, name: str) -> DataFrame:
+    """The table's reference columns as text, typed columns kept."""
     if name in TEXT_COLUMNS:
         cols = [F.col(c).cast("string").alias(c) for c in TEXT_COLUMNS[name]]
         cols += [F.col(c) for c in TYPED_COLUMNS.get(name, []) if c in df.columns]
@@ -53,6 +66,11 @@ class Tables:
         return self._cache[name]
 
     def path(self, name: str) -> str:
+        """The table's location, for streams and for naming job folders."""
+        if self.data_dir.startswith(CATALOG_PREFIX):
+            ident = f"{self.data_dir[len(CATALOG_PREFIX):]}.{name}"
+            return self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").where("col_name = 'Location'") \
+                .first()["data_type"]
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
     @property
