@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from confsift.operators.discovery import discovered_ids
+from confsift.operators.discovery import DISCOVER_COMPONENTS_SQL, discovered_ids
 from confsift.operators.examples import file_component_id, output_file_name
 from confsift.operators.ordinal import number_rows
 
@@ -28,3 +28,26 @@ def stale_example_files(discovered: DataFrame, existing_files: DataFrame) -> Dat
               .when(F.col("discovered").isNull(), F.lit("not_discovered")))
     return (joined.select("file_name", "component_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect), given the discovery SQL.
+RESUME_WORKLIST_SQL_TEMPLATE = """
+WITH d AS ({discover}),
+ids AS (SELECT component_id, min(ordinal) AS first_ordinal FROM d GROUP BY component_id)
+SELECT component_id, CAST(row_number() OVER (ORDER BY first_ordinal) AS INTEGER) AS position FROM ids
+WHERE 'sample_data_' || component_id || '.jsonl' NOT IN (SELECT file_name FROM example_files)
+"""
+
+STALE_EXAMPLE_FILES_SQL_TEMPLATE = """
+WITH d AS ({discover}),
+f AS (SELECT file_name,
+             CASE WHEN regexp_matches(file_name, '^sample_data_(.+)\\.jsonl$')
+                  THEN regexp_extract(file_name, '^sample_data_(.+)\\.jsonl$', 1) END AS component_id
+      FROM example_files)
+SELECT file_name, component_id,
+       CASE WHEN component_id IS NULL THEN 'unrecognised' ELSE 'not_discovered' END AS reason
+FROM f WHERE component_id IS NULL OR component_id NOT IN (SELECT component_id FROM d)
+"""
+
+RESUME_WORKLIST_SQL = RESUME_WORKLIST_SQL_TEMPLATE.format(discover=DISCOVER_COMPONENTS_SQL)
+STALE_EXAMPLE_FILES_SQL = STALE_EXAMPLE_FILES_SQL_TEMPLATE.format(discover=DISCOVER_COMPONENTS_SQL)

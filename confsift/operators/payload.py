@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from confsift.functions import text as T
 from confsift.functions.udfs import fetch_item_text, spread
-from confsift.operators.items import distinct_rows, eligible_item_rows, item_order, rank_items
+from confsift.operators.items import ELIGIBLE_ITEMS_SQL, distinct_rows, eligible_item_rows, item_order, rank_items
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
 
@@ -191,3 +191,19 @@ def payload_overflow_components(items: DataFrame, configurations: DataFrame, con
     printed = with_item_text(first.where(F.col("component_id").isNotNull()), configurations, config_rows)
     return (printed.where(F.col("cost").isNotNull() & (F.col("cost") + 2 > F.lit(max_chars)))
             .select("component_id", "config_id", "row_id", (F.col("cost") + 2).cast("long").alias("array_chars")))
+
+
+# Reference SQL (DuckDB dialect): requested items, before the budget.
+REQUESTED_ITEMS_SQL_TEMPLATE = """
+WITH e AS ({eligible}),
+r AS (SELECT request_id, component_id, coalesce(skip_config_ids, []) AS skips FROM fetch_requests
+      WHERE component_id IS NOT NULL
+        AND NOT regexp_matches(component_id, '^[\\t\\n\\x{{0b}}\\x{{0c}}\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]*$'))
+SELECT r.request_id,
+       CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY e.item_rank) AS INTEGER) AS position,
+       e.config_id, e.row_id
+FROM r JOIN e ON e.component_id = r.component_id
+WHERE NOT coalesce(list_contains(r.skips, e.config_id), false)
+"""
+
+REQUESTED_ITEMS_SQL = REQUESTED_ITEMS_SQL_TEMPLATE.format(eligible=ELIGIBLE_ITEMS_SQL)
