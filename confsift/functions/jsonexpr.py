@@ -60,15 +60,28 @@ def string_field(v: Column, key: str) -> Column:
 RECORD_KEYS = ("component_id", "config_example", "config_row_example")
 
 
-def record_status(line: Column) -> Column:
-    """First failing check of one stripped record line, or ``ok``."""
-    v = F.try_parse_json(line)
-    cid = string_field(v, "component_id")
+def parsed_line(line: Column) -> Column:
+    """struct(ok, v): whether the line is exactly one JSON value, and its variant.
+
+    Inside higher-order functions expressions are evaluated without common
+    subexpression elimination, so a line is parsed once into this struct and the
+    checks read its fields."""
+    return F.struct(is_json(line).alias("ok"), F.try_parse_json(line).alias("v"))
+
+
+def status_of(parsed: Column) -> Column:
+    """First failing record check of a ``parsed_line`` struct, or ``ok``."""
+    v = parsed["v"]
     has_keys = is_object(v)
     for k in RECORD_KEYS:
         has_keys = has_keys & field(v, k).isNotNull()
-    return (F.when(~is_json(line), F.lit("invalid_json"))
+    return (F.when(~parsed["ok"], F.lit("invalid_json"))
             .when(~has_keys, F.lit("missing_fields"))
-            .when(~T.has_text(cid), F.lit("bad_component_id"))
+            .when(~T.has_text(string_field(v, "component_id")), F.lit("bad_component_id"))
             .when(~is_nonempty_object(field(v, "config_example")), F.lit("bad_config_example"))
             .otherwise(F.lit("ok")))
+
+
+def record_status(line: Column) -> Column:
+    """First failing check of one stripped record line, or ``ok``."""
+    return status_of(parsed_line(line))

@@ -21,7 +21,8 @@ STATUSES = ("empty", "no_lines", "invalid_json", "missing_fields", "bad_componen
 def verdict(text: Column) -> Column:
     """struct(is_valid, status, line_no) of one document text (NULL counts as '')."""
     lines = T.checker_lines(text)
-    checks = F.transform(lines, lambda l, i: F.struct((i + 1).alias("line_no"), JX.record_status(l).alias("status")))
+    parsed = F.transform(lines, JX.parsed_line)
+    checks = F.transform(parsed, lambda p, i: F.struct((i + 1).alias("line_no"), JX.status_of(p).alias("status")))
     first = F.try_element_at(F.filter(checks, lambda c: c["status"] != F.lit("ok")), F.lit(1))
     status = (F.when(T.is_blank(text), F.lit("empty"))
               .when(F.size(lines) == 0, F.lit("no_lines"))
