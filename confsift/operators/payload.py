@@ -78,12 +78,22 @@ def request_skips(fetch_requests: DataFrame) -> DataFrame:
 
 def requested_items(fetch_requests: DataFrame, ranked: DataFrame) -> DataFrame:
     """Per request, every eligible item of the requested component that is not
-    skipped, renumbered by ``position`` (no budget)."""
+    skipped, renumbered by ``position`` (no budget).
+
+    A skip list is part of one request row, so the ranks of the skipped items of a
+    request form a small array; an item's position is its rank minus the skipped ranks
+    before it, with no second sort of the items."""
     reqs = valid_requests(fetch_requests).select("request_id", "component_id")
-    kept = (reqs.join(ranked, "component_id", "inner")
-            .join(request_skips(fetch_requests), ["request_id", "config_id"], "left_anti"))
-    return (number_rows(kept, ["request_id"], [F.col("item_rank").asc()], "position")
-            .select("request_id", "position", "config_id", "row_id"))
+    skips = request_skips(fetch_requests).withColumn("skipped", F.lit(True))
+    matched = (reqs.join(ranked.select("component_id", "item_rank", "config_id", "row_id"), "component_id", "inner")
+               .join(skips, ["request_id", "config_id"], "left"))
+    skipped_ranks = (matched.where(F.col("skipped"))
+                     .groupBy("request_id").agg(F.collect_list("item_rank").alias("skipped_ranks")))
+    kept = matched.where(F.col("skipped").isNull()).join(skipped_ranks, "request_id", "left")
+    before = F.size(F.filter(F.coalesce("skipped_ranks", F.array().cast("array<int>")),
+                             lambda r: r < F.col("item_rank")))
+    return kept.select("request_id", (F.col("item_rank") - before).cast("int").alias("position"),
+                       "config_id", "row_id")
 
 
 def budget_payloads(targets: DataFrame, key: str, items: DataFrame, configurations: DataFrame,
