@@ -15,6 +15,7 @@ component that owns a third of all items does not make any task large.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +107,8 @@ def budget_payloads(targets: DataFrame, key: str, items: DataFrame, configuratio
     and ``kept_items``: the (position, config_id, row_id) of the items in the payload.
     """
     n = positions_that_matter(max_chars)
+    # The narrow items feed the skip count, the reach and the candidates: keep one copy.
+    items = items.select("component_id", "config_id", "row_id", "job_start_at").persist(StorageLevel.MEMORY_AND_DISK)
     tg = targets.select(key, "component_id")
     if skips is not None:
         skipped = (tg.join(skips, key, "inner")
