@@ -62,7 +62,7 @@ def ambiguous_components(discovered: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# The same results as SQL statements (DuckDB dialect) over views named after the input tables, for tests.
 LATEST_JOB_CTE = """
 latest AS (
   SELECT config_id, job_id, job_start_at, job_status FROM (

@@ -30,7 +30,7 @@ def stale_example_files(discovered: DataFrame, existing_files: DataFrame) -> Dat
             .where(F.col("reason").isNotNull()))
 
 
-# Reference SQL (DuckDB dialect), given the discovery SQL.
+# The same results as SQL statements (DuckDB dialect), built on the discovery statement, for tests.
 RESUME_WORKLIST_SQL_TEMPLATE = """
 WITH d AS ({discover}),
 ids AS (SELECT component_id, min(ordinal) AS first_ordinal FROM d GROUP BY component_id)

@@ -206,7 +206,7 @@ def payload_overflow_components(items: DataFrame, configurations: DataFrame, con
             .select("component_id", "config_id", "row_id", (F.col("cost") + 2).cast("long").alias("array_chars")))
 
 
-# Reference SQL (DuckDB dialect): requested items, before the budget.
+# Requested items before the budget as one SQL statement (DuckDB dialect), for tests.
 REQUESTED_ITEMS_SQL_TEMPLATE = """
 WITH e AS ({eligible}),
 r AS (SELECT request_id, component_id, coalesce(skip_config_ids, []) AS skips FROM fetch_requests

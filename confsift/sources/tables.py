@@ -1,6 +1,6 @@
 """Scan the warehouse tables the curation jobs read.
 
-Every table of the configuration warehouse is read with its reference columns as text,
+Every table of the configuration warehouse is read with its named columns as text,
 whatever type the storage layer chose, so that comparisons and ordering follow the
 text exactly as loaded. Column pruning and filters still reach the Parquet scan,
 because the casts are no-ops for columns already stored as strings.
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def as_text(df: DataFrame, name: str) -> DataFrame:
-    """The table's reference columns as text, typed columns kept."""
+    """The table's named columns as text, typed columns kept."""
     if name in TEXT_COLUMNS:
         cols = [F.col(c).cast("string").alias(c) for c in TEXT_COLUMNS[name]]
         cols += [F.col(c) for c in TYPED_COLUMNS.get(name, []) if c in df.columns]
