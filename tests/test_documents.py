@@ -31,6 +31,7 @@ def test_validate_documents_matches_plain_checker(spark, name):
         assert got[doc_id] == (status, line_no, status == "ok"), (doc_id, text)
 
 
+# Made-up documents for the test, several deliberately broken.
 CHECKER_CASES = [
     ("", "empty", None), (" \t\n\x1c", "empty", None), ("```jsonl\n```", "no_lines", None),
     ('{"component_id":"c","config_example":{"a":"```"},"config_row_example":{}}', "no_lines", None),
@@ -58,6 +59,7 @@ def test_checker_vectors(spark):
 
 
 def test_choose_attempts_vectors(spark):
+    # Made-up attempts for the test; "bad" and "x" are deliberately not JSON.
     ok = '{"component_id":"c","config_example":{"a":1},"config_row_example":{}}'
     data = [(1, "r", "c", 1, "bad"), (2, "r", "c", 2, ok), (3, "r", "c", 3, ok),
             (4, "s", "c", 1, "x"), (5, "s", "c", 2, "x"), (6, "s", "c", 3, "x"), (7, "s", "c", 4, "x"),

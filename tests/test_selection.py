@@ -243,6 +243,7 @@ def _leftover_secrets(v):
     return []
 
 
+# Made-up configurations for the test; the secrets and names in them are not real.
 REWRITE_CASES = [
     (J.mask_marked, '{"db":{"#password":"x"}}', '{"db":{"#password":"<secret>"}}'),
     (J.mask_marked, '{"#auth":{"a":1},"color":"#fff"}', '{"#auth":"<secret>","color":"#fff"}'),

@@ -62,6 +62,7 @@ def test_fetch_item_without_row_or_start():
 
 
 def test_page_vectors(spark):
+    # Made-up example files for the test, one deliberately broken.
     with_row = OK.replace('"config_row_example":{}', '"config_row_example":{"a":1}')
     files = spark.createDataFrame([
         ("sample_data_p.jsonl", OK + "\n" + with_row),
