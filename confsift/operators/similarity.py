@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,22 +58,31 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
             .withColumn("jaccard", F.col("inter") / F.col("union")))
 
 
-def connected_groups(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_groups(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
+                     checkpoint_every: int = 4) -> DataFrame:
     """Connected components by min-label propagation.
 
     ``nodes``: node, label (the label each node starts with; the smallest label of a
     component wins). ``edges``: src, dst. Returns node, label. Runs until no label
-    changes; each round's labels are checkpointed so the lineage stays short."""
+    changes. Each round's labels are persisted, and every ``checkpoint_every`` rounds
+    they are checkpointed to the shared folder so the lineage stays short."""
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint()
     labels = nodes.select("node", "label").checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
+                   .select(F.col("dst").alias("node"), "label", F.lit(False).alias("own")))
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
+        new = (mine.unionByName(offered).groupBy("node")
+               .agg(F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("old")))
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = new.where(F.col("label") < F.col("old")).limit(1).count()
+        new = new.drop("old")
+        if rounds % checkpoint_every == 0:
+            new = new.checkpoint()
         labels = new
         if changed == 0:
             return labels
