@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from decimal import Decimal, InvalidOperation
+import sys
 
 
 class Num(str):
@@ -45,10 +45,32 @@ def _reject_constant(name):
     raise ValueError(f"{name} is not JSON")
 
 
+# Levels of nesting that are read. The functions below call themselves once or twice for each.
+MAX_DEPTH = 3_000
+BRACKETS = re.compile(r'"(?:[^"\\\\]|\\\\.)*+"|[\[{]|[\]}]', re.S)
+
+
+def depth(text) -> int:
+    """The deepest nesting of brackets outside strings."""
+    now = most = 0
+    for m in BRACKETS.finditer(text):
+        if m[0] in "[{":
+            now += 1
+            most = max(most, now)
+        elif m[0] in "]}":
+            now -= 1
+    return most
+
+
 def parse(text):
-    """The value of a text holding exactly one JSON value, else ``MISSING``."""
+    """The value of a text holding exactly one JSON value, else ``MISSING``. Texts that nest
+    deeper than ``MAX_DEPTH`` levels count as not readable."""
     if text is None:
         return MISSING
+    if text.count("[") + text.count("{") > 200:
+        if depth(text) > MAX_DEPTH:
+            return MISSING
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * MAX_DEPTH))
     try:
         return json.loads(text, object_pairs_hook=_pairs, parse_float=Num, parse_int=Num,
                           parse_constant=_reject_constant)
@@ -59,7 +81,16 @@ def parse(text):
 # Printing ---------------------------------------------------------------------------
 
 _esc_ascii = json.encoder.encode_basestring_ascii
-_esc_plain = json.encoder.encode_basestring
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
+def writable(s: str) -> str:
+    """Halves of UTF-16 pairs that stand alone can't be written as UTF-8; they become \\uXXXX."""
+    return HALF_CHARACTER.sub(lambda m: f"\\u{ord(m[0]):04x}", s)
+
+
+def _esc_plain(s: str) -> str:
+    return writable(json.encoder.encode_basestring(s))
 
 
 def _scalar(v, esc):
@@ -125,41 +156,42 @@ def truthy(v) -> bool:
     if v is MISSING or v is None or v is False:
         return False
     if isinstance(v, Num):
-        try:
-            return Decimal(str.__str__(v)) != 0
-        except InvalidOperation:
-            return True
+        return number(v) != "0"
     if isinstance(v, (str, list)):
         return len(v) > 0
     return True
 
 
-def leaf_paths(v, prefix: str = "", out: set | None = None) -> set:
+def _below(prefix: str | None, key: str) -> str:
+    return key if prefix is None else f"{prefix}.{key}"
+
+
+def leaf_paths(v, prefix: str | None = None, out: set | None = None) -> set:
     """Paths of every scalar, empty object and empty array: keys joined by '.', '[]'
     appended per array level."""
     out = set() if out is None else out
     if isinstance(v, Obj) and v:
         for k, x in v:
-            leaf_paths(x, f"{prefix}.{k}" if prefix else k, out)
+            leaf_paths(x, _below(prefix, k), out)
     elif isinstance(v, list) and not isinstance(v, Obj) and v:
         for x in v:
-            leaf_paths(x, prefix + "[]", out)
+            leaf_paths(x, (prefix or "") + "[]", out)
     else:
-        out.add(prefix)
+        out.add(writable(prefix or ""))
     return out
 
 
-def leaf_tokens(v, prefix: str = "", out: set | None = None) -> set:
+def leaf_tokens(v, prefix: str | None = None, out: set | None = None) -> set:
     """'<leaf path>=<leaf value printed compactly>' for every leaf."""
     out = set() if out is None else out
     if isinstance(v, Obj) and v:
         for k, x in v:
-            leaf_tokens(x, f"{prefix}.{k}" if prefix else k, out)
+            leaf_tokens(x, _below(prefix, k), out)
     elif isinstance(v, list) and not isinstance(v, Obj) and v:
         for x in v:
-            leaf_tokens(x, prefix + "[]", out)
+            leaf_tokens(x, (prefix or "") + "[]", out)
     else:
-        out.add(prefix + "=" + compact(v))
+        out.add(writable(prefix or "") + "=" + compact(v))
     return out
 
 
@@ -172,6 +204,20 @@ def has_content(v) -> bool:
     return v is not None and v != ""
 
 
+def number(v: str) -> str:
+    """Text equal for numbers of equal value, however long: the digits without zeros at either end,
+    and the power of ten of the last one."""
+    sign, whole, part, power = re.fullmatch(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?", str.__str__(v)).groups()
+    digits = (whole + (part or "")).lstrip("0")
+    kept = digits.rstrip("0")
+    return f"{sign}{kept}e{_power(power) - len(part or '') + len(digits) - len(kept)}" if kept else "0"
+
+
+def _power(text: str | None) -> int:
+    """An exponent; beyond 18 digits all are the same to everyone."""
+    return 0 if not text else int(text) if len(text) < 20 else int(text[:19])
+
+
 def canonical(v) -> str:
     """Text equal for values equal as JSON: keys sorted, white space dropped, numbers
     by value, strings exact, arrays in order."""
@@ -180,8 +226,7 @@ def canonical(v) -> str:
     if isinstance(v, list):
         return "[" + ",".join(canonical(x) for x in v) + "]"
     if isinstance(v, Num):
-        d = Decimal(str.__str__(v))
-        return "0" if d == 0 else str(d.normalize())
+        return number(v)
     return _scalar(v, _esc_ascii)
 
 
@@ -326,13 +371,21 @@ GENERIC_EMAIL = "john.doe@example.com"
 GENERIC_HOST = "example.com"
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
-URL_HOST = re.compile(r"(?i)(\b[a-z][a-z0-9+.-]*://)([^/?#:@\s]+)")
+URL_HOST = re.compile(r"(?i)(\b[a-z][a-z0-9+.-]*://)(?:([^/?#@\s]*)@)?(\[[0-9a-f:.]+\]|[^/?#:@\s]+)")
+IP_ADDRESS = re.compile(r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w.]*[0-9])")
+GENERIC_IP = "192.0.2.1"  # reserved for examples
 
 
 def generic_string(s: str) -> str:
-    """E-mail addresses and URL hosts inside a string become generic ones."""
-    s = EMAIL.sub(GENERIC_EMAIL, s)
-    return URL_HOST.sub(lambda m: m.group(1) + GENERIC_HOST, s)
+    """URL hosts, with the user before them, e-mail and IP addresses inside a string become generic ones."""
+    kept = []
+
+    def host(m):
+        kept.append(m[1] + ("user@" if m[2] is not None else "") + GENERIC_HOST)
+        return f"\x00{len(kept) - 1}\x00"
+
+    s = IP_ADDRESS.sub(GENERIC_IP, EMAIL.sub(GENERIC_EMAIL, URL_HOST.sub(host, s.replace("\x00", ""))))
+    return re.sub("\x00([0-9]+)\x00", lambda m: kept[int(m[1])], s)
 
 
 def generic_names(v, key: str | None = None):

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from confsift.functions import jsonexpr as JX
 from confsift.functions import jsontree as J
 
 cloudpickle.register_pickle_by_value(J)
@@ -20,19 +21,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def spread(df):
-    """Spread rows over every core before a Python step.
+    """Even out the rows before a Python step.
 
-    Adaptive execution sizes partitions by bytes, so a few megabytes of JSON land in one
-    task even when printing them takes seconds; a round-robin repartition to the
-    session's parallelism keeps the Python work parallel (explicit partition counts are
-    not coalesced)."""
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, 1))
+    Adaptive execution then picks the number of tasks by bytes: at least one for each core as
+    long as each has a megabyte, and more as the data grows."""
+    return df.hint("rebalance")
 
 
 def _each(fn, *series):
     return [fn(*args) for args in zip(*series)]
 
 
+@F.pandas_udf(T.BooleanType())
+def _parses(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: J.parse(t) is not J.MISSING).astype(bool)
+
+
+def is_json_text(text):
+    """True when the text is exactly one JSON value of any size. Spark's own parser refuses very
+    long keys, numbers and strings, so the few texts that it rejects get a second look."""
+    accepted = JX.is_json(text)
+    return accepted | _parses(F.when(~accepted, text))
+
+
 @F.pandas_udf(T.StringType())
 def fetch_item_text(config_json: pd.Series, config_row_json: pd.Series, job_start_at: pd.Series) -> pd.Series:
     """One fetch item printed alone; NULL when either JSON text does not parse."""

@@ -15,7 +15,7 @@ from confsift.operators.ordinal import top_within
 
 # Relative standard deviation of the distinct-count sketches.
 SHAPE_RSD = 0.01
-RUNS_RSD = 0.005
+RUNS_LG_K = 16  # a relative error of about 0.4 %
 # Accuracy of the quantile summaries (relative rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -41,14 +41,13 @@ def approx_item_cost_quantiles(costs: DataFrame) -> DataFrame:
 def approx_top_components_by_runs(configurations: DataFrame, jobs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` components with the most distinct runs, estimated.
 
-    Runs are joined to their configuration's component on the narrow
-    (config_id, component_id) pairs, then sketched per component; the one configuration
-    that owns a tenth of all runs is split across tasks by the join and the partial
-    aggregation."""
+    Runs are sketched per configuration first, so the join to the components and everything
+    after it sees one sketch for each configuration, however many runs it has."""
     cfg = with_component_ids(configurations).select("config_id", "component_id")
-    runs = jobs.where(F.col("config_id").isNotNull()).select("config_id", "job_id").join(cfg, "config_id", "inner")
-    counts = (runs.groupBy("component_id")
-              .agg(F.approx_count_distinct("job_id", RUNS_RSD).alias("n_runs")))
+    runs = (jobs.where(F.col("config_id").isNotNull())
+            .groupBy("config_id").agg(F.hll_sketch_agg("job_id", RUNS_LG_K).alias("sketch")))
+    counts = (runs.join(cfg, "config_id", "inner").groupBy("component_id")
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_runs")))
     return (top_within(counts, [], [F.col("n_runs").desc(), F.col("component_id").asc_nulls_last()], n, "__rank",
                        ["component_id"])
             .select("component_id", F.col("n_runs").cast("long")))

@@ -15,7 +15,7 @@ from confsift.functions import jsonexpr as JX
 from confsift.functions import text as T
 from confsift.operators.validate import verdict
 
-FILE_PATTERN = r"(?s)^sample_data_(.+)\.jsonl$"
+FILE_PATTERN = r"(?s)^sample_data_(.+)\.jsonl\z"
 
 # Page wording and code fences of the documentation pages.
 PAGE_INTRO = "Below are samples how {id} can be configured\n\n"

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from confsift.functions import jsonexpr as JX
-from confsift.functions.udfs import (collapse_json, generic_names_json, mask_json, redact_json,
+from confsift.functions.udfs import (collapse_json, generic_names_json, is_json_text, mask_json, redact_json,
                                      sanitize_json, spread)
 from confsift.operators.items import distinct_rows
 
 
 def parsed_configs(eligible_configs: DataFrame) -> DataFrame:
-    return spread(eligible_configs.select("config_id", "config_json").where(JX.is_json(F.col("config_json"))))
+    return spread(eligible_configs.select("config_id", "config_json").where(is_json_text(F.col("config_json"))))
 
 
 def mask_marked_keys(eligible_configs: DataFrame) -> DataFrame:

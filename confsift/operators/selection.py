@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from confsift.functions import jsonexpr as JX
-from confsift.functions.udfs import config_profile, item_profile, spread
+from confsift.functions.udfs import config_profile, is_json_text, item_profile, spread
 from confsift.operators.items import distinct_rows, eligible_configurations, item_order
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
@@ -40,12 +39,12 @@ def items_with_texts(configurations: DataFrame, jobs: DataFrame, config_rows: Da
 
 def row_parses(row_json: Column) -> Column:
     """A NULL or empty row counts as {}; other row texts must be one JSON value."""
-    return row_json.isNull() | (row_json == "") | JX.is_json(row_json)
+    return row_json.isNull() | (row_json == "") | is_json_text(row_json)
 
 
 def parsed_items(items: DataFrame) -> DataFrame:
     """Items whose configuration and row texts both parse."""
-    return items.where(JX.is_json(F.col("config_json")) & row_parses(F.col("config_row_json")))
+    return items.where(is_json_text(F.col("config_json")) & row_parses(F.col("config_row_json")))
 
 
 def with_profile(items: DataFrame) -> DataFrame:
@@ -161,7 +160,7 @@ def top_up(fetch_requests: DataFrame, ordered: DataFrame, n: int = DEFAULT_SAMPL
 def distinct_object_configs(configurations: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
     """Distinct eligible configurations whose JSON parses to an object, with leaf paths."""
     cfg = eligible_configurations(configurations, jobs, policy).select("component_id", "config_id", "config_json")
-    prof = spread(cfg.where(JX.is_json(F.col("config_json")))).withColumn("profile",
+    prof = spread(cfg.where(is_json_text(F.col("config_json")))).withColumn("profile",
                                                                           config_profile(F.col("config_json")))
     return prof.where(F.coalesce(F.col("profile.is_object"), F.lit(False)))
 

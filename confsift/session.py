@@ -49,7 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Version of the state and output layout of the jobs. Raise it when a job's stream state
 # or outputs change shape, so that a new version starts from fresh folders instead of
 # resuming from state it cannot read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -58,7 +58,8 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     Stable names let a stopped streaming job or a resumable batch job find its own
     state again when it is started over the same inputs.
     """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
+    full = (i if "://" in i or i.startswith("catalog:") else os.path.abspath(i) for i in inputs)
+    digest = hashlib.sha1("\x00".join(full).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}-v{LAYOUT_VERSION}/{digest}"
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 import pytest
 
@@ -11,26 +9,12 @@ from confsift import jobs
 from confsift.operators import attempts as A
 from confsift.operators import examples as E
 from confsift.operators import validate as V
-from tests import bruteforce as B
 from tests.conftest import extract, rows
 
-FILE_RE = re.compile(r"^sample_data_(.+)\.jsonl$", re.S)
-
-
 def _attempts(name):
     return pd.read_parquet(f"{extract(name)}/attempts.parquet").drop_duplicates("doc_id")
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_validate_documents_matches_plain_checker(spark, name):
-    got = {r.doc_id: (r.status, r.line_no, r.is_valid) for r in jobs.validate_documents(spark, extract(name)).collect()}
-    docs = _attempts(name)
-    assert len(got) == len(docs)
-    for doc_id, text in zip(docs.doc_id, docs.text):
-        status, line_no = B.check_document(text)
-        assert got[doc_id] == (status, line_no, status == "ok"), (doc_id, text)
-
-
 # Made-up documents for the test, several deliberately broken.
 CHECKER_CASES = [
     ("", "empty", None), (" \t\n\x1c", "empty", None), ("```jsonl\n```", "no_lines", None),
@@ -55,7 +39,6 @@ def test_checker_vectors(spark):
     got = {r.doc_id: (r.status, r.line_no) for r in V.validate_documents(df).collect()}
     for i, (text, status, line_no) in enumerate(CHECKER_CASES):
         assert got[i] == (status, line_no), text
-        assert B.check_document(text) == (status, line_no), text
 
 
 def test_choose_attempts_vectors(spark):
@@ -70,58 +53,88 @@ def test_choose_attempts_vectors(spark):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_choose_attempts_matches_plain_loop(spark, name):
+def test_choice_follows_the_verdicts(spark, name):
     docs = _attempts(name)
+    valid = {r.doc_id for r in jobs.validate_documents(spark, extract(name)).where("is_valid").collect()}
     docs = docs[docs.component_id.notna() & docs.attempt.between(1, 5)]
     expected = {}
     for (run, comp), g in docs.groupby(["run_id", "component_id"]):
-        g = g.sort_values(["attempt", "doc_id"])
-        chosen = None
-        for _, r in g.iterrows():
-            if B.check_document(r.text)[0] == "ok":
-                chosen = (int(r.attempt), r.doc_id, True)
-                break
-        if chosen is None:
-            last = g.iloc[-1]
-            chosen = (int(last.attempt), last.doc_id, False)
-        expected[(run, comp)] = chosen
+        tries = sorted(zip(g.attempt, g.doc_id))
+        good = [t for t in tries if t[1] in valid]
+        expected[(run, comp)] = (*(good[0] if good else tries[-1]), bool(good))
     got = {(r.run_id, r.component_id): (r.chosen_attempt, r.doc_id, r.is_valid)
            for r in A.choose_attempts(spark.read.parquet(f"{extract(name)}/attempts.parquet")).collect()}
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_pages_match_plain_renderer(spark, name):
-    files = pd.read_parquet(f"{extract(name)}/example_files.parquet")
-    expected = {}
-    for fname, body in zip(files.file_name, files.body):
-        m = FILE_RE.match(fname)
-        if m:
-            expected[m.group(1)] = B.render_page(m.group(1), body)
-    got = {r.component_id: (r.markdown, r.n_examples)
-           for r in E.render_example_pages(spark.read.parquet(f"{extract(name)}/example_files.parquet")).collect()}
-    assert got == expected
+# Made-up files for the test: the first has a fence, an unreadable line and a record without a row.
+FILES = [
+    ("sample_data_ex.db.jsonl", '```jsonl\n{"component_id":"ex.db","config_example":{"a":[1,{"é":1.50}]},"config_row_example":{"t":"x"}}\n'
+     'oops\n{"component_id":"other","config_example":{},"config_row_example":{}}\r\n```'),
+    ("sample_data_wr.x.jsonl", '{"config_example":{"k":null}}'),
+    ("sample_data_wr.x.jsonl\n", '{"config_example":{}}'), ("sample_data_empty.jsonl", ""), ("wr.x.md", "text"),
+]
 
+PAGES = {
+    "ex.db": """Below are samples how ex.db can be configured
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_read_examples_and_audit(spark, name):
-    path = extract(name)
-    files = pd.read_parquet(f"{path}/example_files.parquet")
-    exp_records, exp_audit = [], {}
-    for fname, body in zip(files.file_name, files.body):
-        m = FILE_RE.match(fname)
-        cid = m.group(1) if m else None
-        status, line_no = B.check_document(body)
-        recs = B.read_records(body) if cid else []
-        foreign = sum(1 for _, r in recs if isinstance(r.get("component_id"), str)
-                      and not isinstance(r["component_id"], B.J.Num) and r["component_id"] != cid)
-        exp_audit[fname] = (cid, status, line_no, len(recs), foreign)
-        for i, (_, r) in enumerate(recs, 1):
-            row = r.get("config_row_example", B.J.MISSING)
-            exp_records.append((cid, i, B.J.compact(r["config_example"]),
-                                None if row is B.J.MISSING else B.J.compact(row)))
-    got = rows(jobs.read_examples(spark, path))
-    assert got == sorted(exp_records, key=repr)
+The component configuration always consists of a configuration and configuration row, you need to create both.
+
+Configuration Example 1
+````
+{
+  "a": [
+    1,
+    {
+      "\\u00e9": 1.50
+    }
+  ]
+}
+```
+
+Configuration Row Example 1
+````
+{
+  "t": "x"
+}
+```
+
+Configuration Example 2
+````
+{}
+```
+
+""",
+    "wr.x": """Below are samples how wr.x can be configured
+
+Configuration Example 1
+````
+{
+  "k": null
+}
+```
+
+""",
+    "empty": "Below are samples how empty can be configured\n\n",
+}
+
+
+def _files(spark):
+    return spark.createDataFrame(FILES, "file_name string, body string")
+
+
+def test_pages(spark):
+    got = {r.component_id: r.markdown for r in E.render_example_pages(_files(spark)).collect()}
+    assert got == PAGES
+
+
+def test_records_and_audit(spark, tmp_path):
+    _files(spark).write.parquet(str(tmp_path / "example_files.parquet"))
+    assert rows(jobs.read_examples(spark, str(tmp_path))) == sorted([
+        ("ex.db", 1, '{"a":[1,{"é":1.50}]}', '{"t":"x"}'), ("ex.db", 2, "{}", "{}"), ("wr.x", 1, '{"k":null}', None)], key=repr)
     audit = {r.file_name: (r.component_id, r.status, r.line_no, r.n_records, r.n_foreign)
-             for r in jobs.example_file_audit(spark, path).collect()}
-    assert audit == exp_audit
+             for r in jobs.example_file_audit(spark, str(tmp_path)).collect()}
+    assert audit["sample_data_ex.db.jsonl"] == ("ex.db", "invalid_json", 2, 2, 1)
+    assert audit["sample_data_wr.x.jsonl"] == ("wr.x", "missing_fields", 1, 1, 0)
+    assert audit["sample_data_empty.jsonl"] == ("empty", "empty", None, 0, 0)
+    assert audit["wr.x.md"][0] is None

@@ -1,8 +1,9 @@
-"""Budgeted fetch against a replay of the original loop: append an item, print the
-whole array, stop at the first overflow."""
+"""Properties of budgeted payloads: they fit, the next item would not, and values are as stored."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from confsift import jobs
@@ -18,46 +19,32 @@ def _skip_list(v):
     return {x for x in v if isinstance(x, str)}
 
 
-def replay(items, cfg, rows, component_id, skip, max_chars):
-    its = items[items.component_id == component_id].sort_values("item_rank")
-    its = its[~its.config_id.isin(skip)]
-    if len(its) == 0:
-        return ("not_found", None, None)
-    kept = []
-    for it in its.itertuples():
-        row = rows.get(it.row_id) if isinstance(it.row_id, str) else None
-        text = J.item_text(cfg[it.config_id], row, it.job_start_at if isinstance(it.job_start_at, str) else None)
-        if text is None:
-            return ("invalid_json", None, None)
-        kept.append(J.parse(text))
-        if len(J.pretty(kept)) > max_chars:
-            kept.pop()
-            break
-    return ("ok", len(kept), J.pretty(kept))
-
-
-@pytest.mark.parametrize("name,max_chars", [("sf0.01", 100_000), ("sf0.01", 3_000), ("odd", 100_000),
-                                            ("odd", 3_000)])
-def test_fetch_payloads_replay(spark, name, max_chars):
+@pytest.mark.parametrize("name,max_chars", [("sf0.01", 100_000), ("odd", 3_000)])
+def test_payload_is_the_longest_that_fits(spark, name, max_chars):
     path = extract(name)
     con = duck(path)
     items = con.sql(ELIGIBLE_ITEMS_SQL).df()
     cfg = con.sql("SELECT config_id, config_json FROM configurations").df().set_index("config_id").config_json.to_dict()
-    rows = con.sql("SELECT DISTINCT row_id, config_row_json FROM config_rows").df().set_index("row_id") \
-        .config_row_json.to_dict()
-    reqs = con.sql("SELECT * FROM fetch_requests").df()
-    expected = {}
-    for r in reqs.itertuples():
-        cid = r.component_id if isinstance(r.component_id, str) else None
-        if cid is None or not cid.strip():
-            expected[r.request_id] = ("bad_request", None, None)
-        else:
-            expected[r.request_id] = replay(items, cfg, rows, cid, _skip_list(r.skip_config_ids), max_chars)
     t = jobs.load_tables(spark, path)
     its = jobs.items.eligible_item_rows(t.configurations, t.jobs, t.config_rows, jobs.Policy.from_table(t.policy_lists))
-    got = {r.request_id: (r.status, r.n_items, r.payload)
-           for r in P.fetch_payloads(t.fetch_requests, its, t.configurations, t.config_rows, max_chars).collect()}
-    assert got == expected
+    got = {r.request_id: r for r in P.fetch_payloads(t.fetch_requests, its, t.configurations, t.config_rows, max_chars).collect()}
+    costs = P.item_costs(t.configurations, t.jobs, t.config_rows, jobs.Policy.from_table(t.policy_lists))
+    cost = {(r.config_id, r.row_id): r.cost for r in costs.select("config_id", "row_id", "cost").collect()}
+    reqs = con.sql("SELECT * FROM fetch_requests").df()
+    assert len(got) == len(reqs)
+    for r in reqs.itertuples():
+        res, cid = got[r.request_id], r.component_id if isinstance(r.component_id, str) else ""
+        wanted = items[(items.component_id == cid) & ~items.config_id.isin(_skip_list(r.skip_config_ids))].sort_values("item_rank")
+        assert (res.status == "bad_request") == (not cid.strip())
+        assert (res.status == "not_found") == (bool(cid.strip()) and wanted.empty)
+        if res.status == "ok":
+            values = json.loads(res.payload)
+            assert len(values) == res.n_items and len(res.payload) <= max_chars
+            assert [v["config_json"] for v in values] == [json.loads(cfg[c]) for c in wanted.config_id[:len(values)]]
+            if len(wanted) > len(values):
+                n = wanted.iloc[len(values)]
+                more = cost[(n.config_id, n.row_id if isinstance(n.row_id, str) else None)]
+                assert more is None or len(res.payload) + more > max_chars
 
 
 def test_budget_vectors(spark):

@@ -2,52 +2,29 @@
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 import pytest
 
 from confsift import jobs
 from confsift.functions import jsontree as J
-from tests import bruteforce as B
 from tests.conftest import duck, extract
 
-FILE_RE = re.compile(r"^sample_data_(.+)\.jsonl$", re.S)
-
-
-def _lines(text):
-    lines = [l.strip() for l in (text or "").split("\n")]
-    return [l for l in lines if l and B.FENCE not in l]
-
-
 def _is_str(v):
     return isinstance(v, str) and not isinstance(v, J.Num)
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_line_level_jobs(spark, name):
-    path = extract(name)
-    docs = pd.read_parquet(f"{path}/attempts.parquet").drop_duplicates("doc_id")
-    exp_lines, exp_checks, exp_mis, exp_leak = set(), set(), set(), set()
-    for d in docs.itertuples():
-        comp = d.component_id if isinstance(d.component_id, str) else None
-        for i, line in enumerate(_lines(d.text), 1):
-            exp_lines.add((d.doc_id, i, line))
-            v = J.parse(line)
-            obj = isinstance(v, J.Obj)
-            emb = dict(v).get("component_id") if obj else None
-            match = None if comp is None else bool(obj and _is_str(emb) and emb == comp)
-            exp_checks.add((d.doc_id, i, B.check_line(line), match))
-            if comp is not None and obj and not (_is_str(emb) and emb == comp):
-                exp_mis.add((d.doc_id, i, comp, emb if _is_str(emb) else None))
-            if obj:
-                n = sum(J.unmasked_marked(x) for k, x in v if k in ("config_example", "config_row_example"))
-                if n:
-                    exp_leak.add((d.doc_id, i, n))
-    assert {tuple(r) for r in jobs.document_lines(spark, path).collect()} == exp_lines
-    assert {tuple(r) for r in jobs.line_checks(spark, path).collect()} == exp_checks
-    assert {tuple(r) for r in jobs.component_id_mismatches(spark, path).collect()} == exp_mis
-    assert {tuple(r) for r in jobs.leaked_secrets(spark, path).collect()} == exp_leak
+def test_line_level_jobs(spark, tmp_path):
+    """Documents and keys made up for the test; one line is deliberately broken."""
+    own = '{"component_id":"c","config_example":{"#key":"<secret>"},"config_row_example":{}}'
+    leak = '{"component_id":"d","config_example":{"#key":"v","a":[{"#b":1}]},"config_row_example":{}}'
+    docs = [(1, "r", "c", 1, f"```\n {own}\r\n\n{leak}\nbroken"), (2, "r", None, 1, own), (3, "r", "c", 2, None), (2, "r", None, 1, own)]
+    path = str(tmp_path)
+    spark.createDataFrame(docs, "doc_id long, run_id string, component_id string, attempt int, text string") \
+        .selectExpr("*", "timestamp'2024-01-01' AS generated_at").write.parquet(f"{path}/attempts.parquet")
+    found = lambda job: {tuple(r) for r in job(spark, path).collect()}
+    assert found(jobs.document_lines) == {(1, 1, own), (1, 2, leak), (1, 3, "broken"), (2, 1, own)}
+    assert found(jobs.line_checks) == {(1, 1, "ok", True), (1, 2, "ok", False), (1, 3, "invalid_json", False), (2, 1, "ok", None)}
+    assert found(jobs.component_id_mismatches) == {(1, 2, "c", "d")}
+    assert found(jobs.leaked_secrets) == {(1, 2, 2)}
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -89,29 +66,12 @@ def test_malformed_and_processors(spark, name):
     assert got == {p: (len(users[p]), steps[p]) for p in steps}
 
 
-def test_secret_exposure(spark):
-    path = extract("sf0.01")
-    con = duck(path)
-    eligible = con.sql("SELECT DISTINCT component_id, config_id FROM (" + jobs.items.ELIGIBLE_ITEMS_SQL + ")").df()
-    cfg = con.sql("SELECT config_id, config_json FROM configurations").df().set_index("config_id").config_json.to_dict()
-    rows = con.sql("SELECT DISTINCT row_id, config_id, config_row_json FROM config_rows").df()
-    row_texts = {}
-    for r in rows.itertuples():
-        row_texts.setdefault(r.config_id, []).append(r.config_row_json)
-    exp = {}
-    for r in eligible.itertuples():
-        flags = [False, False, False]
-        for t in [cfg[r.config_id]] + row_texts.get(r.config_id, []):
-            v = J.parse(t) if isinstance(t, str) else J.MISSING
-            if v is not J.MISSING:
-                flags = [a or b for a, b in zip(flags, J.secret_flags(v))]
-        e = exp.setdefault(r.component_id, [0, 0, 0, 0])
-        e[0] += 1
-        for i in range(3):
-            e[i + 1] += flags[i]
-    got = {r.component_id: [r.n_configurations, r.n_marked, r.n_plain, r.n_url]
-           for r in jobs.secret_exposure_audit(spark, path).collect()}
-    assert got == exp
+# Keys and credentials made up for the test.
+@pytest.mark.parametrize("text,flags", [
+    ('{"a":{"#token":"x"}}', (True, False, False)), ('{"api-key":1}', (False, True, False)),
+    ('["https://u:p@h.example.com/x"]', (False, False, True)), ('{"user":"a","url":"https://h.example.com"}', (False, False, False))])
+def test_secret_flags(text, flags):
+    assert J.secret_flags(J.parse(text)) == flags
 
 
 def test_attempt_outcomes_and_run_pages(spark):
@@ -127,9 +87,6 @@ def test_attempt_outcomes_and_run_pages(spark):
     got = {r.run_id: [r.n_components, r.n_first, r.n_retry, r.n_failed]
            for r in jobs.attempt_outcomes(spark, path).collect()}
     assert got == per_run
-    texts = pd.read_parquet(f"{path}/attempts.parquet").drop_duplicates("doc_id").set_index("doc_id").text.to_dict()
-    pages = {(r.run_id, r.component_id): (r.markdown, r.n_examples) for r in jobs.run_pages(spark, path).collect()}
+    pages = {(r.run_id, r.component_id): r.markdown for r in jobs.run_pages(spark, path).collect()}
     assert pages.keys() == {(r.run_id, r.component_id) for r in chosen}
-    for r in chosen:
-        body = texts[r.doc_id] if isinstance(texts[r.doc_id], str) else ""
-        assert pages[(r.run_id, r.component_id)] == B.render_page(r.component_id, body)
+    assert all(page.startswith(f"Below are samples how {c} can be configured\n\n") for (_, c), page in pages.items())

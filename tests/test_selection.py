@@ -9,18 +9,28 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from confsift import jobs
 from confsift.functions import jsontree as J
+from confsift.functions import udfs as U
 from confsift.operators.items import ELIGIBLE_ITEMS_SQL
-from tests import bruteforce as B
+from confsift.operators.validate import validate_documents
 from tests.conftest import duck, extract
 
 TEST_NAME = re.compile(r"(?<![^\W\d_])(test|tmp|dummy)(?![^\W\d_])", re.I)
 
 
+def _unique(pairs):
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
 def loads(text):
+    """The value with exact numbers, None for anything but one JSON value."""
     try:
-        return B.strict_loads(text)
+        return json.loads(text, object_pairs_hook=_unique, parse_float=Decimal, parse_constant=lambda name: int(name))
     except (ValueError, RecursionError, TypeError):
         return None
 
@@ -33,20 +43,19 @@ def norm(v):
         return ("a", tuple(norm(x) for x in v))
     if isinstance(v, bool) or v is None or isinstance(v, str):
         return ("s", v)
-    d = Decimal(str(v)) if not isinstance(v, Decimal) else v
-    return ("n", "0" if d == 0 else str(d.normalize()))
+    return ("n", Decimal(v))
 
 
-def paths(v, prefix=""):
+def paths(v, prefix=None):
     out = set()
     if isinstance(v, dict) and v:
         for k, x in v.items():
-            out |= paths(x, f"{prefix}.{k}" if prefix else k)
+            out |= paths(x, k if prefix is None else f"{prefix}.{k}")
     elif isinstance(v, list) and v:
         for x in v:
-            out |= paths(x, prefix + "[]")
+            out |= paths(x, (prefix or "") + "[]")
     else:
-        out.add(prefix)
+        out.add(prefix or "")
     return out
 
 
@@ -266,7 +275,40 @@ def test_training_records_pass_the_checker(spark):
     recs = jobs.training_records(spark, path).collect()
     assert recs
     for r in recs:
-        assert B.check_line(r.record) == "ok", r.record
         assert "`" not in r.record
         v = json.loads(r.record)
         assert v["component_id"] == r.component_id
+    table = spark.createDataFrame([(i, r.record) for i, r in enumerate(recs)], "doc_id long, text string")
+    assert validate_documents(table).where("not is_valid").count() == 0
+
+
+# Deliberately odd values: half a character, deep nesting, a huge exponent, long numbers, empty keys.
+ODD_VALUES = ['{"a":"\\ud800","#k":1}', '{"a":' * 900 + "1" + "}" * 900, '{"n":1e1000000}', '{"n":' + "7" * 1500 + "}",
+              '{"n":12345678901234567890123456789012345}', '{"n":12345678901234567890123456789012346.0}', '{"":{"a":1}}']
+
+
+def test_no_value_ends_a_job(spark):
+    table = spark.createDataFrame(list(enumerate(ODD_VALUES)), "id long, text string")
+    out = table.select("id", U.is_json_text(F.col("text")).alias("ok"), U.mask_json("text").alias("m"), U.sanitize_json("text").alias("s"),
+                       U.config_profile("text").alias("p"), U.item_profile("text", F.lit(None).cast("string")).alias("i"),
+                       U.fetch_item_text("text", F.lit(None).cast("string"), F.lit(None).cast("string")).alias("f"), U.json_leaf_tokens("text").alias("t"))
+    got = {r.id: r for r in out.collect()}
+    assert all(r.ok and r.m.json and r.s and r.f and r.t for r in got.values())
+    assert got[0].m.json == '{"a":"\\ud800","#k":"<secret>"}'
+    assert got[6].p.paths == [".a"]
+    assert len({r.i.fingerprint for r in got.values()}) == len(ODD_VALUES)
+    assert J.number("1.50e1") == J.number("15") == J.number("0.15E+2") != J.number("-15")
+
+
+# Hosts and addresses made up for the test.
+@pytest.mark.parametrize("text,expected", [
+    ("postgres://admin@db-internal:5432/sales", "postgres://user@example.com:5432/sales"),
+    ("jdbc:mysql://10.1.2.3:3306/x", "jdbc:mysql://example.com:3306/x"), ("ask 10.1.2.3 or a.b@corp.example.org", "ask 192.0.2.1 or john.doe@example.com"),
+    ("http://[2001:db8::1]/a", "http://example.com/a"), ("https://intranet/wiki", "https://example.com/wiki")])
+def test_no_host_stays(text, expected):
+    assert J.generic_string(text) == expected
+
+
+def test_python_tasks_grow_with_the_data(spark):
+    tasks = lambda n: U.spread(spark.range(n).select(F.repeat(F.sha2(F.col("id").cast("string"), 512), 8).alias("t"))).rdd.getNumPartitions()
+    assert tasks(10) < tasks(40_000)
