@@ -32,7 +32,7 @@ from confsift.sources.tables import read_table
 MAX_REPEATS = 3
 
 # Documents whose sizes one task sums in order, on average.
-SLICE = 100_000
+SLICE = 5_000
 
 
 class Ramp(NamedTuple):
