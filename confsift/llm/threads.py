@@ -99,16 +99,19 @@ def find_parents(messages: DataFrame) -> DataFrame:
 
 def follow_parents(parents: DataFrame) -> DataFrame:
     """id, conversation (its first message), depth for each message with a parent. Each round doubles
-    the steps taken, so the rounds grow with the logarithm of the longest conversation."""
-    state = shared_table(parents.select("id", F.col("parent").alias("up"), F.lit(1).alias("depth")), "ancestors")
-    while True:
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        state = shared_table(state.join(above, "up", "left").select(
-            "id", F.coalesce("top", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("top").isNotNull().alias("moved")), "ancestors")
-        if not state.where("moved").limit(1).count():
-            return state.select("id", F.col("up").alias("conversation"), "depth")
-        state = state.drop("moved")
+    the steps taken, so the rounds grow with the logarithm of the longest conversation, and only
+    messages that have not reached their first one yet go on to the next."""
+    known = parents.select(F.col("id").alias("up"), F.lit(False).alias("first"))
+    reached = (parents.select("id", F.col("parent").alias("up"), F.lit(1).alias("depth")).join(known, "up", "left")
+               .select("id", "up", "depth", F.coalesce("first", F.lit(True)).alias("first")))
+    reached = shared_table(reached, "ancestors")
+    placed, climbing = reached.where("first"), reached.where("not first")
+    while climbing.limit(1).count():
+        above = placed.unionByName(climbing).toDF("up", "next", "more", "first")
+        reached = shared_table(climbing.drop("first").join(above, "up").select(
+            "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "first"), "ancestors")
+        placed, climbing = placed.unionByName(reached.where("first")), reached.where("not first")
+    return placed.select("id", F.col("up").alias("conversation"), "depth")
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent",
