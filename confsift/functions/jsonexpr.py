@@ -1,9 +1,13 @@
 """JSON tests as JVM expressions over text columns.
 
-Spark's ``try_parse_json`` rejects duplicate keys, NaN and Infinity but accepts
-trailing text after the first value. Wrapping the text both as an array element and
+Spark's parser rejects duplicate keys, and NaN, Infinity and single quotes if told so, but
+accepts trailing text after the first value. Wrapping the text both as an array element and
 as an object value, and requiring both to parse, accepts exactly the texts that hold
 one JSON value with optional surrounding white space.
+
+Numbers and strings may have any length. Texts that nest deeper than 1,000 levels or have a
+key of over 50,000 characters count as not readable: the parser has no setting for such keys,
+and deeper nesting overflows the stack of an executor.
 """
 
 from __future__ import annotations
@@ -14,21 +18,25 @@ from pyspark.sql import functions as F
 from confsift.functions import text as T
 
 
+PARSER = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1),
+          "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def variant(c: Column) -> Column:
+    """The first JSON value of a text as a variant; NULL if there is none."""
+    return F.from_json(c, "variant", PARSER)
+
+
 def is_json(c: Column) -> Column:
     """True when the text is exactly one JSON value; false for NULL."""
-    as_elem = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    as_value = F.try_parse_json(F.concat(F.lit('{"k":'), c, F.lit("}")))
+    as_elem = variant(F.concat(F.lit("["), c, F.lit("]")))
+    as_value = variant(F.concat(F.lit('{"k":'), c, F.lit("}")))
     return F.coalesce(as_elem.isNotNull() & as_value.isNotNull(), F.lit(False))
 
 
 def parse(c: Column) -> Column:
     """The variant of a text that passed ``is_json``; NULL otherwise."""
-    return F.when(is_json(c), F.try_parse_json(c))
-
-
-def type_of(v: Column) -> Column:
-    """Type name of a variant: OBJECT, ARRAY, STRING, VOID (JSON null), BIGINT, ..."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    return F.when(is_json(c), variant(c))
 
 
 def is_object(v: Column) -> Column:
@@ -66,7 +74,7 @@ def parsed_line(line: Column) -> Column:
     Inside higher-order functions expressions are evaluated without common
     subexpression elimination, so a line is parsed once into this struct and the
     checks read its fields."""
-    return F.struct(is_json(line).alias("ok"), F.try_parse_json(line).alias("v"))
+    return F.struct(is_json(line).alias("ok"), variant(line).alias("v"))
 
 
 def status_of(parsed: Column) -> Column:

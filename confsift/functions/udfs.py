@@ -39,7 +39,7 @@ def _parses(text: pd.Series) -> pd.Series:
 
 def is_json_text(text):
     """True when the text is exactly one JSON value of any size. Spark's own parser refuses very
-    long keys, numbers and strings, so the few texts that it rejects get a second look."""
+    long keys and deep nesting, so the few texts that it rejects get a second look."""
     accepted = JX.is_json(text)
     return accepted | _parses(F.when(~accepted, text))
 

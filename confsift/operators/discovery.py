@@ -19,8 +19,8 @@ def discovery_order():
 def discovered_configurations(configurations: DataFrame, jobs: DataFrame | None, policy: Policy,
                               latest: DataFrame | None = None) -> DataFrame:
     """Working configurations that pass every discovery rule of the policy."""
-    verdict = policy.verdict(F.col("component_id"), F.col("stack_id"), F.col("component_type"))
-    return working_configurations(configurations, jobs, latest).where(verdict == F.lit("kept"))
+    working = working_configurations(configurations, jobs, latest)
+    return policy.with_reason(working).where(F.col("reason") == "kept").drop("reason")
 
 
 def discover_components(configurations: DataFrame, jobs: DataFrame | None, components: DataFrame,
@@ -46,12 +46,10 @@ def discovered_ids(discovered: DataFrame) -> DataFrame:
 def policy_exclusions(configurations: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
     """For working configurations, the first discovery rule that drops each
     (component, stack, type), or 'kept'."""
-    reason = policy.verdict(F.col("component_id"), F.col("stack_id"), F.col("component_type"))
-    return (working_configurations(configurations, jobs)
-            .groupBy("component_id", "stack_id", "component_type")
-            .agg(F.count(F.lit(1)).alias("n_configurations"))
-            .select("component_id", "stack_id", "component_type", reason.alias("reason"),
-                    "n_configurations"))
+    groups = (working_configurations(configurations, jobs)
+              .groupBy("component_id", "stack_id", "component_type")
+              .agg(F.count(F.lit(1)).alias("n_configurations")))
+    return policy.with_reason(groups).select("component_id", "stack_id", "component_type", "reason", "n_configurations")
 
 
 def ambiguous_components(discovered: DataFrame) -> DataFrame:

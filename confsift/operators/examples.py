@@ -39,7 +39,7 @@ def output_file_name(component_id: Column) -> Column:
 def readable_lines(body: Column) -> Column:
     """Lines the reader keeps: one JSON object holding ``config_example``."""
     return F.filter(T.reader_lines(body),
-                    lambda l: JX.is_json(l) & JX.has_field(F.try_parse_json(l), "config_example"))
+                    lambda l: JX.is_json(l) & JX.has_field(JX.variant(l), "config_example"))
 
 
 def example_records(files: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def example_file_audit(example_files: DataFrame) -> DataFrame:
     v = verdict(F.col("body"))
     recs = readable_lines(F.col("body"))
     foreign = F.filter(recs, lambda l: F.coalesce(
-        JX.string_field(F.try_parse_json(l), "component_id") != cid, F.lit(False)))
+        JX.string_field(JX.variant(l), "component_id") != cid, F.lit(False)))
     return example_files.select(
         "file_name", cid.alias("component_id"), v["status"].alias("status"), v["line_no"].alias("line_no"),
         F.when(cid.isNull(), F.lit(0)).otherwise(F.size(recs)).cast("int").alias("n_records"),

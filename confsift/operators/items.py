@@ -59,7 +59,7 @@ def working_configurations(configurations: DataFrame, jobs: DataFrame | None,
 
 def eligible_configurations(configurations: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
     """Working configurations on allowed stacks (no deny-list applies)."""
-    return working_configurations(configurations, jobs).where(policy.stack_allowed(F.col("stack_id")))
+    return policy.on_allowed_stacks(working_configurations(configurations, jobs))
 
 
 def item_order() -> list[Column]:

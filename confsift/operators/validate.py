@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from confsift.functions import jsonexpr as JX
 from confsift.functions import text as T
 
-STATUSES = ("empty", "no_lines", "invalid_json", "missing_fields", "bad_component_id",
-            "bad_config_example", "ok")
-
 
 def verdict(text: Column) -> Column:
     """struct(is_valid, status, line_no) of one document text (NULL counts as '')."""

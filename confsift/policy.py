@@ -1,8 +1,8 @@
 """The curation policy: which stacks, components and types discovery keeps.
 
-The policy is a handful of short lists kept in the ``policy_lists`` table. It is read
-once into a frozen value and turned into literal predicates, so Catalyst can fold them
-into the scans and joins instead of joining a policy table against every row.
+The lists are kept in the ``policy_lists`` table (list_name, value) and joined on their values,
+so they may have any length; Spark broadcasts them while they are small. Only the deny patterns,
+which people write by hand, are read into the plan, as one regular expression.
 """
 
 from __future__ import annotations
@@ -13,59 +13,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The policy table is configuration, not data: refuse anything that is not small.
-MAX_POLICY_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Policy:
-    allow_stacks: tuple[str, ...] = ()
-    deny_components: tuple[str, ...] = ()
-    deny_types: tuple[str, ...] = ()
+    lists: DataFrame
     deny_patterns: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, policy_lists: DataFrame) -> "Policy":
-        rows = policy_lists.select("list_name", "value").limit(MAX_POLICY_ROWS + 1).collect()
-        if len(rows) > MAX_POLICY_ROWS:
-            raise ValueError(f"policy_lists holds more than {MAX_POLICY_ROWS} rows")
-        lists: dict[str, list[str]] = {}
-        for r in rows:
-            if r["list_name"] is not None and r["value"] is not None:
-                lists.setdefault(r["list_name"], []).append(r["value"])
-        pick = lambda name: tuple(sorted(set(lists.get(name, []))))
-        return cls(pick("allow_stack"), pick("deny_component"), pick("deny_type"), pick("deny_pattern"))
-
-    # Predicates -----------------------------------------------------------------
+        lists = policy_lists.select("list_name", "value").where("value is not null")
+        patterns = lists.where(F.col("list_name") == "deny_pattern").select("value").distinct().collect()
+        return cls(lists, tuple(sorted(r["value"] for r in patterns)))
 
-    def stack_allowed(self, stack_id: Column) -> Column:
-        return F.coalesce(stack_id.isin(list(self.allow_stacks)), F.lit(False))
+    def values(self, list_name: str) -> DataFrame:
+        """The distinct values of one list, in the column ``listed``."""
+        return self.lists.where(F.col("list_name") == list_name).select(F.col("value").alias("listed")).distinct()
 
-    def component_denied(self, component_id: Column) -> Column:
-        return F.coalesce(component_id.isin(list(self.deny_components)), F.lit(False))
+    def on_allowed_stacks(self, configurations: DataFrame) -> DataFrame:
+        return configurations.join(self.values("allow_stack"), F.col("stack_id") == F.col("listed"), "left_semi")
 
-    def type_denied(self, component_type: Column) -> Column:
-        return component_type.isNull() | F.coalesce(component_type.isin(list(self.deny_types)), F.lit(False))
+    def with_listed(self, df: DataFrame, column: str, list_name: str, flag: str) -> DataFrame:
+        """Add ``flag``: whether the column's value is in the list."""
+        return (df.join(self.values(list_name), F.col(column) == F.col("listed"), "left")
+                .withColumn(flag, F.col("listed").isNotNull()).drop("listed"))
 
-    def verdict(self, component_id: Column, stack_id: Column, component_type: Column) -> Column:
-        """The first discovery rule that drops a configuration, or 'kept'.
+    def with_reason(self, df: DataFrame) -> DataFrame:
+        """Add ``reason``: the first discovery rule that drops a configuration, or 'kept'.
 
         One CASE expression rather than a chain of conjuncts: the optimizer infers
         constraints from every conjunct over the derived id, which grows
         combinatorially with the number of rules.
         """
-        return (F.when(component_id.isNull(), F.lit("null_id"))
-                .when(~self.stack_allowed(stack_id), F.lit("stack"))
-                .when(self.component_denied(component_id), F.lit("denied_id"))
-                .when(self.type_denied(component_type), F.lit("denied_type"))
-                .when(self.pattern_denied(component_id), F.lit("test_pattern"))
-                .otherwise(F.lit("kept")))
+        flagged = self.with_listed(df, "stack_id", "allow_stack", "__stack")
+        flagged = self.with_listed(flagged, "component_id", "deny_component", "__component")
+        flagged = self.with_listed(flagged, "component_type", "deny_type", "__type")
+        reason = (F.when(F.col("component_id").isNull(), F.lit("null_id"))
+                  .when(~F.col("__stack"), F.lit("stack"))
+                  .when(F.col("__component"), F.lit("denied_id"))
+                  .when(F.col("component_type").isNull() | F.col("__type"), F.lit("denied_type"))
+                  .when(self.pattern_denied(F.col("component_id")), F.lit("test_pattern"))
+                  .otherwise(F.lit("kept")))
+        return flagged.withColumn("reason", reason).drop("__stack", "__component", "__type")
 
     def pattern_denied(self, component_id: Column) -> Column:
         """Case-insensitive LIKE against every deny pattern, as one regular expression."""
         if not self.deny_patterns:
             return F.lit(False)
-        regex = "(?isu)^(?:" + "|".join(like_to_regex(p) for p in self.deny_patterns) + ")$"
+        regex = "(?isu)^(?:" + "|".join(like_to_regex(p) for p in self.deny_patterns) + r")\z"
         return F.coalesce(component_id.rlike(regex), F.lit(False))
 
 

@@ -31,6 +31,9 @@ CHECKER_CASES = [
     ('{"component_id":"c","config_example":{},"config_row_example":{}}', "bad_config_example", 1),
     ('{"component_id":"c","component_id":"d","config_example":{"a":1},"config_row_example":{}}', "invalid_json", 1),
     ('{"component_id":"c","config_example":{"a":NaN},"config_row_example":{}}', "invalid_json", 1),
+    ("{'component_id':'c','config_example':{'a':1},'config_row_example':{}}", "invalid_json", 1),
+    ('{"component_id":"c","config_example":{"a":' + "7" * 1_001 + '},"config_row_example":{}}', "ok", None),
+    ('{"component_id":"c","config_example":{"a":"' + "x" * 21_000_000 + '"},"config_row_example":{}}', "ok", None),
 ]
 
 
@@ -38,7 +41,7 @@ def test_checker_vectors(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(CHECKER_CASES)], "doc_id long, text string")
     got = {r.doc_id: (r.status, r.line_no) for r in V.validate_documents(df).collect()}
     for i, (text, status, line_no) in enumerate(CHECKER_CASES):
-        assert got[i] == (status, line_no), text
+        assert got[i] == (status, line_no), text[:200]
 
 
 def test_choose_attempts_vectors(spark):

@@ -48,12 +48,23 @@ def test_discovery_order_and_policy(spark):
     comps = spark.createDataFrame([("b.x_s1", "public", "core"), ("a.x_s1", "public", None),
                                    ("a.x_s2", "private", "core")],
                                   "component_key string, component_listing string, component_origin string")
-    policy = Policy(allow_stacks=("s1", "s2"), deny_types=("other",), deny_patterns=("T-TEST%",))
+    policy = Policy.from_table(spark.createDataFrame(
+        [("allow_stack", "s1"), ("allow_stack", "s2"), ("deny_type", "other"), ("deny_pattern", "T-TEST%")],
+        "list_name string, value string"))
     got = [tuple(r) for r in discover_components(cfg, jobs, comps, policy).orderBy("ordinal").collect()]
     assert got == [(1, "b.x", "public", "core"), (2, "a.x", "private", "core"), (3, "a.x", "public", None),
                    (4, "g.x", None, None)]
 
 
+def test_long_policy_lists_count_to_the_last_row(spark):
+    denied = [("deny_component", f"c{i}") for i in range(20_000)]
+    policy = Policy.from_table(spark.createDataFrame([("allow_stack", "s"), *denied], "list_name string, value string"))
+    items = spark.createDataFrame([("c19999", "s", "writer"), ("c20000", "s", "writer"), ("c1", "t", "writer")],
+                                  "component_id string, stack_id string, component_type string")
+    got = {r.component_id: r.reason for r in policy.with_reason(items).collect()}
+    assert got == {"c19999": "denied_id", "c20000": "kept", "c1": "stack"}
+
+
 def test_fetch_item_without_row_or_start():
     text = J.item_text('{"a":1}', None, None)
     assert text == '{\n  "config_json": {\n    "a": 1\n  },\n  "config_row_json": {}\n}'
