@@ -367,6 +367,24 @@ def top_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selection.top_up(t.fetch_requests, _selection.diverse_order(_candidates(t)))
 
 
+def _build_samples(t, targets):
+    from confsift.operators import samples
+    return samples.build_samples(targets, t.configurations, t.jobs, t.config_rows, _policy(t))
+
+
+def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of every discovered component, topped up by further fetches."""
+    return _build_samples(load_tables(spark, data_dir), discover_components(spark, data_dir))[0]
+
+
+def stale_pending_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components that stay pending after a build, and why."""
+    from confsift.operators import samples
+    t = load_tables(spark, data_dir)
+    pending = _durable(spark, resume_worklist(spark, data_dir))
+    return samples.stale_pending_components(pending, *_build_samples(t, pending), t.attempts)
+
+
 # Sanitising
 
 

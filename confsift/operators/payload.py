@@ -40,19 +40,21 @@ def ranked_items(configurations: DataFrame, jobs: DataFrame, config_rows: DataFr
     return rank_items(eligible_item_rows(configurations, jobs, config_rows, policy))
 
 
-def with_item_text(items: DataFrame, configurations: DataFrame, config_rows: DataFrame) -> DataFrame:
-    """Join the JSON texts to a set of items and print each item alone.
+def with_cost(items: DataFrame) -> DataFrame:
+    """Print each item (config_json, config_row_json, job_start_at) alone: ``item_text``, NULL when
+    a JSON text fails to parse, and ``cost``, the characters that it adds to a payload."""
+    newlines = F.length(F.col("item_text")) - F.length(F.replace(F.col("item_text"), F.lit("\n"), F.lit("")))
+    return (items.withColumn("item_text", fetch_item_text("config_json", "config_row_json", "job_start_at"))
+            .withColumn("cost", (F.length("item_text") + 2 * newlines + 4).cast("int")))
+
 
-    Adds ``item_text`` (NULL when a JSON text fails to parse) and ``cost``."""
+def with_item_text(items: DataFrame, configurations: DataFrame, config_rows: DataFrame) -> DataFrame:
+    """Join the JSON texts to a set of items and print each item alone (see ``with_cost``)."""
     cfg = configurations.select("config_id", "config_json")
     rows = distinct_rows(config_rows).select("config_id", "row_id", "config_row_json")
     joined = spread(items.join(cfg, "config_id", "inner")
                     .join(rows, ["config_id", "row_id"], "left"))
-    txt = fetch_item_text(F.col("config_json"), F.col("config_row_json"), F.col("job_start_at"))
-    newlines = F.length(F.col("item_text")) - F.length(F.replace(F.col("item_text"), F.lit("\n"), F.lit("")))
-    return (joined.withColumn("item_text", txt)
-            .withColumn("cost", (F.length("item_text") + 2 * newlines + 4).cast("int"))
-            .drop("config_json", "config_row_json"))
+    return with_cost(joined).drop("config_json", "config_row_json")
 
 
 def item_costs(configurations: DataFrame, jobs: DataFrame, config_rows: DataFrame,

@@ -1,8 +1,8 @@
 """Build example sets and pages for every pending component, in one plan.
 
 Steps: discover components; drop those that already have an output file (resume);
-fetch each pending component's budgeted payload; select diverse samples among the
-fetched items; sanitise them; emit JSONL records; check each component's document;
+fetch each pending component's budgeted payload and select diverse samples, fetching
+further payloads where one yields too few; sanitise them; emit JSONL records; check each component's document;
 render its page; write pages first and JSONL last, so a JSONL file marks a component
 as done only once its page exists. Components whose document fails the check, or that
 have no samples, write nothing and stay pending.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from confsift.operators import examples, outputs, payload, sanitize, selection
 from confsift.operators.discovery import discover_components
-from confsift.operators.items import eligible_item_rows
+from confsift.operators.samples import build_samples
 from confsift.operators.validate import verdict
 from confsift.policy import Policy
 from confsift.session import ensure_checkpoint_dir
@@ -52,22 +52,14 @@ def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir:
     """Run the whole curation for pending components and write their outputs.
 
     Returns one row per component that was pending at the start: its position, the
-    fetch status, how many items were fetched, how many records were emitted, the
+    first fetch's status, how many items were fetched in all, how many records were emitted, the
     checker's verdict, and whether its files were written.
     """
     pending = pending_components(spark, tables, policy, out_dir, existing_files)
-    items = eligible_item_rows(tables.configurations, tables.jobs, tables.config_rows, policy)
-    targets = pending.select("component_id").withColumn("target", F.col("component_id"))
-    fetched = payload.budget_payloads(targets, "target", items, tables.configurations, tables.config_rows,
-                                      max_chars=settings.max_chars)
-    kept = (fetched.select(F.col("target").alias("component_id"), F.explode("kept_items").alias("k"))
-            .select("component_id", "k.config_id", "k.row_id"))
-    texts = selection.items_with_texts(tables.configurations, tables.jobs, tables.config_rows, policy)
-    fetched_texts = texts.join(kept, [texts["component_id"] == kept["component_id"],
-                                      texts["config_id"] == kept["config_id"],
-                                      texts["row_id"].eqNullSafe(kept["row_id"])], "left_semi")
-    samples = selection.top_samples(selection.candidates_from(fetched_texts), settings.n_samples)
-    samples = samples.select("component_id", "sample_no", "config_id", "row_id")
+    samples, fetches = build_samples(pending, tables.configurations, tables.jobs, tables.config_rows, policy,
+                                     settings.n_samples, settings.max_chars)
+    fetched = fetches.groupBy("component_id").agg(F.min_by("status", "fetch_no").alias("fetch_status"),
+                                                  F.sum("n_items").cast("int").alias("n_fetched"))
     records = sanitize.training_records(sanitize.sanitize_configs(
         sanitize.with_sample_texts(samples, tables.configurations, tables.config_rows)))
     docs = sanitize.documents(records)
@@ -76,8 +68,7 @@ def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir:
                           v["status"].alias("check_status"))
     pages = examples.render_pages(checked.where("is_valid").select("component_id", F.col("text").alias("body")), [])
     result = (pending
-              .join(fetched.select(F.col("target").alias("component_id"), F.col("status").alias("fetch_status"),
-                                   F.col("n_items").alias("n_fetched")), "component_id", "left")
+              .join(fetched, "component_id", "left")
               .join(checked, "component_id", "left")
               .join(pages.select("component_id", "markdown"), "component_id", "left")
               .withColumn("written", F.coalesce(F.col("is_valid"), F.lit(False))))
@@ -87,6 +78,7 @@ def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir:
                                   F.col("markdown").alias("text")), out_dir)
     write_named_texts(done.select(examples.output_file_name(F.col("component_id")).alias("file_name"), "text"),
                       out_dir)
-    return result.select("component_id", "position", "fetch_status", "n_fetched",
+    return result.select("component_id", "position", F.coalesce("fetch_status", F.lit("not_found")).alias("fetch_status"),
+                         "n_fetched",
                          F.coalesce("n_records", F.lit(0)).cast("int").alias("n_records"),
                          F.coalesce("check_status", F.lit("no_samples")).alias("check_status"), "written")
