@@ -23,7 +23,9 @@ def component_id(component_key: Column, stack: Column) -> Column:
 
 
 def with_component_ids(configurations):
-    """Add ``stack_id`` and ``component_id`` to a configurations DataFrame."""
+    """Add ``stack_id`` and ``component_id`` to a configurations DataFrame that lacks them."""
+    if {"stack_id", "component_id"} <= set(configurations.columns):
+        return configurations
     return (configurations
             .withColumn("stack_id", stack_id(F.col("project_id")))
             .withColumn("component_id", component_id(F.col("component_key"), F.col("stack_id"))))

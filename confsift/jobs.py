@@ -531,14 +531,25 @@ def near_duplicate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Snapshots
 
 
-def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flat CSV snapshot of the warehouse under the work folder, read it back
-    with an all-text schema and rebuild the configurations table from it."""
+def _snapshot(t, name: str) -> DataFrame:
+    """Write the flat CSV snapshot of the warehouse under the work folder and read it back as text."""
     from confsift.sources import snapshot
-    t = load_tables(spark, data_dir)
-    path = job_folder(spark, "snapshot", t.data_dir) + "/records.csv"
+    path = job_folder(t.spark, name, t.data_dir) + "/records.csv"
     snapshot.write_snapshot(snapshot.snapshot_records(t.configurations, t.jobs, t.config_rows, t.components), path)
-    return snapshot.split_snapshot(snapshot.read_snapshot(spark, path))["configurations"]
+    return snapshot.read_snapshot(t.spark, path)
+
+
+def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configurations table rebuilt from a CSV snapshot of the warehouse."""
+    from confsift.sources.snapshot import split_snapshot
+    return split_snapshot(_snapshot(load_tables(spark, data_dir), "snapshot"))["configurations"]
+
+
+def snapshot_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components worth sampling and their payloads, from a CSV snapshot and the policy alone."""
+    from confsift.plans import from_snapshot
+    t = load_tables(spark, data_dir)
+    return from_snapshot.snapshot_payloads(_snapshot(t, "snapshot-payloads"), _policy(t))
 
 
 def payload_overflow_components(spark: SparkSession, data_dir: str) -> DataFrame:

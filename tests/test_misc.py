@@ -150,3 +150,11 @@ def test_sanitising_is_idempotent(value):
     once = J.sanitize(v)
     assert J.compact(J.sanitize(once)) == J.compact(once)
     assert J.unmasked_marked(once) == 0
+
+
+def test_snapshot_gives_the_payloads_of_the_warehouse(spark):
+    name = "sf0.01"
+    got = jobs.snapshot_payloads(spark, extract(name)).collect()
+    assert sorted(r.position for r in got) == list(range(1, len(got) + 1))
+    expected = {r.component_id: (r.status, r.n_items, r.payload) for r in jobs.fetch_all_payloads(spark, extract(name)).collect()}
+    assert {r.component_id: (r.status, r.n_items, r.payload) for r in got} == expected
