@@ -5,8 +5,9 @@ Lines above ``MAX_SHARE`` are boilerplate (menus, notices, imprints) and go from
 host; on other hosts they may stay.
 
 A host has at most (lines of an average page / MAX_SHARE) such lines however many pages it has, so
-they are gathered in one row for the host, and pages meet them without moving line by line. Line
-counts are summed in the map tasks, so a line on a third of all pages costs no more than others.
+they are gathered in one row for the host, and pages meet them without moving line by line. The pages
+of a large host are spread over several keys, each with a copy of that row. Line counts are summed in
+the map tasks, so a line on a third of all pages costs no more than others.
 
 Defined cases: blank lines stay; a line repeated within a page counts once; pages without a host
 and hosts with fewer than ``MIN_PAGES`` pages stay as they are, as nothing can be said about them;
@@ -15,6 +16,8 @@ a NULL text becomes empty; a row loaded twice is two pages.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ from confsift.sources.tables import read_table
 MAX_SHARE = 0.2
 MIN_PAGES = 5
 
+# A host with more than one in so many pages is spread, so there are fewer such hosts than this.
+SPREAD = 200
+
+# Types of the columns that tell pages apart when they are spread.
+PLAIN = {"string", "long", "integer"}
+
 
 def host_of(url: Column) -> Column:
     """The host in lower case, NULL if there is none."""
@@ -49,15 +58,22 @@ def drop_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     counts = (pages.where("host is not null").select("host", F.explode(keys).alias("key"))
               .groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")))
     counts = shared_table(counts, "line-counts")
-    totals = counts.where(F.col("key") == F.lit(b"")).where(F.col("n") >= min_pages).select("host", F.col("n").alias("total"))
-    common = (counts.where(F.col("key") != F.lit(b"")).join(totals, "host").where(F.col("n") > max_share * F.col("total"))
-              .groupBy(F.col("host").alias("__host")).agg(F.collect_list("key").alias("__common")))
+    totals = counts.where(F.col("key") == F.lit(b"")).select("host", F.col("n").alias("total"))
+    share = max(min_pages, (totals.agg(F.sum("total")).first()[0] or 0) / SPREAD)
+    spread = {r["host"]: math.ceil(r["total"] / share) for r in totals.where(F.col("total") > share).collect()}
+    sizes = F.create_map(*[F.lit(x) for pair in spread.items() for x in pair])
+    keys_of = lambda host: F.coalesce(F.element_at(sizes, host), F.lit(1)) if spread else F.lit(1)
+    common = (counts.where(F.col("key") != F.lit(b"")).join(totals.where(F.col("total") >= min_pages), "host")
+              .where(F.col("n") > max_share * F.col("total"))
+              .groupBy(F.col("host").alias("__host")).agg(F.collect_list("key").alias("__common"))
+              .withColumn("__part", F.explode(F.sequence(F.lit(0), keys_of(F.col("__host")) - 1))))
+    part = F.pmod(F.xxhash64(*[f.name for f in pages.schema if f.dataType.typeName() in PLAIN]), keys_of(F.col("host")))
     dropped = lambda line: F.coalesce((F.trim(line) != "") & F.array_contains("__common", key(line)), F.lit(False))
     kept = F.filter(lines, lambda line: ~dropped(line))
-    return (pages.join(common, F.col("host") == F.col("__host"), "left")
+    return (pages.join(common, (F.col("host") == F.col("__host")) & (part == F.col("__part")), "left")
             .withColumn("__kept", kept)
             .withColumn("n_lines", F.size(lines)).withColumn("n_dropped", F.size(lines) - F.size("__kept"))
-            .withColumn("text", F.array_join("__kept", "\n")).drop("__host", "__common", "__kept"))
+            .withColumn("text", F.array_join("__kept", "\n")).drop("__host", "__part", "__common", "__kept"))
 
 
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
