@@ -47,7 +47,7 @@ def _reject_constant(name):
 
 # Levels of nesting that are read. The functions below call themselves once or twice for each.
 MAX_DEPTH = 3_000
-BRACKETS = re.compile(r'"(?:[^"\\\\]|\\\\.)*+"|[\[{]|[\]}]', re.S)
+BRACKETS = re.compile(r'"(?:[^"\\]|\\.)*+"|[\[{]|[\]}]', re.S)
 
 
 def depth(text) -> int:
@@ -195,6 +195,37 @@ def leaf_tokens(v, prefix: str | None = None, out: set | None = None) -> set:
     return out
 
 
+def key_paths(v) -> set:
+    """A digest for each sequence of object keys from the top down. Array positions don't count, and
+    what lies below a key starting with '#' is left out."""
+    out, todo = set(), [(v, "")]
+    while todo:
+        x, above = todo.pop()
+        if isinstance(x, Obj):
+            for k, below in x:
+                path = hashlib.blake2b(f"{above}/{k}".encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+                out.add(path)
+                if not k.startswith("#"):
+                    todo.append((below, path))
+        elif isinstance(x, list):
+            todo += [(below, above) for below in x]
+    return out
+
+
+def string_values(v) -> list:
+    """Every string value at any depth, repeats included; keys and numbers don't count."""
+    out, todo = [], [v]
+    while todo:
+        x = todo.pop()
+        if isinstance(x, Obj):
+            todo += [below for _, below in x]
+        elif isinstance(x, list):
+            todo += x
+        elif isinstance(x, str) and not isinstance(x, Num):
+            out.append(writable(x))
+    return out
+
+
 def has_content(v) -> bool:
     """True when some scalar leaf is neither null nor the empty string."""
     if isinstance(v, Obj):

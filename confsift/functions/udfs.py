@@ -106,6 +106,35 @@ def json_leaf_tokens(text: pd.Series) -> pd.Series:
     return pd.Series(_each(one, text), dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def key_paths(text: pd.Series) -> pd.Series:
+    """The sorted digests of a value's key paths; NULL when the text does not parse."""
+    def one(t):
+        v = J.parse(t)
+        return None if v is J.MISSING else sorted(J.key_paths(v))
+    return pd.Series(_each(one, text), dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def string_values(text: pd.Series) -> pd.Series:
+    """Every string value in the text; NULL when it does not parse."""
+    def one(t):
+        v = J.parse(t)
+        return None if v is J.MISSING else J.string_values(v)
+    return pd.Series(_each(one, text), dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def example_strings(line: pd.Series) -> pd.Series:
+    """Every string value in the two examples of a record; NULL when the line is not one object."""
+    def one(t):
+        v = J.parse(t)
+        if not isinstance(v, J.Obj):
+            return None
+        return J.string_values([x for k, x in v if k in ("config_example", "config_row_example")])
+    return pd.Series(_each(one, line), dtype=object)
+
+
 _REWRITE = T.StructType([T.StructField("json", T.StringType()), T.StructField("n", T.IntegerType())])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confsift.operators import discovery, items, latest
+from confsift.operators import discovery, example_checks, items, latest
 from confsift.operators import attempts as _attempts
 from confsift.operators import audits as _audits
 from confsift.operators import examples as _examples
@@ -209,6 +209,18 @@ def unchecked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _examples.unchecked_records(load_tables(spark, data_dir).example_files)
 
 
+def example_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each component's real configurations its example file represents."""
+    t = load_tables(spark, data_dir)
+    return example_checks.example_coverage(t.example_files, t.configurations, t.jobs, _policy(t))
+
+
+def traceable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts in generated records that could reveal the one customer project that has them."""
+    t = load_tables(spark, data_dir)
+    return example_checks.traceable_values(t.attempts, t.configurations, t.config_rows)
+
+
 def resume_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovered components still without an output file."""
     t = load_tables(spark, data_dir)
