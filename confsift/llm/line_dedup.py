@@ -63,7 +63,9 @@ def drop_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     spread = {r["host"]: math.ceil(r["total"] / share) for r in totals.where(F.col("total") > share).collect()}
     sizes = F.create_map(*[F.lit(x) for pair in spread.items() for x in pair])
     keys_of = lambda host: F.coalesce(F.element_at(sizes, host), F.lit(1)) if spread else F.lit(1)
-    common = (counts.where(F.col("key") != F.lit(b"")).join(totals.where(F.col("total") >= min_pages), "host")
+    # Most lines are on one page only, too few for any host.
+    often = counts.where((F.col("key") != F.lit(b"")) & (F.col("n") > max_share * min_pages))
+    common = (often.join(totals.where(F.col("total") >= min_pages), "host")
               .where(F.col("n") > max_share * F.col("total"))
               .groupBy(F.col("host").alias("__host")).agg(F.collect_list("key").alias("__common"))
               .withColumn("__part", F.explode(F.sequence(F.lit(0), keys_of(F.col("__host")) - 1))))
