@@ -1,9 +1,10 @@
 """The main text of web pages by scoring their element trees.
 
 A page is read once, tag by tag, into a tree of block elements; inline tags only tell which text is
-linked. Subtrees that are never part of an article (menus, headers, footers, sidebars, forms,
-notices, adverts, reader comments) are recognised by their element, role or class names and left
-out. Each remaining paragraph passes points for its length and commas to its parent, half to the
+linked. Subtrees that are never part of an article (menus, headers, footers, sidebars, notices,
+adverts, reader comments) are recognised by their element, role or a whole class name and left out.
+Forms and such names also stand on wrappers around a whole page, so those that hold the article stay. A
+class name with only one such word among others says little: its element goes if it is mostly links. Each remaining paragraph passes points for its length and commas to its parent, half to the
 grandparent, a third to the next and so on. An element's points are discounted by the share of its text that is linked,
 and the best one is the article's container. Siblings that look like parts of the same text
 are kept, and an enclosing <article> is taken as a whole.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +44,8 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
 
-# Never part of an article, by element, role, or a word of the class or id.
-OTHER_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "search"}
+# Never part of an article, by element, role, or a name in the class or id.
+OTHER_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "search"}
 OTHER_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert", "alertdialog", "menu"}
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner "
@@ -53,6 +55,17 @@ OTHER_NAMES = frozenset(
     "share sharing social comment comments respond replies disqus login search form".split())
 COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
 
+# Words that leave the meaning of such a name as it is: 'main-menu', 'comment-list'.
+PLACES = frozenset(
+    "site main top bottom left right primary secondary global list item items area box bar block section body "
+    "inner outer wrap wrapper container link links button buttons icons".split())
+OF_ARTICLE = frozenset("post posts entry article articles page blog".split())
+
+# A form with less than this share of the page's paragraphs is not a wrapper around the article.
+LITTLE = 0.2
+# Shorter text outside paragraphs is a label.
+LABEL = 40
+
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAME = re.compile(r"[a-z]+")
 
@@ -60,12 +73,17 @@ NAME = re.compile(r"[a-z]+")
 class Node:
     """A block element. ``start`` and ``stop`` delimit its blocks in page order."""
 
-    def __init__(self, tag: str, parent: Node | None, start: int, other: bool = False):
-        self.tag, self.parent, self.start, self.stop, self.other = tag, parent, start, start, other
+    def __init__(self, tag: str, parent: Node | None, start: int, sign: str = ""):
+        self.tag, self.parent, self.start, self.stop, self.sign = tag, parent, start, start, sign
+        self.other = sign == "other" or bool(parent and parent.other)
         self.points, self.chars, self.linked = 0.0, 0, 0
         self.children: list[Node] = []
+        self.titled = False  # holds or is a main heading, an <article> or <main>
         if parent:
             parent.children.append(self)
+        node = self if tag in ("h1", "article", "main") else None
+        while node and not node.titled:
+            node.titled, node = True, node.parent
 
     def inside(self, tags: set[str]) -> bool:
         node = self
@@ -77,24 +95,74 @@ class Node:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
 
-def is_other(tag: str, attrs: str, parent: Node) -> bool:
-    """Whether the element holds something else than the article."""
+class Block(NamedTuple):
+    """A run of text, the element that holds it, and how many of its characters are linked."""
+
+    node: Node
+    text: str
+    linked: int
+
+
+def sign_of(tag: str, attrs: str, parent: Node) -> str:
+    """What tells that the element holds something else than the article: 'other' is certain, 'named' and
+    'form' hold unless it wraps the article, 'word' only if it is mostly links; else empty."""
     if tag in OTHER_ELEMENTS or tag == "header" and not parent.inside({"article"}):
-        return True
+        return "other"
+    sign = "form" if tag == "form" else ""
     if len(attrs) < 4 or tag in ("html", "body", "main"):
-        return False
+        return sign
     found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attrs)}
     if ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in OTHER_ROLES
             or "display:none" in found.get("style", "").replace(" ", "")):
-        return True
-    names = set(NAME.findall(f"{found.get('class', '')} {found.get('id', '')}"))
-    return bool(names & (COMMENT_NAMES if tag == "article" or tag in PARAGRAPHS - {"li", "td"} else OTHER_NAMES))
-
-
-def read_blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
-    """The tree, and the blocks of text in page order, each with the element that holds it."""
+        return "other"
+    known = COMMENT_NAMES if tag == "article" or tag in PARAGRAPHS - {"li", "td"} else OTHER_NAMES
+    signs = {sign}
+    for name in f"{found.get('class', '')} {found.get('id', '')}".split():
+        words = set(NAME.findall(name))
+        if not words & known or "header" in words and (words & OF_ARTICLE or parent.inside({"article"})):
+            continue
+        whole = words <= known | PLACES | OF_ARTICLE
+        signs.add("word" if not whole else "other" if words & COMMENT_NAMES else "named")
+    return next(s for s in ("other", "form", "named", "word", "") if s in signs)
+
+
+def judge(root: Node, blocks: list[Block]) -> None:
+    """Decides on the elements with a sign that is not certain."""
+    def prose(least: int) -> list[int]:
+        """Unlinked characters up to each block, without labels."""
+        sums = [0]
+        for node, text, linked in blocks:
+            told = not node.other and (node.tag in PARAGRAPHS or len(text) >= least)
+            sums.append(sums[-1] + (len(text) - linked if told else 0))
+        return sums
+
+    sums = prose(LABEL)
+    if not sums[-1]:
+        sums = prose(0)
+    chars, links = [0], [0]
+    for _, text, linked in blocks:
+        chars.append(chars[-1] + len(text))
+        links.append(links[-1] + linked)
+
+    open_ = [root]
+    while open_:
+        node = open_.pop()
+        held = sums[node.stop] - sums[node.start]
+        if node.parent and node.parent.other:
+            node.other = True
+        elif node.sign == "form":
+            node.other = held < LITTLE * sums[-1] or not held
+        elif node.sign == "named":
+            node.other = 2 * held <= sums[-1] or not node.titled
+        elif node.sign == "word":
+            node.other = 2 * (links[node.stop] - links[node.start]) > chars[node.stop] - chars[node.start]
+        open_ += node.children
+
+
+def read_blocks(page: str) -> tuple[Node, list[Block]]:
+    """The tree, and the blocks of text in page order."""
     root = node = Node("root", None, 0)
-    blocks: list[tuple[Node, str]] = []
+    blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
     in_link, at = False, 0
 
@@ -102,9 +170,10 @@ def read_blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         """What was read since the last boundary becomes a block."""
         text = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
         if text:
-            blocks.append((node, text))
+            linked = min(len(text), sum(len(t) for t, link in pieces if link))
+            blocks.append(Block(node, text, linked))
             node.chars += len(text)
-            node.linked += min(len(text), sum(len(t) for t, link in pieces if link))
+            node.linked += linked
         pieces.clear()
 
     def leave(tags: set[str], until: set[str] = frozenset()) -> None:
@@ -143,19 +212,20 @@ def read_blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                     leave(CLOSES.get(tag, {"p"}) if node.tag != "p" else {"p"}, BLOCKS - PARAGRAPHS - {"tr"})
                     if node.tag in CLOSES.get(tag, ()):
                         leave(CLOSES[tag], BLOCKS - PARAGRAPHS - {"tr"})
-                node = Node(tag, node, len(blocks), node.other or is_other(tag, m["attrs"], node))
+                node = Node(tag, node, len(blocks), "other" if node.other else sign_of(tag, m["attrs"], node))
     pieces.append((page[at:], in_link))
     finish()
     while node:
         node.stop = len(blocks)
         node = node.parent
+    judge(root, blocks)
     return root, blocks
 
 
-def container(root: Node, blocks: list[tuple[Node, str]]) -> list[Node]:
+def container(root: Node, blocks: list[Block]) -> list[Node]:
     """The elements that together hold the article, in page order."""
     seen = {}
-    for node, text in blocks:
+    for node, text, linked in blocks:
         if node.other:
             continue
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -165,7 +235,7 @@ def container(root: Node, blocks: list[tuple[Node, str]]) -> list[Node]:
             seen[id(target)] = target
             if target is not node:
                 target.chars += len(text)
-                target.linked += node.linked * len(text) // max(node.chars, 1) if node.tag in PARAGRAPHS else 0
+                target.linked += linked
             target, level = target.parent, level + 1
     if not seen:
         return []
@@ -191,7 +261,7 @@ def main_text(page: str | None) -> str:
     """The article's blocks, joined by empty lines."""
     root, blocks = read_blocks(page or "")
     return "\n\n".join(text for part in container(root, blocks)
-                       for node, text in blocks[part.start:part.stop] if not node.other)
+                       for node, text, _ in blocks[part.start:part.stop] if not node.other)
 
 
 @F.arrow_udf(T.StringType())

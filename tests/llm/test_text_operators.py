@@ -234,6 +234,21 @@ def test_main_text(spark):
     assert [found[i].text for i in range(len(PAGES))] == list(PAGES.values())
 
 
+WRAPPED = "<h1>Head</h1><p>Long text, with commas, here.</p><p>More of it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='elementor-widget-container'>{WRAPPED}</div>",
+    f"<div class='content-sidebar-wrap'><div>{WRAPPED}</div><div class=sidebar><p>Side, too</div></div>",
+    f"<div class='right-sidebar'>{WRAPPED}</div><div class='main-menu'>Menu</div>",
+    f"<form id=form1><div class='site-header'>Site</div><div>{WRAPPED}</div><form class=search>q</form></form>",
+    "<article><div class='entry-header'><h1>Head</h1></div><p>Long text, with commas, here.<p>More of it."
+    "<form><p>Mail<input></form><div class='share-box-x'><a>Share</a></div></article>",
+])
+def test_wrappers_around_an_article_keep_it(page):
+    assert html_text.main_text(page) == "Head\n\nLong text, with commas, here.\n\nMore of it."
+
+
 # Addresses and numbers below are made up for the test.
 PERSONAL = [None, "", "a.b@c.example.org, x@y", "10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111 1111 1111 1112",
             "+1 (389) 555-5010. +12 3", "é +49 30 555 0100 ü me@x.example.com_y@z.example.com", "7" * 3000, "a" * 50_000 + "@", "+1" + "(" * 5000]
