@@ -6,8 +6,8 @@ adverts, reader comments) are recognised by their element, role or a whole class
 Forms and such names also stand on wrappers around a whole page, so those that hold the article stay. A
 class name with only one such word among others says little: its element goes if it is mostly links. Each remaining paragraph passes points for its length and commas to its parent, half to the
 grandparent, a third to the next and so on. An element's points are discounted by the share of its text that is linked,
-and the best one is the article's container. Siblings that look like parts of the same text
-are kept, and an enclosing <article> is taken as a whole.
+and the best one is the article's container. Its siblings are kept however short they are, unless they
+are mostly links; so are those of the elements around it within <main>. An enclosing <article> is taken as a whole.
 
 Defined cases: NULL and pages without text give an empty text; unclosed, misplaced and unknown tags
 are tolerated; a row loaded twice gives two equal rows.
@@ -61,6 +61,8 @@ PLACES = frozenset(
     "inner outer wrap wrapper container link links button buttons icons".split())
 OF_ARTICLE = frozenset("post posts entry article articles page blog".split())
 
+TOPS = {"root", "html", "body", "main"}
+
 # A form with less than this share of the page's paragraphs is not a wrapper around the article.
 LITTLE = 0.2
 # Shorter text outside paragraphs is a label.
@@ -245,16 +247,23 @@ def container(root: Node, blocks: list[Block]) -> list[Node]:
         whole = whole.parent
     if whole:
         return [whole]
+    # Wrappers around nothing else are passed, so that parts of the text in wrappers of their own are siblings.
+    while best.parent and best.parent.parent and best.parent.tag not in TOPS and not any(
+            n.chars and not n.other for n in best.parent.children if n is not best):
+        best = best.parent
     if best.parent is None:
         return [best]
 
-    def belongs(node: Node) -> bool:
-        if node is best:
-            return True
-        few_links = node.linked < 0.3 * max(node.chars, 1)
-        return not node.other and few_links and (node.tag in PARAGRAPHS or node.score() >= 0.2 * best.score())
+    def parts(node: Node) -> list[Node]:
+        """The node and those beside it that aren't mostly links, however short."""
+        return [n for n in node.parent.children if n is node or not n.other and n.linked < 0.3 * max(n.chars, 1)]
 
-    return [n for n in best.parent.children if belongs(n)]
+    found = parts(best)
+    # All of <main> is the page's own content, so the text goes on beside the containers in it.
+    while best.parent.inside({"main"}) and best.parent.tag != "main":
+        best = best.parent
+        found = [part for n in parts(best) for part in (found if n is best else [n])]
+    return found
 
 
 def main_text(page: str | None) -> str:

@@ -249,6 +249,16 @@ def test_wrappers_around_an_article_keep_it(page):
     assert html_text.main_text(page) == "Head\n\nLong text, with commas, here.\n\nMore of it."
 
 
+@pytest.mark.parametrize("page", [
+    "<main><section>{long}</section><section><h2>End</h2><p>Short.</p></section><div><a>More</a></div></main>",
+    "<main><div><div>{long}</div></div><div><div><h2>End</h2></div><div><p>Short.</p></div></div></main>",
+    "<div id=x><div class=a><div>{long}</div></div><div class=a><div><h2>End</h2><p>Short.</p></div></div></div>",
+])
+def test_short_sections_stay(page):
+    long = "<p>A long, long paragraph, with commas.</p>" * 10
+    assert html_text.main_text(page.format(long=long)).endswith("with commas.\n\nEnd\n\nShort.")
+
+
 # Addresses and numbers below are made up for the test.
 PERSONAL = [None, "", "a.b@c.example.org, x@y", "10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111 1111 1111 1112",
             "+1 (389) 555-5010. +12 3", "é +49 30 555 0100 ü me@x.example.com_y@z.example.com", "7" * 3000, "a" * 50_000 + "@", "+1" + "(" * 5000]
