@@ -234,6 +234,14 @@ def test_main_text(spark):
     assert [found[i].text for i in range(len(PAGES))] == list(PAGES.values())
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    pages = [(i, "small", f"Menu\nown {i}") for i in range(4)] + [(i, "small", "Menu\nArticle\nEnd") for i in range(4, 9)]
+    pages += [(10 + i, "other", f"Menu\nown {i}\n" + "twice" * (i < 2)) for i in range(6)]
+    found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(pages, "page_id long, host string, text string")), "page_id")
+    assert {found[i].text for i in range(4, 9)} == {"Article\nEnd"} and found[0].text == "own 0"
+    assert found[10].text == "own 0\ntwice"
+
+
 WRAPPED = "<h1>Head</h1><p>Long text, with commas, here.</p><p>More of it.</p>"
 
 
