@@ -97,9 +97,11 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, all columns as they were."""
-    keep = mark_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__keep"))
-    return (docs.join(keep, F.col(id_col).eqNullSafe(F.col("__keep")), "left_semi")
-            .dropDuplicates([id_col]))
+    keep = (mark_duplicates(docs, id_col, text_col).where("kept")
+            .select(F.col(id_col).alias("__keep"), F.unhex("text_sha256").alias("__kept_text")))
+    rows = docs.withColumn("__text", F.unhex(F.sha2(normalised(F.col(text_col)), 256)))
+    same = F.col(id_col).eqNullSafe(F.col("__keep")) & (F.col("__text") == F.col("__kept_text"))
+    return rows.join(keep, same, "left_semi").dropDuplicates(["__text"]).drop("__text")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

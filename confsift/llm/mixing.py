@@ -25,6 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from confsift.llm.row_keys import row_key
 from confsift.llm.words import word_count
 from confsift.sources.shared import shared_table
 from confsift.sources.tables import read_table
@@ -115,11 +116,12 @@ def plan_mix(docs: DataFrame, ramps=cycle_ramps, id_col: str = "doc_id", text_co
 def mix(docs: DataFrame, ramps=cycle_ramps, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
     """``docs`` in training order, each as often as the mix uses it, all columns as they were."""
-    plan = (plan_mix(docs, ramps, id_col, text_col, source_col)
-            .select(F.col(id_col).alias("__id"), "positions").dropDuplicates(["__id"])
+    rows = docs.withColumn("__row", row_key(id_col, text_col))
+    plan = (plan_mix(rows, ramps, "__row", text_col, source_col)
+            .select(F.col("__row").alias("__id"), "positions").dropDuplicates(["__id"])
             .select("__id", F.explode("positions").alias("__position")))
-    placed = docs.join(plan, F.col(id_col) == F.col("__id"))
-    return placed.orderBy("__position", "__id").drop("__id", "__position")
+    placed = rows.join(plan, F.col("__row") == F.col("__id"))
+    return placed.orderBy("__position", "__id").drop("__row", "__id", "__position")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

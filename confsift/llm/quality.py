@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from confsift.llm.row_keys import row_key
 from confsift.sources.shared import shared_table
 from confsift.sources.tables import read_table
 
@@ -167,9 +168,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def drop_poor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that are kept, all columns as they were."""
-    keep = judge(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__keep"))
-    return docs.join(keep, F.col(id_col).eqNullSafe(F.col("__keep")), "left_semi")
+    """The documents that are kept, all columns as they were. Each row is judged by its own text, whatever its id."""
+    rows = docs.withColumn("__row", row_key(id_col, text_col))
+    keep = judge(rows, "__row", text_col).where("kept").select(F.col("__row").alias("__keep"))
+    return rows.join(keep, F.col("__row") == F.col("__keep"), "left_semi").drop("__row")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from confsift.llm.row_keys import row_key
 from confsift.operators.components import connected_components
 from confsift.sources.shared import shared_table
 from confsift.sources.tables import read_table
@@ -147,10 +148,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group, all columns as they were."""
-    keep = (near_duplicate_groups(docs, id_col, text_col).where(F.col(id_col) == F.col("component_id"))
-            .select(F.col(id_col).alias("__keep")))
-    return docs.join(keep, F.col(id_col) == F.col("__keep"), "left_semi")
+    """``docs`` with the smallest id of each group, all columns as they were. A group without ids keeps a row too."""
+    rows = docs.withColumn("__row", row_key(id_col, text_col))
+    keep = (near_duplicate_groups(rows, "__row", text_col).where(F.col("__row") == F.col("component_id"))
+            .select(F.col("__row").alias("__keep")))
+    return rows.join(keep, F.col("__row") == F.col("__keep"), "left_semi").drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

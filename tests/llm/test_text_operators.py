@@ -309,6 +309,22 @@ def test_conversations_from_quotes(spark):
     assert (found[3].text, found[4].text, found[6].text) == ("I do", "Me too", "")
 
 
+def test_no_text_is_lost_for_its_id(spark):
+    """Each step keeps different texts whose ids are NULL or the same."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(3000)]
+    texts = [" ".join(rng.sample(words, 120)) + "." for _ in range(12)]
+    rows = [(None if i < 5 else 7 if i < 9 else i, t, "s") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows + [(None, "#", "s"), (7, "#", "s")], "doc_id long, text string, source string")
+    good = quality.drop_poor(table)
+    assert sorted(r.text for r in good.collect()) == sorted(texts)
+    copies = good.union(good)
+    assert sorted(r.text for r in exact_dedup.drop_duplicates(copies).collect()) == sorted(texts)
+    assert sorted(r.text for r in simhash.drop_near_duplicates(good).collect()) == sorted(texts)
+    mixed = mixing.mix(good)
+    assert mixed.columns == table.columns and sorted(r.text for r in mixed.collect()) == sorted(texts)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_dedup.drop_duplicates(none).count() == simhash.drop_near_duplicates(none).count() == 0
