@@ -117,12 +117,20 @@ def token_offsets(text: Column, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for. Cast them to string for the text."""
-    table = dict(zip(vocabulary.ranks.values(), vocabulary.ranks))
+    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
+    table = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.large_binary())
 
     @F.arrow_udf("binary")
     def joined(rows: pa.Array) -> pa.Array:
-        found = (row.values.to_pylist() if row.is_valid else () for row in rows)
-        return pa.array([b"".join(map(table.__getitem__, ids)) for ids in found], pa.binary())
+        taken = table.take(rows.flatten())
+        if taken.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        # The bytes of all tokens lie side by side, so each row's text is a stretch of them.
+        ends = np.frombuffer(taken.buffers()[1], np.int64, len(taken) + 1) if len(taken) else np.zeros(1, np.int64)
+        lengths = rows.value_lengths().fill_null(0).to_numpy()
+        stretches = np.ascontiguousarray(ends[np.cumsum(np.append(0, lengths))])
+        whole = taken.buffers()[2] or pa.py_buffer(b"")
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(stretches), whole]).cast(pa.binary())
 
     return joined(ids)
 

@@ -96,6 +96,8 @@ def test_offsets_and_split_characters(spark):
     assert len(spans) == len(row.ids) and row.whole == text
     assert [text[a:b] for a, b in spans[:3]] == ["one", " ", " two"]
     assert len({s for s in spans if "\U0001f9ff" in text[slice(*s)]}) < len(spans) - 4 + 1
+    lists = spark.createDataFrame([([],), (None,), (row.ids,), (row.ids[:1],)], "ids array<int>").coalesce(1)
+    assert [r[0].decode() for r in lists.select(byte_bpe.decode(F.col("ids"), vocabulary)).collect()] == ["", "", text, "one"]
 
 
 def plain_facts(text):
