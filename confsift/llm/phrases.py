@@ -45,7 +45,7 @@ TOKEN = re.compile(r"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 STOPS = frozenset(".,;:!?\n\x0b\x0c\r")
 
 # Words of one worker whose equal suffixes are counted before they are routed.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 
 UPPER = re.compile("[A-Z]+")
 PACK = {"routed_by": pa.int32(), "owner": pa.int64(), "words": pa.binary(), "suffixes": pa.binary(), "times": pa.binary()}
@@ -132,7 +132,7 @@ def pack(stream: list[int], known: list[str], owners: int) -> Iterator[pa.Record
         for these in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else []:
             used, local = np.unique(np.append(keys[:, these], -1), return_inverse=True)
             rows.append((routed_by, int(owner[these[0]]), "\n".join(words[used[1:]]).encode(),
-                         (local[:-1] - 1).astype(np.int32).tobytes(), times[these].tobytes()))
+                         (local[:-1] - 1).astype(np.int32).tobytes(), times[these].astype(np.int32).tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, PACK.values())], list(PACK))
 
 
@@ -154,7 +154,7 @@ def count_owned(fewest: int):
         parts, times = [], []
         for row in zip(*[group[c].to_pylist() for c in ("words", "suffixes", "times")]):
             ids = np.array([known.setdefault(w, len(known)) for w in row[0].decode().split("\n")] + [-1], np.int64)
-            times.append(np.frombuffer(row[2], np.int64))
+            times.append(np.frombuffer(row[2], np.int32).astype(np.int64))
             parts.append(ids[np.frombuffer(row[1], np.int32).reshape(-1, len(times[-1]))])
         keys, times, words = np.concatenate(parts, 1), np.concatenate(times), np.array(list(known), object)
         langs, phrases, counts = [], [], []
