@@ -397,6 +397,17 @@ def stale_pending_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.stale_pending_components(pending, *_build_samples(t, pending), t.attempts)
 
 
+def example_build_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetches each component takes until it has ten samples, with the configurations that
+    scripts rolled out to many projects (rollout_configurations, rollout_jobs) beside the others."""
+    from confsift.operators import samples
+    t = load_tables(spark, data_dir)
+    rolled_out = t.get("rollout_configurations").join(t.configurations.select("config_id"), "config_id", "left_anti")
+    configurations, runs = t.configurations.unionByName(rolled_out), t.jobs.unionByName(t.get("rollout_jobs"))
+    found = _durable(spark, discovery.discover_components(configurations, runs, t.components, _policy(t)))
+    return samples.fetch_counts(found, *samples.build_samples(found, configurations, runs, t.config_rows, _policy(t)))
+
+
 # Sanitising
 
 

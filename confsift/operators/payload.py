@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 
 from confsift.functions import text as T
 from confsift.functions.udfs import fetch_item_text, spread
+from confsift.operators.fetch_series import positions_that_matter
 from confsift.operators.items import ELIGIBLE_ITEMS_SQL, distinct_rows, eligible_item_rows, item_order, rank_items
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
 
 DEFAULT_MAX_CHARS = 100_000
-MIN_ITEM_COST = 56
-
-
-def positions_that_matter(max_chars: int) -> int:
-    return max(0, (max_chars - 2) // MIN_ITEM_COST) + 1
 
 
 def ranked_items(configurations: DataFrame, jobs: DataFrame, config_rows: DataFrame,

@@ -4,10 +4,13 @@ A component's first payload may hold mostly copies and test configurations. As l
 component has too few samples, the next payload is fetched without the configurations that
 earlier ones returned, and its samples follow those already picked.
 
-Each configuration is parsed once, before the first fetch: what a fetch and the selection need
-of an item (its cost, its fingerprint, its shape) is a narrow row. A round serves all unfinished
-components together, and a fetch holds at most ``positions_that_matter`` items of one component,
-so the windows over it stay small.
+As every candidate is picked until a component has enough, no fetch depends on what was picked
+before: ``fetch_series`` tells at once which items each fetch returns, the first copy of a content counts, and
+the first candidates in the order of the fetches are the samples. A component with a million copies takes
+no more steps than others.
+
+Each configuration is parsed once: what a fetch and the selection need of an item (its cost, its
+fingerprint, its shape) is a narrow row.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from confsift.functions import text as T
 from confsift.operators import payload, selection
 from confsift.operators.attempts import choose_attempts
-from confsift.operators.items import item_order
+from confsift.operators.fetch_series import fetch_series
 from confsift.operators.ordinal import top_within
 from confsift.operators.validate import distinct_documents, validate_documents
 from confsift.policy import Policy
@@ -34,64 +38,51 @@ def fetchable_items(targets: DataFrame, configurations: DataFrame, jobs: DataFra
                        F.col("profile").dropFields("paths").alias("profile"))
 
 
-def next_fetch(items: DataFrame, max_chars: int) -> DataFrame:
-    """The newest items of each component within the budget, with their ``position``.
-
-    ``invalid`` marks fetches that meet an unreadable item. A component's first item is there even
-    if it does not fit, so that an empty payload differs from a component without items."""
-    near = top_within(items, ["component_id"], item_order(), payload.positions_that_matter(max_chars), "position",
-                      ["config_id", "row_id"])
-    so_far = Window.partitionBy("component_id").orderBy("position")
-    fits = F.lit(2) + F.coalesce(F.sum("cost").over(so_far), F.lit(0)) <= max_chars
-    return (near.withColumn("fits", fits)
-            .withColumn("invalid", F.max(F.col("fits") & F.col("cost").isNull()).over(Window.partitionBy("component_id")))
-            .where("fits or position = 1"))
-
-
-def pick(fetched: DataFrame, picked: DataFrame | None, n: int) -> DataFrame:
-    """Further samples from one fetch, none equal to one in ``picked``, up to ``n`` with the
-    ``n_picked`` that the component has."""
-    cands = (selection.drop_purposeless(selection.drop_test_configs(fetched))
-             .withColumn("fingerprint", F.col("profile.fingerprint")))
-    if picked is not None:
-        cands = cands.join(picked, ["component_id", "fingerprint"], "left_anti")
-    copies = Window.partitionBy("component_id", "fingerprint").orderBy("position")
-    shape = Window.partitionBy("component_id", "shape_hash")
-    order = Window.partitionBy("component_id").orderBy("r", F.desc("support"), "position")
-    return (cands.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-            .withColumn("support", F.size(F.collect_set("config_id").over(shape)))
-            .withColumn("r", F.row_number().over(shape.orderBy("position")))
-            .withColumn("sample_no", F.col("n_picked") + F.row_number().over(order)).where(F.col("sample_no") <= n)
-            .select("component_id", "sample_no", "config_id", "row_id", "fingerprint"))
+def pick(items: DataFrame, held: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` samples of each component, numbered by fetch and within it in diverse order.
+    ``held`` tells each item's fetch and position."""
+    place = held.select(F.col("config_id").alias("__config"), F.col("row_id").alias("__row"), "fetch_no", "position")
+    useful = selection.drop_purposeless(selection.drop_test_configs(items)).select(
+        "component_id", "config_id", "row_id", "shape_hash", F.col("profile.fingerprint").alias("fingerprint"))
+    placed = useful.join(place, (F.col("config_id") == F.col("__config")) & F.col("row_id").eqNullSafe(F.col("__row")))
+    in_turn = [F.col("fetch_no").asc(), F.col("position").asc()]
+    cands = top_within(placed.drop("__config", "__row"), ["component_id", "fingerprint"], in_turn, 1, "copy", ["config_id", "row_id"])
+    # A fetch holds a bounded number of items, so these windows stay small.
+    fetch, shape = Window.partitionBy("component_id", "fetch_no"), Window.partitionBy("component_id", "fetch_no", "shape_hash")
+    cands = (cands.withColumn("support", F.size(F.collect_set("config_id").over(shape)))
+             .withColumn("r", F.row_number().over(shape.orderBy("position")))
+             .withColumn("turn", F.row_number().over(fetch.orderBy("r", F.desc("support"), "position"))))
+    return (top_within(cands, ["component_id"], [F.col("fetch_no").asc(), F.col("turn").asc()], n, "sample_no", ["config_id", "row_id"])
+            .select("component_id", "sample_no", "config_id", "row_id", "fetch_no"))
 
 
 def build_samples(targets: DataFrame, configurations: DataFrame, jobs: DataFrame, config_rows: DataFrame,
                   policy: Policy, n: int = selection.DEFAULT_SAMPLES,
                   max_chars: int = payload.DEFAULT_MAX_CHARS) -> tuple[DataFrame, DataFrame]:
     """The samples (component_id, sample_no, config_id, row_id, fetch_no) of the components in
-    ``targets``, and the fetches behind them (component_id, fetch_no, status, n_items)."""
-    unfinished = targets.select("component_id").distinct().withColumn("n_picked", F.lit(0))
-    rest = shared_table(fetchable_items(unfinished, configurations, jobs, config_rows, policy), "fetchable")
-    samples = fetches = None
-    fetch_no = 0
-    while samples is None or rest.limit(1).count():
-        fetch_no += 1
-        fetch = shared_table(next_fetch(rest.join(unfinished, "component_id"), max_chars), "fetch")
-        status = fetch.groupBy("component_id").agg(
-            F.lit(fetch_no).alias("fetch_no"), F.when(F.max("invalid"), "invalid_json").otherwise("ok").alias("status"),
-            F.when(~F.max("invalid"), F.count_if("fits")).cast("int").alias("n_items"))
-        fetches = status if fetches is None else fetches.unionByName(status)
-        fetched = fetch.where("fits and not invalid")
-        new = shared_table(pick(fetched, samples, n).withColumn("fetch_no", F.lit(fetch_no)), "samples")
-        samples = new if samples is None else samples.unionByName(new)
-        counts = new.groupBy("component_id").agg(F.max("sample_no").alias("last"))
-        unfinished = shared_table(
-            fetched.select("component_id", "n_picked").distinct().join(counts, "component_id", "left")
-            .select("component_id", F.coalesce("last", "n_picked").alias("n_picked")).where(F.col("n_picked") < n),
-            "unfinished")
-        rest = shared_table(rest.join(unfinished, "component_id", "left_semi")
-                            .join(fetched, ["component_id", "config_id"], "left_anti"), "fetchable")
-    return samples.drop("fingerprint"), fetches
+    ``targets``, and the fetches behind them (component_id, fetch_no, status, n_items, is_last). Blank
+    ids can't be fetched."""
+    wanted = targets.where(~T.is_blank(F.col("component_id"))).select("component_id").distinct()
+    items = shared_table(fetchable_items(wanted, configurations, jobs, config_rows, policy), "fetchable")
+    fetches, held = fetch_series(items, max_chars)
+    samples = shared_table(pick(items, held, n), "samples")
+    enough = samples.where(F.col("sample_no") == n).select("component_id", F.col("fetch_no").alias("enough"))
+    needed = fetches.join(enough, "component_id", "left").where("enough is null or fetch_no <= enough").drop("enough")
+    return samples, needed
+
+
+def fetch_counts(targets: DataFrame, samples: DataFrame, fetches: DataFrame, n: int = selection.DEFAULT_SAMPLES) -> DataFrame:
+    """How many fetches each component took, and why they ended: enough samples ('complete'), no items
+    left ('exhausted'), an item beyond the budget ('too_large'), or a fetch that fails."""
+    made = fetches.groupBy("component_id").agg(
+        F.count_if(F.col("n_items") > 0).cast("int").alias("n_fetches"), F.sum("n_items").alias("n_items"),
+        F.max_by(F.struct("status", "n_items"), "fetch_no").alias("last"))
+    picked = samples.groupBy("component_id").agg(F.count(F.lit(1)).cast("int").alias("n_samples"))
+    outcome = (F.when(F.col("n_samples") == n, "complete").when(T.is_blank(F.col("component_id")), "bad_request")
+               .when(F.col("last.status") != "ok", F.col("last.status")).when(F.col("last.n_items") == 0, "too_large").otherwise("exhausted"))
+    count = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    return (targets.select("component_id").distinct().join(made, "component_id", "left").join(picked, "component_id", "left")
+            .select("component_id", count("n_fetches", "int"), count("n_items", "long"), count("n_samples", "int"), outcome.alias("outcome")))
 
 
 def stale_pending_components(pending: DataFrame, samples: DataFrame, fetches: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -23,12 +23,16 @@ TEXT_COLUMNS = {
     "policy_lists": ["list_name", "value"],
 }
 
+# Tables of the same columns as others.
+TEXT_COLUMNS |= {"rollout_configurations": TEXT_COLUMNS["configurations"], "rollout_jobs": TEXT_COLUMNS["jobs"]}
+
 # Prefix of a data_dir that names a database of the session's catalog instead of a folder.
 CATALOG_PREFIX = "catalog:"
 
 # Columns kept with their stored type.
 TYPED_COLUMNS = {
     "jobs": ["loaded_at"],
+    "rollout_jobs": ["loaded_at"],
 }
 
 
