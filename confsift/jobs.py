@@ -21,7 +21,7 @@ from confsift.operators import sanitize as _sanitize
 from confsift.operators import selection as _selection
 from confsift.operators import validate as _validate
 from confsift.session import ensure_checkpoint_dir, job_folder
-from confsift.sources.outputs import write_named_texts
+from confsift.sources.plain_files import write_files
 from confsift.functions.keys import with_component_ids
 from confsift.policy import Policy
 from confsift.sources.tables import load_tables
@@ -152,8 +152,8 @@ def choose_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "chosen_attempts", t.path("attempts"))
     files = chosen.select(
         F.concat(F.col("run_id"), F.lit("/"), _examples.output_file_name(F.col("component_id"))).alias("file_name"),
-        F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    write_named_texts(files, out)
+        F.col("text").alias("body"))
+    write_files(files, out)
     return chosen.drop("text")
 
 
@@ -169,9 +169,9 @@ def run_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = _attempts.choose_attempts(t.attempts, with_text=True)
     bodies = chosen.select("run_id", "component_id", F.coalesce("text", F.lit("")).alias("body"))
     pages = _durable(spark, _examples.render_pages(bodies, ["run_id"]))
-    write_named_texts(pages.select(
+    write_files(pages.select(
         F.concat(F.col("run_id"), F.lit("/"), F.col("component_id"), F.lit(".md")).alias("file_name"),
-        F.col("markdown").alias("text")), job_folder(spark, "run_pages", t.path("attempts")))
+        F.col("markdown").alias("body")), job_folder(spark, "run_pages", t.path("attempts")))
     return pages
 
 
@@ -193,9 +193,8 @@ def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     under the work folder, replacing only that component's page."""
     t = load_tables(spark, data_dir)
     pages = _durable(spark, _examples.render_example_pages(t.example_files))
-    write_named_texts(pages.select(F.concat(F.col("component_id"), F.lit(".md")).alias("file_name"),
-                                   F.col("markdown").alias("text")),
-                      job_folder(spark, "pages", t.path("example_files")))
+    write_files(pages.select(F.concat(F.col("component_id"), F.lit(".md")).alias("file_name"), F.col("markdown").alias("body")),
+                job_folder(spark, "pages", t.path("example_files")))
     return pages
 
 
@@ -451,8 +450,8 @@ def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     recs = _durable(spark, _sanitize.training_records(_sanitize.sanitize_configs(_samples_with_texts(t))))
     docs = _sanitize.documents(recs).select(_examples.output_file_name(F.col("component_id")).alias("file_name"),
-                                            "text")
-    write_named_texts(docs, job_folder(spark, "training_records", t.data_dir))
+                                            F.col("text").alias("body"))
+    write_files(docs, job_folder(spark, "training_records", t.data_dir))
     return recs
 
 
@@ -575,6 +574,14 @@ def snapshot_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_snapshot.snapshot_payloads(_snapshot(t, "snapshot-payloads"), _policy(t))
 
 
+def snapshot_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of every component as training records, from a CSV snapshot and the policy alone. Example
+    files and pages are written under the work folder."""
+    from confsift.plans import from_snapshot
+    t = load_tables(spark, data_dir)
+    return from_snapshot.snapshot_examples(_snapshot(t, "snapshot-examples"), _policy(t), job_folder(spark, "snapshot-outputs", t.data_dir))
+
+
 def payload_overflow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components whose newest item alone overflows the fetch budget."""
     t = load_tables(spark, data_dir)

@@ -25,7 +25,7 @@ from confsift.operators.samples import build_samples
 from confsift.operators.validate import verdict
 from confsift.policy import Policy
 from confsift.session import ensure_checkpoint_dir
-from confsift.sources.outputs import read_named_texts, write_named_texts
+from confsift.sources.plain_files import read_files, write_files
 from confsift.sources.tables import Tables
 
 
@@ -39,13 +39,20 @@ def pending_components(spark: SparkSession, tables: Tables, policy: Policy, out_
                        existing_files: DataFrame | None = None) -> DataFrame:
     """Discovered components without an output file, checkpointed."""
     discovered = discover_components(tables.configurations, tables.jobs, tables.components, policy)
-    existing = read_named_texts(spark, out_dir)
+    existing = read_files(spark, out_dir)
     if existing_files is not None:
         existing = existing.unionByName(existing_files.select("file_name", "body"))
     ensure_checkpoint_dir(spark)
     return outputs.resume_worklist(discovered, existing).checkpoint()
 
 
+def write_examples(done: DataFrame, out_dir: str) -> None:
+    """Write each component's page (markdown) and then its example file (text)."""
+    name = F.col("component_id")
+    write_files(done.select(F.concat(name, F.lit(".md")).alias("file_name"), F.col("markdown").alias("body")), out_dir)
+    write_files(done.select(examples.output_file_name(name).alias("file_name"), F.col("text").alias("body")), out_dir)
+
+
 def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir: str,
                    existing_files: DataFrame | None = None,
                    settings: BuildSettings = BuildSettings()) -> DataFrame:
@@ -74,10 +81,7 @@ def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir:
               .withColumn("written", F.coalesce(F.col("is_valid"), F.lit(False))))
     result = result.checkpoint()
     done = result.where("written")
-    write_named_texts(done.select(F.concat(F.col("component_id"), F.lit(".md")).alias("file_name"),
-                                  F.col("markdown").alias("text")), out_dir)
-    write_named_texts(done.select(examples.output_file_name(F.col("component_id")).alias("file_name"), "text"),
-                      out_dir)
+    write_examples(done, out_dir)
     return result.select("component_id", "position", F.coalesce("fetch_status", F.lit("not_found")).alias("fetch_status"),
                          "n_fetched",
                          F.coalesce("n_records", F.lit(0)).cast("int").alias("n_records"),

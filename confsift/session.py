@@ -49,7 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Version of the state and output layout of the jobs. Raise it when a job's stream state
 # or outputs change shape, so that a new version starts from fresh folders instead of
 # resuming from state it cannot read.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

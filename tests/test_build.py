@@ -8,7 +8,7 @@ from confsift.operators import examples as E
 from confsift.operators.validate import validate_documents
 from confsift.plans.build import build_examples
 from confsift.policy import Policy
-from confsift.sources.outputs import read_named_texts
+from confsift.sources.plain_files import read_files
 from confsift.sources.tables import load_tables
 from tests.conftest import extract
 
@@ -21,7 +21,7 @@ def test_build_writes_checked_outputs_and_resumes(spark, tmp_path):
     assert report
     written = {c for c, r in report.items() if r.written}
     assert written
-    files = {r.file_name: r.body for r in read_named_texts(spark, out).collect()}
+    files = {r.file_name: r.body for r in read_files(spark, out).collect()}
     assert set(files) == {f"sample_data_{c}.jsonl" for c in written} | {f"{c}.md" for c in written}
     for c in written:
         body = files[f"sample_data_{c}.jsonl"]
