@@ -5,9 +5,9 @@ accepts trailing text after the first value. Wrapping the text both as an array
 as an object value, and requiring both to parse, accepts exactly the texts that hold
 one JSON value with optional surrounding white space.
 
-Numbers and strings may have any length. Texts that nest deeper than 1,000 levels or have a
-key of over 50,000 characters count as not readable: the parser has no setting for such keys,
-and deeper nesting overflows the stack of an executor.
+Numbers and strings may have any length. The parser has no setting for keys of over 50,000
+characters, so their digests are read in their place. Texts that nest deeper than 1,000 levels
+count as not readable, as more would overflow the stack of an executor.
 """
 
 from __future__ import annotations
@@ -22,9 +22,22 @@ PARSER = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1),
           "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
+LONGEST_KEY = 50_000
+LONG_KEY = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))++"(?=[ \t\r\n]*:)'
+
+
+def with_short_keys(c: Column) -> Column:
+    """The text with a digest for each key that is too long for the parser. Texts without one stay as they are."""
+    keys = F.regexp_extract_all(c, F.lit(LONG_KEY), F.lit(0))
+    short = F.transform(keys, lambda k: F.when(F.length(k) > LONGEST_KEY, F.concat(F.lit('"'), F.sha2(k, 256), F.lit('"'))).otherwise(k))
+    gaps = F.split(c, F.lit(LONG_KEY), F.lit(-1))
+    spelled = F.array_join(F.zip_with(gaps, short, lambda gap, k: F.concat(gap, F.coalesce(k, F.lit("")))), "")
+    return F.when(F.length(c) > LONGEST_KEY, spelled).otherwise(c)
+
+
 def variant(c: Column) -> Column:
     """The first JSON value of a text as a variant; NULL if there is none."""
-    return F.from_json(c, "variant", PARSER)
+    return F.from_json(with_short_keys(c), "variant", PARSER)
 
 
 def is_json(c: Column) -> Column:

@@ -182,15 +182,16 @@ def fetch_all_payloads(component_ids: DataFrame, items: DataFrame, configuration
 
 def payload_budget_report(items: DataFrame, configurations: DataFrame, config_rows: DataFrame,
                           max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:
-    """Per component with eligible items: how many exist and how many fit."""
+    """Per component with eligible items: how many exist and how many fit. Items without a component id
+    are one group, which no fetch can request, like blank ids."""
     counts = (items.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_items"))
               .withColumn("target", F.col("component_id")))
-    res = (budget_payloads(counts.where(F.col("component_id").isNotNull()), "target", items,
+    res = (budget_payloads(counts.where(~T.is_blank(F.col("component_id"))), "target", items,
                            configurations, config_rows, max_chars=max_chars)
            .select("target", "status", F.col("n_items").alias("n_kept"),
                    F.length("payload").cast("long").alias("payload_chars")))
-    return (counts.join(res, "target", "inner")
-            .select("component_id", "n_items", "status", "n_kept", "payload_chars"))
+    return (counts.join(res, "target", "left")
+            .select("component_id", "n_items", F.coalesce("status", F.lit("bad_request")).alias("status"), "n_kept", "payload_chars"))
 
 
 def payload_overflow_components(items: DataFrame, configurations: DataFrame, config_rows: DataFrame,

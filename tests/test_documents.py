@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from confsift import jobs
+from confsift.functions.udfs import is_json_text
 from confsift.operators import attempts as A
 from confsift.operators import examples as E
 from confsift.operators import validate as V
@@ -141,3 +142,14 @@ def test_records_and_audit(spark, tmp_path):
     assert audit["sample_data_wr.x.jsonl"] == ("wr.x", "missing_fields", 1, 1, 0)
     assert audit["sample_data_empty.jsonl"] == ("empty", "empty", None, 0, 0)
     assert audit["wr.x.md"][0] is None
+
+
+@pytest.mark.parametrize("key, value, status", [("k" * 60_000, "1", "ok"), ("k\\n\\u00e9" * 10_000, '"v"', "ok"), ("k" * 60_000, "1x", "invalid_json"),
+                                                ("k\\x" * 30_000, "1", "invalid_json"), ("k", '"' + "v: " * 30_000 + '"', "ok")])
+def test_keys_of_any_length(spark, key, value, status):
+    """Records made up for the test; the last of two equal keys is always refused."""
+    record = lambda more: '{"component_id":"c","config_example":{"%s":%s%s},"config_row_example":{}}' % (key, value, more)
+    docs = spark.createDataFrame([(1, record("")), (2, record(f',"{key}": {value}'))], "doc_id long, text string")
+    found = {r.doc_id: r.status for r in V.validate_documents(docs).collect()}
+    assert found == {1: status, 2: "invalid_json"}
+    assert {r.ok for r in docs.where("doc_id = 1").select(is_json_text("text").alias("ok")).collect()} == {status == "ok"}

@@ -80,3 +80,13 @@ def test_overflow_components_match_budget_report(spark):
     over = P.payload_overflow_components(its, t.configurations, t.config_rows, small).collect()
     assert {r.component_id for r in over} == empty
     assert all(r.array_chars > small for r in over)
+
+
+def test_budget_report_has_items_without_a_usable_id(spark):
+    """Items made up for the test."""
+    configs = spark.createDataFrame([(c, '{"a":1}') for c in "abcd"], "config_id string, config_json string")
+    items = spark.createDataFrame([(None, "a", None, None), (None, "b", None, None), (" ", "c", None, None), ("k", "d", None, None)],
+                                  "component_id string, config_id string, row_id string, job_start_at string")
+    rows = spark.createDataFrame([], "row_id string, config_id string, config_row_json string")
+    found = {r.component_id: (r.n_items, r.status, r.n_kept) for r in P.payload_budget_report(items, configs, rows).collect()}
+    assert found == {None: (2, "bad_request", None), " ": (1, "bad_request", None), "k": (1, "ok", 1)}
