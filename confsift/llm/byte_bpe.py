@@ -17,6 +17,7 @@ import itertools
 import json
 import os
 from array import array
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -140,11 +141,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return encode_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def encode_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row for each document: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
+def encode_digests(docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row for each document: the columns ``keep``, n_tokens, ids_sha256 (of the decimal ids joined by
     blanks), decoded_sha256. ``tokenizer_dir`` is TOKENIZER_DIR by default."""
     vocabulary = Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    ids = docs.select(*keep, encode(F.col("text"), vocabulary).alias("ids"))
+    return ids.select(*keep, F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                       F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))

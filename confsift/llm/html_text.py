@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from confsift.sources.tables import read_table
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>"
     r"|<(?P<raw>script|style|title|textarea|template|iframe|noscript|svg|xmp)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*>?)"
     r"|<[!?/][^>]*>?", re.S | re.I)
@@ -107,10 +107,11 @@ class Block(NamedTuple):
 
 def sign_of(tag: str, attrs: str, parent: Node) -> str:
     """What tells that the element holds something else than the article: 'other' is certain, 'named' and
-    'form' hold unless it wraps the article, 'word' only if it is mostly links; else empty."""
-    if tag in OTHER_ELEMENTS or tag == "header" and not parent.inside({"article"}):
+    'form' hold unless it wraps the article, 'header' unless it has the page's title, 'word' only if it is mostly
+    links; else empty."""
+    if tag in OTHER_ELEMENTS:
         return "other"
-    sign = "form" if tag == "form" else ""
+    sign = "form" if tag == "form" else "header" if tag == "header" and not parent.inside({"article"}) else ""
     if len(attrs) < 4 or tag in ("html", "body", "main"):
         return sign
     found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attrs)}
@@ -125,7 +126,9 @@ def sign_of(tag: str, attrs: str, parent: Node) -> str:
             continue
         whole = words <= known | PLACES | OF_ARTICLE
         signs.add("word" if not whole else "other" if words & COMMENT_NAMES else "named")
-    return next(s for s in ("other", "form", "named", "word", "") if s in signs)
+    if sign == "header" and len(signs) > 1:
+        return "other"
+    return next(s for s in ("other", "form", "header", "named", "word", "") if s in signs)
 
 
 def judge(root: Node, blocks: list[Block]) -> None:
@@ -146,6 +149,13 @@ def judge(root: Node, blocks: list[Block]) -> None:
         chars.append(chars[-1] + len(text))
         links.append(links[-1] + linked)
 
+    titles = [i for i, block in enumerate(blocks) if block.node.tag == "h1" and not block.linked]
+
+    def has_title(node: Node) -> bool:
+        """Whether all main headings are in the element, with little else that is linked."""
+        inside = titles and node.start <= titles[0] and titles[-1] < node.stop
+        return bool(inside) and 2 * (links[node.stop] - links[node.start]) <= chars[node.stop] - chars[node.start]
+
     open_ = [root]
     while open_:
         node = open_.pop()
@@ -154,6 +164,8 @@ def judge(root: Node, blocks: list[Block]) -> None:
             node.other = True
         elif node.sign == "form":
             node.other = held < LITTLE * sums[-1] or not held
+        elif node.sign == "header":
+            node.other = node.parent.tag in TOPS - {"main"} or not has_title(node)
         elif node.sign == "named":
             node.other = 2 * held <= sums[-1] or not node.titled
         elif node.sign == "word":

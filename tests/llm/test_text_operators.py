@@ -244,6 +244,17 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert found[10].text == "own 0\ntwice"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><svg class='i'/><article><h1>T</h1><p>One <svg viewBox='0 0'/> two<p>Three</article>", "T\n\nOne two\n\nThree"),
+    ("<main><header><h1>T</h1><p>By A</p></header><p>One, two.</p></main>", "T\n\nBy A\n\nOne, two."),
+    ("<header><a>Home</a></header><div class=post><header><h1>T</h1></header><p>One, two.</p></div>", "T\n\nOne, two."),
+    ("<header><h1>Site</h1>Motto</header><main><p>One, two.</p></main>", "One, two."),
+    ("<div id=page><header><h1>Site</h1>Motto</header><main><h1>T</h1><p>One, two.</p></main></div>", "T\n\nOne, two."),
+])
+def test_icons_and_title_headers(page, text):
+    assert html_text.main_text(page) == text
+
+
 WRAPPED = "<h1>Head</h1><p>Long text, with commas, here.</p><p>More of it.</p>"
 
 
