@@ -34,11 +34,11 @@ _PID, _MID, _FIRST, _OFFSET, _N = "__pid", "__mid", "__first_mid", "__offset", "
 
 
 def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                name: str, partitions: int | None = None) -> DataFrame:
+                name: str, partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, 3, ... within each group of ``group_cols`` in ``order``.
 
     ``order`` holds sort expressions (``F.col("x").desc()``, ...). NULL group keys form
-    their own group.
+    their own group. ``kind`` is the type of the numbers.
     """
     group_cols = list(group_cols)
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
@@ -57,7 +57,7 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     cond = [F.col(_PID) == F.col("__o" + _PID)]
     cond += [F.col(g).eqNullSafe(F.col(f"__o_{i}")) for i, g in enumerate(group_cols)]
     joined = tagged.join(offsets, cond, "inner")
-    number = (F.col(_MID) - F.col(_FIRST) + F.col(_OFFSET) + 1).cast("int")
+    number = (F.col(_MID) - F.col(_FIRST) + F.col(_OFFSET) + 1).cast(kind)
     return joined.select(*[F.col(c) for c in df.columns], number.alias(name))
 
 

@@ -3,6 +3,9 @@
 Each stage works on all that the one before it kept, which is written as Parquet in between. Documents
 of poor quality go, then copies, then near copies; the rest is mixed to the sources' weights in
 training order, and encoded.
+
+Texts that are NULL, empty or without words are of poor quality and go; rows without an id and rows that share one
+are told apart by their texts; an empty table gives an empty result; texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from confsift.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from confsift.sources.shared import shared_table
@@ -37,8 +41,12 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests of the ids and of what they decode to."""
-    return byte_bpe.encode_digests(docs)
+    """Token counts and digests of the ids and of what they decode to.
+
+    A table doesn't keep its rows' order when it is read, so each has its place in training order: the
+    file of the mix that it was in (they are named in order) and its row there."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return byte_bpe.encode_digests(placed, keep=["file", "row", "doc_id"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
