@@ -372,6 +372,13 @@ def top_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selection.top_samples(_candidates(t)).select("component_id", "sample_no", "config_id", "row_id")
 
 
+def covering_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most ten samples per component that together show as many of its settings as possible."""
+    from confsift.operators import covering
+    t = load_tables(spark, data_dir)
+    return covering.covering_samples(_candidates(t), t.configurations, t.config_rows)
+
+
 def top_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Further unused samples for requests that already used some."""
     t = load_tables(spark, data_dir)
@@ -429,6 +436,14 @@ def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sanitize.redact_secrets(_eligible(load_tables(spark, data_dir)))
 
 
+def anonymous_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible items without secrets and without words that only one customer project uses."""
+    from confsift.operators import anonymous
+    t = load_tables(spark, data_dir)
+    telling = anonymous.telling_words(t.configurations, items.distinct_rows(t.config_rows))
+    return anonymous.anonymous_items(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows, _policy(t)), telling)
+
+
 def _samples_with_texts(t):
     samples = _selection.top_samples(_candidates(t)).select("component_id", "sample_no", "config_id", "row_id")
     return _sanitize.with_sample_texts(samples, t.configurations, t.config_rows)
