@@ -20,6 +20,8 @@ from confsift.operators import payload as _payload
 from confsift.operators import sanitize as _sanitize
 from confsift.operators import selection as _selection
 from confsift.operators import validate as _validate
+from confsift.operators.anonymous import anonymous_items as anonymous_items_of
+from confsift.operators.anonymous import telling_words
 from confsift.session import ensure_checkpoint_dir, job_folder
 from confsift.sources.plain_files import write_files
 from confsift.functions.keys import with_component_ids
@@ -438,10 +440,10 @@ def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anonymous_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible items without secrets and without words that only one customer project uses."""
-    from confsift.operators import anonymous
     t = load_tables(spark, data_dir)
-    telling = anonymous.telling_words(t.configurations, items.distinct_rows(t.config_rows))
-    return anonymous.anonymous_items(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows, _policy(t)), telling)
+    telling = telling_words(t.configurations, items.distinct_rows(t.config_rows))
+    return anonymous_items_of(_selection.items_with_texts(t.configurations, t.jobs, t.config_rows, _policy(t)), telling).select(
+        "config_id", "row_id", "safe_config", "safe_row", "n_words")
 
 
 def _samples_with_texts(t):
@@ -449,6 +451,10 @@ def _samples_with_texts(t):
     return _sanitize.with_sample_texts(samples, t.configurations, t.config_rows)
 
 
+def _sanitized(t):
+    return _sanitize.sanitize_configs(_samples_with_texts(t), telling_words(t.configurations, items.distinct_rows(t.config_rows)))
+
+
 def generic_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected samples with generic company, person and host names."""
     return _sanitize.generic_names(_samples_with_texts(load_tables(spark, data_dir)))
@@ -456,14 +462,14 @@ def generic_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sanitised configuration and row of every selected sample."""
-    return _sanitize.sanitize_configs(_samples_with_texts(load_tables(spark, data_dir)))
+    return _sanitized(load_tables(spark, data_dir))
 
 
 def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few-shot JSONL records of the selected samples; one JSONL file per component is
     written under the work folder."""
     t = load_tables(spark, data_dir)
-    recs = _durable(spark, _sanitize.training_records(_sanitize.sanitize_configs(_samples_with_texts(t))))
+    recs = _durable(spark, _sanitize.training_records(_sanitized(t)))
     docs = _sanitize.documents(recs).select(_examples.output_file_name(F.col("component_id")).alias("file_name"),
                                             F.col("text").alias("body"))
     write_files(docs, job_folder(spark, "training_records", t.data_dir))

@@ -28,11 +28,11 @@ def telling_words(configurations: DataFrame, config_rows: DataFrame) -> DataFram
 
 
 def anonymous_items(items: DataFrame, telling: DataFrame) -> DataFrame:
-    """``items``: config_id, row_id, config_json, config_row_json; those whose texts don't parse are left out.
+    """``items``: config_id, row_id, config_json, config_row_json and any others; those whose texts don't parse are left out.
 
-    Returns config_id, row_id, safe_config, safe_row (NULL without a row) and n_words, the words that got a neutral name. Secrets
-    are masked first. Equal words of an item stay equal."""
-    items = parsed_items(items).select("config_id", "row_id", "config_json", "config_row_json")
+    Returns them with safe_config, safe_row (NULL without a row) and n_words, the words that got a neutral name, in place of
+    the texts. Secrets are masked first. Equal words of an item stay equal."""
+    items = parsed_items(items)
 
     def found(id_col: str, text_col: str) -> DataFrame:
         """The telling words of each text."""
@@ -43,6 +43,7 @@ def anonymous_items(items: DataFrame, telling: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     words = F.concat(F.coalesce("config_id_words", none), F.coalesce("row_id_words", none))
     joined = (items.join(found("config_id", "config_json"), "config_id", "left").join(found("row_id", "config_row_json"), "row_id", "left"))
-    safe = spread(joined).select("config_id", "row_id", with_neutral_words("config_json", "config_row_json", words).alias("safe"))
-    return safe.select("config_id", "row_id", F.col("safe.config").alias("safe_config"), F.col("safe.row").alias("safe_row"),
+    others = [c for c in items.columns if c not in ("config_json", "config_row_json")]
+    safe = spread(joined).select(*others, with_neutral_words("config_json", "config_row_json", words).alias("safe"))
+    return safe.select(*others, F.col("safe.config").alias("safe_config"), F.col("safe.row").alias("safe_row"),
                        F.col("safe.n_words").alias("n_words"))

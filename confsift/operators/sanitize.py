@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from confsift.functions.udfs import (collapse_json, generic_names_json, is_json_text, mask_json, redact_json,
                                      sanitize_json, spread)
+from confsift.operators.anonymous import anonymous_items
 from confsift.operators.items import distinct_rows
 
 
@@ -50,13 +51,20 @@ def generic_names(samples_with_texts: DataFrame) -> DataFrame:
                                              generic_names_json(F.col("config_json")).alias("generic_json"))
 
 
-def sanitize_configs(samples_with_texts: DataFrame) -> DataFrame:
-    """Selected samples, configuration and row both sanitised (a missing row is {})."""
+# Words that generic names and placeholders consist of.
+GENERIC_WORDS = ["Company", "John", "Doe", "john", "doe", "user", "example", "com", "192", "0", "2", "1", "secret", "redacted"]
+
+
+def sanitize_configs(samples_with_texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """Selected samples, configuration and row both sanitised (a missing row is {}). Words that only one customer
+    project uses (``telling``, see ``telling_words``) get neutral names, whatever key they stand under."""
     row = F.when(F.col("config_row_json").isNull() | (F.col("config_row_json") == ""), F.lit("{}")) \
         .otherwise(F.col("config_row_json"))
-    return spread(samples_with_texts).select("component_id", "sample_no", "config_id", "row_id",
-                                             sanitize_json(F.col("config_json")).alias("config_example"),
-                                     sanitize_json(row).alias("config_row_example"))
+    by_rule = spread(samples_with_texts).select("component_id", "sample_no", "config_id", "row_id",
+                                                sanitize_json(F.col("config_json")).alias("config_json"),
+                                                sanitize_json(row).alias("config_row_json"))
+    return (anonymous_items(by_rule, telling.where(~F.col("word").isin(GENERIC_WORDS))).drop("n_words")
+            .withColumnsRenamed({"safe_config": "config_example", "safe_row": "config_row_example"}))
 
 
 def json_string(c: Column) -> Column:

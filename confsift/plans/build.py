@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsift.operators import examples, outputs, payload, sanitize, selection
+from confsift.operators.anonymous import telling_words
 from confsift.operators.discovery import discover_components
 from confsift.operators.samples import build_samples
 from confsift.operators.validate import verdict
@@ -68,7 +69,8 @@ def build_examples(spark: SparkSession, tables: Tables, policy: Policy, out_dir:
     fetched = fetches.groupBy("component_id").agg(F.min_by("status", "fetch_no").alias("fetch_status"),
                                                   F.sum("n_items").cast("int").alias("n_fetched"))
     records = sanitize.training_records(sanitize.sanitize_configs(
-        sanitize.with_sample_texts(samples, tables.configurations, tables.config_rows)))
+        sanitize.with_sample_texts(samples, tables.configurations, tables.config_rows),
+        telling_words(tables.configurations, tables.config_rows)))
     docs = sanitize.documents(records)
     v = verdict(F.col("text"))
     checked = docs.select("component_id", "text", "n_records", v["is_valid"].alias("is_valid"),

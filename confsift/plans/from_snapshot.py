@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confsift.operators import examples, payload, sanitize
+from confsift.operators.anonymous import telling_words
 from confsift.operators.discovery import discovered_configurations
 from confsift.operators.items import eligible_item_rows
 from confsift.operators.ordinal import number_rows
@@ -15,11 +16,12 @@ from confsift.operators.samples import build_samples
 from confsift.plans.build import write_examples
 from confsift.policy import Policy
 from confsift.sources.shared import shared_table
+from confsift.sources.snapshot import project_of
 
 
 def split_records(flat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Configurations (with their ids and listing), their latest runs, and their rows."""
-    configurations = flat.dropDuplicates(["config_id"])
+    configurations = flat.dropDuplicates(["config_id"]).withColumn("project_id", project_of(F.col("config_id")))
     runs = configurations.where("job_status is not null").select("config_id", "job_id", "job_start_at", "job_status")
     configurations = configurations.drop("job_id", "job_start_at", "job_status", "row_id", "config_row_json")
     return configurations, runs, flat.where("row_id is not null").select("config_id", "row_id", "config_row_json")
@@ -44,7 +46,7 @@ def snapshot_examples(flat: DataFrame, policy: Policy, out_dir: str) -> DataFram
     found = discovered_configurations(configurations, runs, policy).select("component_id").distinct()
     samples, _ = build_samples(found, configurations, runs, config_rows, policy)
     records = shared_table(sanitize.training_records(sanitize.sanitize_configs(
-        sanitize.with_sample_texts(samples, configurations, config_rows))), "records")
+        sanitize.with_sample_texts(samples, configurations, config_rows), telling_words(configurations, config_rows))), "records")
     docs = sanitize.documents(records)
     pages = examples.render_pages(docs.select("component_id", F.col("text").alias("body")), [])
     write_examples(shared_table(docs.join(pages, "component_id"), "documents"), out_dir)

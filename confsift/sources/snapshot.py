@@ -10,7 +10,7 @@ the latest one only, so the jobs table read back holds one run per configuration
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,11 +46,15 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS])
 
 
+def project_of(config_id: Column) -> Column:
+    """The project that a configuration's id begins with."""
+    return F.array_join(F.slice(F.split(config_id, "_"), 1, 2), "_")
+
+
 def split_snapshot(flat: DataFrame) -> dict[str, DataFrame]:
     """The four warehouse tables rebuilt from flat records."""
-    project = F.array_join(F.slice(F.split(F.col("config_id"), "_"), 1, 2), "_")
     configurations = (flat.dropDuplicates(["config_id"])
-                      .select("config_id", project.alias("project_id"),
+                      .select("config_id", project_of(F.col("config_id")).alias("project_id"),
                               F.concat(F.col("component_id"), F.lit("_"), F.col("stack_id")).alias("component_key"),
                               "component_type", "config_name", "config_json"))
     jobs = (flat.where(F.col("job_id").isNotNull()).dropDuplicates(["job_id"])

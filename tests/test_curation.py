@@ -5,8 +5,14 @@ from __future__ import annotations
 import json
 import random
 
+from confsift import jobs
+from confsift.functions import jsontree as J
+from confsift.functions.telling import WORD
 from confsift.operators.anonymous import anonymous_items, telling_words
 from confsift.operators.covering import covering_samples
+from confsift.operators.sanitize import GENERIC_WORDS
+from confsift.sources.tables import load_tables
+from tests.conftest import extract
 
 CONFIGS = "config_id string, project_id string, config_json string"
 ROWS = "row_id string, config_id string, config_row_json string"
@@ -20,7 +26,7 @@ def test_words_of_one_project_get_neutral_names(spark):
     telling = telling_words(configurations, config_rows)
     assert {r.word for r in telling.collect()} == {"Zorblat", "Quix", "zorblat", "Kwerty", "Hidden", "é", "ü"}
     items = configurations.join(config_rows, "config_id", "left")
-    found = {(r.config_id, r.row_id): tuple(r)[2:] for r in anonymous_items(items, telling).collect()}
+    found = {(r.config_id, r.row_id): (r.safe_config, r.safe_row, r.n_words) for r in anonymous_items(items, telling).collect()}
     safe = '{"Zorblat":"Company main_table","n":1.50,"#k":"<secret>","x":["Company-Company2","Company3",""],"password":"<redacted>","s":"<secret>"}'
     assert found == {("c1", "r1"): (safe, '{"t":"Company4, Company"}', 4), ("c1", "r2"): (safe, None, 3),
                      ("c2", None): ('{"a":"main table <secret>","b":"Company Company2"}', None, 2), ("c3", None): ('{"a":"Company"}', None, 1),
@@ -48,3 +54,12 @@ def test_samples_cover_most_settings(spark):
     found = covering_samples(table.drop("config_json", "config_row_json"), table.select("config_id", "config_json"),
                              table.select("row_id", "config_id", "config_row_json"))
     assert {(r.component_id, r.sample_no, r.config_id, r.n_new, r.n_left) for r in found.collect()} == want
+
+
+def test_sanitised_samples_hold_no_word_of_one_project(spark):
+    folder = extract("sf0.001")
+    t = load_tables(spark, folder)
+    telling = {r.word for r in telling_words(t.configurations, t.config_rows).collect()} - set(GENERIC_WORDS) - {"Company"}
+    rows = jobs.sanitize_configs(spark, folder).collect()
+    texts = [s for r in rows for text in (r.config_example, r.config_row_example) for s in J.string_values(J.parse(text))]
+    assert len(rows) > 20 and telling and not telling & {w for s in texts for w in WORD.findall(s)}
