@@ -8,20 +8,23 @@ adds ``len(p) + 2 * newlines(p) + 4`` characters to the array and the array has
 Every item costs at least 56 characters (``{"config_json": 0, "config_row_json": 0}``
 laid out), so at most ``(max_chars - 2) // 56`` items can fit and only the first
 ``(max_chars - 2) // 56 + 1`` non-skipped items of a component can matter, including
-the first one that overflows. Only those are printed (the Python step) and the
-per-request window never holds more than that many rows plus the skipped ones, so a
-component that owns a third of all items does not make any task large.
+the first one that overflows. The per-request window never holds more than that many rows
+plus the skipped ones, so a component that owns a third of all items does not make any task
+large.
+
+Printing is the Python step. Before it, the characters of each item that survive any printing give
+a lower bound of its cost, and only items that could still fit by these bounds are printed.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from confsift.functions import text as T
 from confsift.functions.udfs import fetch_item_text, spread
-from confsift.operators.fetch_series import positions_that_matter
+from confsift.operators.fetch_series import MIN_ITEM_COST, positions_that_matter
 from confsift.operators.items import ELIGIBLE_ITEMS_SQL, distinct_rows, eligible_item_rows, item_order, rank_items
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy
@@ -53,6 +56,33 @@ def with_item_text(items: DataFrame, configurations: DataFrame, config_rows: Dat
     return with_cost(joined).drop("config_json", "config_row_json")
 
 
+def least_chars(json_text: Column) -> Column:
+    """How many characters a JSON text has at least when printed: white space and escapes may go. A NULL or
+    empty text is printed as {}."""
+    lasting = F.regexp_replace(json_text, r"\\u[0-9a-fA-F]{4}|\\/|\s", "")
+    return F.greatest(F.coalesce(F.length(lasting), F.lit(0)), F.lit(1)).cast("long")
+
+
+def within_reach(candidates: DataFrame, key: str, targets: DataFrame, skips: DataFrame | None, configurations: DataFrame,
+                 config_rows: DataFrame, max_chars: int) -> DataFrame:
+    """The ranked ``candidates`` that may be in a payload of some target, or be the first that doesn't fit. What a
+    target skips leaves room for others."""
+    config_chars = configurations.select("config_id", least_chars(F.col("config_json")).alias("config_chars"))
+    row_chars = distinct_rows(config_rows).select("config_id", "row_id", least_chars(F.col("config_row_json")).alias("row_chars"))
+    least = F.col("config_chars") + F.coalesce("row_chars", F.lit(1)) + (MIN_ITEM_COST - 2)
+    sized = (candidates.join(config_chars, "config_id").join(row_chars, ["config_id", "row_id"], "left")
+             .withColumn("least", least).drop("config_chars", "row_chars"))
+    before = F.sum("least").over(Window.partitionBy("component_id").orderBy("item_rank").rowsBetween(Window.unboundedPreceding, -1))
+    needed = F.coalesce(before, F.lit(0)) + 2
+    if skips is None:
+        return sized.withColumn("needed", needed).where(F.col("needed") <= max_chars).drop("needed", "least")
+    room = (targets.select(key, "component_id").join(skips, key).join(sized.select("component_id", "config_id", "least"), ["component_id", "config_id"])
+            .groupBy(key, "component_id").agg(F.sum("least").alias("room"))
+            .groupBy("component_id").agg(F.max("room").alias("room")))
+    return (sized.withColumn("needed", needed).join(room, "component_id", "left")
+            .where(F.col("needed") - F.coalesce("room", F.lit(0)) <= max_chars).drop("needed", "least", "room"))
+
+
 def item_costs(configurations: DataFrame, jobs: DataFrame, config_rows: DataFrame,
                policy: Policy) -> DataFrame:
     items = eligible_item_rows(configurations, jobs, config_rows, policy)
@@ -119,7 +149,8 @@ def budget_payloads(targets: DataFrame, key: str, items: DataFrame, configuratio
     reach = tg.groupBy("component_id").agg(F.max("limit").alias("reach"))
     candidates = top_within(items.join(reach, "component_id", "inner"), ["component_id"], item_order(),
                             F.col("reach"), "item_rank", ["config_id", "row_id"]).drop("reach")
-    printed = with_item_text(candidates, configurations, config_rows)
+    near = within_reach(candidates, key, tg, skips, configurations, config_rows, max_chars)
+    printed = with_item_text(near, configurations, config_rows)
     per_target = (tg.join(printed, "component_id", "inner")
                   .where(F.col("item_rank") <= F.col("limit")))
     if skips is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from confsift import jobs
 from confsift.functions import jsontree as J
@@ -90,3 +91,21 @@ def test_budget_report_has_items_without_a_usable_id(spark):
     rows = spark.createDataFrame([], "row_id string, config_id string, config_row_json string")
     found = {r.component_id: (r.n_items, r.status, r.n_kept) for r in P.payload_budget_report(items, configs, rows).collect()}
     assert found == {None: (2, "bad_request", None), " ": (1, "bad_request", None), "k": (1, "ok", 1)}
+
+
+def test_only_items_that_may_fit_are_printed(spark):
+    """Costs are never below their bounds, and most items of a large component are left out early. Texts made up for the test."""
+    texts = ['{"a": 1}', ' {"\\u0061\\/b":\t[1,\n2.50, "x y\\n\\\\/"]} ', '"\\ud83d\\ude00é"', "0", None, "", '{"k":"' + "v" * 900 + '"}']
+    rows = [(f"c{i}", t or "1", t) for i, t in enumerate(texts)]
+    bounds = spark.createDataFrame(rows, "id string, config_json string, config_row_json string").select(
+        P.least_chars(F.col("config_json")).alias("c"), P.least_chars(F.col("config_row_json")).alias("r"), "config_json", "config_row_json").collect()
+    for r in bounds:
+        printed = J.item_text(r.config_json, r.config_row_json, None)
+        assert r.c + r.r + P.MIN_ITEM_COST - 2 <= len(printed) + 2 * printed.count("\n") + 4
+    configs = spark.range(300).selectExpr("format_string('c%03d', id) AS config_id", "concat('{\"k\":\"', repeat('v', 900), '\"}') AS config_json")
+    ranked = configs.selectExpr("'k' AS component_id", "config_id", "CAST(NULL AS string) AS row_id", "CAST(substring(config_id, 2) AS int) + 1 AS item_rank")
+    targets = spark.createDataFrame([(1, "k")], "request_id long, component_id string")
+    none = spark.createDataFrame([], "row_id string, config_id string, config_row_json string")
+    skips = spark.createDataFrame([(1, "c000"), (1, "c001"), (1, "c299")], "request_id long, config_id string")
+    assert P.within_reach(ranked, "request_id", targets, None, configs, none, 5000).count() == 6
+    assert P.within_reach(ranked, "request_id", targets, skips, configs, none, 5000).count() == 9
