@@ -3,21 +3,25 @@
 Strict rules find what is certainly one of the four. Generous generators propose further spans,
 which may overlap them and each other: addresses written with (at) and (dot), and anything that
 looks like a long number. Gradient-boosted trees judge the proposals by their format and by the
-words before them. They learn from the proposals that overlap a strict match (personal data,
-seen through the generators' eyes) and from those that don't. Scores are calibrated on proposals
-the trees haven't seen: each kind's threshold is the lowest score from which at least ``PRECISION`` of
-the proposals are right, and proposals above it are added. Strict matches always stay.
+words before them. They learn from examples whose answer is known: addresses and numbers are rewritten
+in the looser ways that people write them, and their digits are also arranged as dates, versions, prices
+and other harmless numbers. At most ``SEEDS`` strict matches of the table give such examples, in their own
+surroundings, and made-up ones join them, so that small tables are judged in the same way. Scores are
+calibrated on examples the trees haven't seen: the threshold is the lowest score from which at least
+``PRECISION`` of the examples are right, and proposals above it are added. Strict matches always stay.
 
 All work is in built-in functions and Spark's own trees. Texts are read once; from then on only
 the spans move. Positions follow from the lengths of the matches and of the text between them.
 
 Defined cases: NULL counts as empty; a document without matches gives a row with zeros and an empty
-list; a row loaded twice gives one row. Where examples of both kinds are too few to learn from, as in
-very small tables, nothing is added.
+list; a row loaded twice gives one row.
 """
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -55,11 +59,32 @@ OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]
 CONTEXT = 24
 HINTS = r"(?i)(?:tel|phone|fon|call|mobile|cell|fax|card|visa|mastercard|amex|mail|contact|kontakt|whatsapp)\W*$"
 
-# Proposals that the trees learn from, at most; the rest of the table is judged by them.
-SAMPLE = 20_000
-FEWEST = 50
+OTHER_HINTS = r"(?i)(?:version|release|build|isbn|issn|order|invoice|article|item|page|no|nr|id|since|from|v|usd|eur|[$€£#=])[\s.:]*$"
+
+# Strict matches of the table that examples are made from, at most, and made-up ones of each kind.
+SEEDS = 2_000
+MADE_UP = 400
 PRECISION = 0.99
-FEATURES = ["is_email", "n_digits", "n_groups", "longest_group", "n_signs", "luhn", "hinted", "after_sign", "before_sign"]
+
+# How addresses are written loosely, and sentences that resemble them ($1 at $2 dot $3).
+ADDRESS = r"^([^@]+)@([^.]+)\.(.+)$"
+LOOSE_ADDRESSES = ["$1(at)$2.$3", "$1 (at) $2 (dot) $3", "$1[at]$2[dot]$3", "$1 [at] $2 [dot] $3", "$1 (at) $2.$3", "$1 @ $2.$3"]
+SENTENCES = ["$1 @ $2. Then $3", "$1 (at) $2. The $3", "$1 @ $2. $3 is", "$1 [at] $2. $3 was"]
+
+# Each # stands for the next digit of a number.
+LOOSE_PHONES = ["### ### ####", "###-###-####", "(###) ###-####", "###.###.####", "0### #######", "0###/#######", "0### ### ####",
+                "001 ### ### ####", "1-###-###-####", "tel: ##########", "phone ### ####", "call ###-####"]
+LOOSE_CARDS = ["####.####.####.####", "####/####/####/####", "####  ####  ####  ####", "card ####.####.####.####"]
+LOOSE_SHORT_CARDS = ["#### ###### #####", "####-######-#####", "amex ###############"]
+HARMLESS = ["20##-0#-1#", "19##-1#-0#", "1#.0#.20##", "0#/1#/19##", "199#-200#", "20##/0#/1# 1#:##", "20##-0#-2# 0#.##", "201#0#1#",
+            "version 1#.0.#####", "v#.#.#####.###", "1#.#.#####.####", "#.#.#######", "#.###.###", "##.###.###", "# ### ###", "## ### ###",
+            "### ### ###.##", "$######.##", "$ #.###.###", "#####.##", "#######.##", "#######", "########", "##########", "order ###-#######",
+            "ID-########", "a########f", "c##########", "no. ### ####", "ISBN 978-#-####-####-#", "978-#-###-#####-#", "9##.###.###.###"]
+WRONG_CARDS = ["####.####.####.####", "#### #### #### ####", "################", "####/####/####/####"]
+WRONG_SHORT_CARDS = ["#### ###### #####", "###############", "####-######-#####"]
+
+FEATURES = ["is_email", "n_digits", "n_groups", "longest_group", "first_group", "last_group", "n_signs", "n_dots", "has_year", "luhn",
+            "ends_sentence", "hinted", "other_hint", "after_sign", "before_sign"]
 
 
 def digits(text: Column) -> Column:
@@ -115,49 +140,95 @@ def strict_kind() -> Column:
 def with_features(spans: DataFrame) -> DataFrame:
     """What the trees look at: the format of the match and the text around it."""
     number, groups = digits(F.col("found")), F.filter(F.split("found", "[^0-9]+"), lambda g: g != "")
+    length = lambda group: F.coalesce(F.length(group), F.lit(0)).cast("double")
     return spans.select(
         "*", F.col("source").endswith(":email").cast("double").alias("is_email"), F.length(number).cast("double").alias("n_digits"),
         F.size(groups).cast("double").alias("n_groups"),
         F.coalesce(F.array_max(F.transform(groups, lambda g: F.length(g))), F.lit(0)).cast("double").alias("longest_group"),
+        length(F.get(groups, F.lit(0))).alias("first_group"), length(F.get(groups, F.size(groups) - 1)).alias("last_group"),
         F.length(F.regexp_replace("found", "[A-Za-z0-9 ]", "")).cast("double").alias("n_signs"),
+        F.regexp_count("found", F.lit(r"\.")).cast("double").alias("n_dots"),
+        F.col("found").rlike("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])").cast("double").alias("has_year"),
+        F.col("found").rlike(r"[A-Za-z0-9]\.\s").cast("double").alias("ends_sentence"),
         F.when(F.length(number).between(12, 19), luhn(number)).otherwise(False).cast("double").alias("luhn"),
-        F.col("before").rlike(HINTS).cast("double").alias("hinted"),
+        F.col("before").rlike(HINTS).cast("double").alias("hinted"), F.col("before").rlike(OTHER_HINTS).cast("double").alias("other_hint"),
         F.coalesce(F.col("before").rlike(r"[^\s(+]$"), F.lit(False)).cast("double").alias("after_sign"),
         F.coalesce(F.col("after").rlike(r"[^\s.,;:!?)]"), F.lit(False)).cast("double").alias("before_sign"))
 
 
+def made_up(spark: SparkSession) -> DataFrame:
+    """Addresses and numbers by chance: kind, found, before, after."""
+    draw = lambda what: F.lpad(F.pmod(F.xxhash64(F.lit(what), "id"), F.lit(10**15)).cast("string"), 15, "0")
+    name = lambda what, n: F.left(F.translate(draw(what), string.digits, "aeionrstlm"), F.lit(n) + F.col("id") % 5)
+    checked = lambda number: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(number, c.cast("string"))), luhn)[0]
+    top = F.element_at(F.array(*map(F.lit, ["com", "org", "net", "de", "fr", "co.uk", "info"])), (F.col("id") % 7 + 1).cast("int"))
+    seeds = {"email": F.concat(name("name", 3), F.lit("@"), name("host", 4), F.lit("."), top), "phone": F.left(draw("phone"), F.lit(12)),
+             "card": checked(draw("card")), "short card": checked(F.left(draw("short"), F.lit(14)))}
+    seed = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), found.alias("found")) for k, found in seeds.items()]))
+    return spark.range(MADE_UP).select(seed.alias("s")).select("s.*", F.lit("").alias("before"), F.lit("").alias("after"))
+
+
+def filled(form: str, number: Column) -> Column:
+    """``form`` with its # replaced by the digits of ``number``, starting anew where they end."""
+    number, pieces, at = F.repeat(number, F.lit(3)), [], 1
+    for piece in re.findall("#+|[^#]+", form):
+        pieces.append(F.substring(number, at, len(piece)) if piece[0] == "#" else F.lit(piece))
+        at += len(piece) if piece[0] == "#" else 0
+    return F.concat(*pieces)
+
+
+def examples(seeds: DataFrame) -> DataFrame:
+    """Proposals with a known answer, as the generators see them: the columns of ``matches`` and ``label``.
+
+    ``seeds`` are addresses and numbers as ``made_up`` gives them."""
+    number = digits(F.col("found"))
+    national = F.right(number, F.lit(10))
+    wrong = F.concat(F.left(number, F.length(number) - 1), F.translate(F.right(number, F.lit(1)), "0123456789", "1234567890"))
+    address = lambda form: F.regexp_replace("found", ADDRESS, form)
+    forms = {"email": [(1, address(f)) for f in LOOSE_ADDRESSES] + [(0, address(f)) for f in SENTENCES],
+             "phone": [(1, filled(f, national)) for f in LOOSE_PHONES] + [(0, filled(f, national)) for f in HARMLESS],
+             "card": [(1, filled(f, number)) for f in LOOSE_CARDS] + [(0, filled(f, wrong)) for f in WRONG_CARDS],
+             "short card": [(1, filled(f, number)) for f in LOOSE_SHORT_CARDS] + [(0, filled(f, wrong)) for f in WRONG_SHORT_CARDS]}
+    written = F.lit(None)
+    for kind, ways in forms.items():
+        written = F.when(F.col("kind") == kind, F.array(*[F.struct(F.lit(y).alias("label"), w.alias("text")) for y, w in ways])).otherwise(written)
+    # The text around a match stays, without further numbers or addresses.
+    around = lambda c: F.regexp_replace(c, r"[0-9@+(\[]", "")
+    texts = (seeds.withColumn("seed", F.xxhash64("kind", "found")).select("seed", "before", "after", F.explode(written).alias("w"))
+             .select(F.struct("seed", "w.label", F.col("w.text").alias("form")).alias("id"),
+                     F.concat(around("before"), "w.text", around("after")).alias("text")))
+    found = matches(texts, "id", "text").where(F.col("source").startswith("generous:"))
+    return found.withColumn("label", F.col("id.label").cast("double")).withColumn("seed", F.col("id.seed"))
+
+
 def add_proposals(spans: DataFrame) -> DataFrame:
     """The proposals that the trees take for personal data and that overlap no strict match:
     id, text_key, kind, start, end."""
-    proposals = with_features(spans.where(F.col("source").startswith("generous:")))
-    proposals = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
-    # A sample by hash, so that reruns agree; a third of it is held back for the thresholds.
-    draw = F.pmod(F.xxhash64(F.lit("draw"), "id", "start"), F.lit(1_000_000))
-    n = proposals.count()
-    sample = proposals.withColumn("label", F.col("overlaps").cast("double")).withColumn("draw", draw)
-    sample = shared_table(sample.where(draw < int(1_000_000 * min(1, SAMPLE / max(n, 1)))).select("features", "label", "draw", "is_email"), "proposals")
-    learned, held = sample.where("draw % 3 > 0"), sample.where("draw % 3 = 0")
-    nothing = spans.where(F.lit(False)).select("id", "text_key", "kind", "start", "end")
-    by_label = {r["label"]: r["count"] for r in learned.groupBy("label").count().collect()}
-    if min(by_label.get(0.0, 0), by_label.get(1.0, 0)) < FEWEST:
-        return nothing
-    trees = GBTClassifier(maxIter=10, maxDepth=3, maxBins=32, seed=1).fit(learned)
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    known = spans.where(F.col("kind").isin("email", "phone", "card"))
+    # A sample by hash, so that reruns agree.
+    share = min(1, SEEDS / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64(F.lit("draw"), "id", "start"), F.lit(1_000_000)) < int(1_000_000 * share))
+    seeds = known.select("kind", "found", "before", "after").unionByName(made_up(spans.sparkSession))
+    sample = shared_table(with_features(examples(seeds)).select("seed", "label", *FEATURES), "examples")
+    # A third is held back for the thresholds, with all forms of one address or number together.
+    learned, held = assemble(sample.where("pmod(seed, 3) > 0")), assemble(sample.where("pmod(seed, 3) = 0"))
+    trees = GBTClassifier(maxIter=15, maxDepth=5, maxBins=32, seed=1).fit(learned)
     score = F.floor(vector_to_array("probability")[1] * 100)
     # At most 101 scores for each of two kinds.
     scored = (trees.transform(held).groupBy("is_email", score.alias("score"))
               .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect())
-    limits = {}
-    for is_email in (0.0, 1.0):
+    limits = {0.0: 101, 1.0: 101}
+    for is_email in limits:
         right = n = 0
         for r in (r for r in scored if r["is_email"] == is_email):
             right, n = right + r["right"], n + r["n"]
-            if n >= FEWEST and right >= PRECISION * n:
+            if right >= PRECISION * n:
                 limits[is_email] = r["score"]
-    if not limits:
-        return nothing
-    limit = F.when(F.col("is_email") == 1, F.lit(limits.get(1.0))).otherwise(F.lit(limits.get(0.0)))
-    kind = F.when(F.col("is_email") == 1, "email").when((F.col("n_digits") > 15) | (F.col("luhn") == 1), "card").otherwise("phone")
-    taken = trees.transform(proposals.where(~F.col("overlaps"))).where(score >= limit)
+    limit = F.when(F.col("is_email") == 1, limits[1.0]).otherwise(limits[0.0])
+    kind = F.when(F.col("is_email") == 1, "email").when((F.col("n_digits") >= 15) & (F.col("luhn") == 1), "card").otherwise("phone")
+    proposals = assemble(with_features(spans.where(F.col("source").startswith("generous:") & ~F.col("overlaps"))))
+    taken = trees.transform(proposals).where(score >= limit)
     return taken.select("id", "text_key", kind.alias("kind"), "start", "end")
 
 

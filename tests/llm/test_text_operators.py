@@ -310,6 +310,21 @@ def test_personal_data(spark):
     assert table.select(personal_data.redact(F.col("text"), spans)).first()[0] is None
 
 
+# Made up for the test, like the addresses and numbers above.
+LOOSE = {"Write to jane (at) mail (dot) com please": "jane (at) mail (dot) com", "bob.lee[at]some-host.org": "bob.lee[at]some-host.org",
+         "Ring 389 555-5010 today": "389 555-5010", "or (389) 555-5011.": "389) 555-5011", "Karte 4111.1111.1111.1111 gilt": "4111.1111.1111.1111",
+         "paid with 3782 822463 10005": "3782 822463 10005"}
+HARMLESS = ["Version 10.0.19041.1288 is out", "on 2021-03-14 and 14.03.2021", "sold for 1.250.000 euro, or $1250000.00", "from 1998-2004",
+            "lunch @ noon. Then we left", "4111.1111.1111.1112", "a86400123f", "about 12345678 rows", "ISBN 978-3-16-148410-0", "999.123.123.123"]
+
+
+def test_loosely_written_personal_data_is_added(spark):
+    found = by_id(personal_data.find_personal_data(docs(spark, [*LOOSE, *HARMLESS])))
+    spans = [[text[s.start:s.end] for s in found[i].spans] for i, text in enumerate([*LOOSE, *HARMLESS])]
+    assert spans == [[span] for span in LOOSE.values()] + [[]] * len(HARMLESS)
+    assert all(not r.strict for r in found.values())
+
+
 def test_conversations_from_quotes(spark):
     """Chat turns made up for the test."""
     rows = [(1, 10, "Hello all\n\nWho comes on Friday?"), (2, 11, "Hello all\n\nSomething else"),
