@@ -19,7 +19,6 @@ list; a row loaded twice gives one row.
 
 from __future__ import annotations
 
-import re
 import string
 
 from pyspark.ml.classification import GBTClassifier
@@ -66,25 +65,29 @@ SEEDS = 2_000
 MADE_UP = 400
 PRECISION = 0.99
 
-# How addresses are written loosely, and sentences that resemble them ($1 at $2 dot $3).
+# How people write addresses loosely, and sentences that resemble them ($1 at $2 dot $3).
 ADDRESS = r"^([^@]+)@([^.]+)\.(.+)$"
-LOOSE_ADDRESSES = ["$1(at)$2.$3", "$1 (at) $2 (dot) $3", "$1[at]$2[dot]$3", "$1 [at] $2 [dot] $3", "$1 (at) $2.$3", "$1 @ $2.$3"]
-SENTENCES = ["$1 @ $2. Then $3", "$1 (at) $2. The $3", "$1 @ $2. $3 is", "$1 [at] $2. $3 was"]
-
-# Each # stands for the next digit of a number.
-LOOSE_PHONES = ["### ### ####", "###-###-####", "(###) ###-####", "###.###.####", "0### #######", "0###/#######", "0### ### ####",
-                "001 ### ### ####", "1-###-###-####", "tel: ##########", "phone ### ####", "call ###-####"]
-LOOSE_CARDS = ["####.####.####.####", "####/####/####/####", "####  ####  ####  ####", "card ####.####.####.####"]
-LOOSE_SHORT_CARDS = ["#### ###### #####", "####-######-#####", "amex ###############"]
-HARMLESS = ["20##-0#-1#", "19##-1#-0#", "1#.0#.20##", "0#/1#/19##", "199#-200#", "20##/0#/1# 1#:##", "20##-0#-2# 0#.##", "201#0#1#",
-            "version 1#.0.#####", "v#.#.#####.###", "1#.#.#####.####", "#.#.#######", "#.###.###", "##.###.###", "# ### ###", "## ### ###",
-            "### ### ###.##", "$######.##", "$ #.###.###", "#####.##", "#######.##", "#######", "########", "##########", "order ###-#######",
-            "ID-########", "a########f", "c##########", "no. ### ####", "ISBN 978-#-####-####-#", "978-#-###-#####-#", "9##.###.###.###"]
-WRONG_CARDS = ["####.####.####.####", "#### #### #### ####", "################", "####/####/####/####"]
-WRONG_SHORT_CARDS = ["#### ###### #####", "###############", "####-######-#####"]
+LOOSE = {
+    "email": ["$1(at)$2.$3", "$1 (at) $2 (dot) $3", "$1[at]$2[dot]$3", "$1 [at] $2 [dot] $3", "$1 (at) $2.$3", "$1 @ $2.$3"],
+    # Each # stands for the next digit of the number, and ~ for a digit other than the next one.
+    "phone": ["### ### ####", "###-###-####", "(###) ###-####", "###.###.####", "0### #######", "0###/#######", "0### ### ####",
+              "001 ### ### ####", "1-###-###-####", "tel: ##########", "phone ### ####", "call ###-####"],
+    "card": ["####.####.####.####", "####/####/####/####", "####  ####  ####  ####", "card ####.####.####.####"],
+    "short card": ["#### ###### #####", "####-######-#####", "amex ###############"],
+}
+HARMLESS = {
+    "email": ["$1 @ $2. Then $3", "$1 (at) $2. The $3", "$1 @ $2. $3 is", "$1 [at] $2. $3 was"],
+    "phone": ["20##-0#-1#", "19##-1#-0#", "1#.0#.20##", "0#/1#/19##", "199#-200#", "20##/0#/1# 1#:##", "20##-0#-2# 0#.##", "201#0#1#",
+              "version 1#.0.#####", "v#.#.#####.###", "1#.#.#####.####", "#.#.#######", "#.###.###", "##.###.###", "# ### ###",
+              "## ### ###", "### ### ###.##", "$######.##", "$ #.###.###", "#####.##", "#######.##", "#######", "########", "##########",
+              "order ###-#######", "ID-########", "no. ### ####", "ISBN 978-#-####-####-#", "978-#-###-#####-#", "9##.###.###.###",
+              "a#######f", "c########", "########b", "d##########c", "f##########", "e############a", "tel########d"],
+    "card": ["####.####.####.###~", "#### #### #### ###~", "###############~", "####/####/####/###~", "b################c", "################a"],
+    "short card": ["#### ###### ####~", "##############~", "####-######-####~", "e###############d", "f###############"],
+}
 
 FEATURES = ["is_email", "n_digits", "n_groups", "longest_group", "first_group", "last_group", "n_signs", "n_dots", "has_year", "luhn",
-            "ends_sentence", "hinted", "other_hint", "after_sign", "before_sign"]
+            "ends_sentence", "hinted", "other_hint", "in_word", "after_sign", "before_sign"]
 
 
 def digits(text: Column) -> Column:
@@ -152,6 +155,7 @@ def with_features(spans: DataFrame) -> DataFrame:
         F.col("found").rlike(r"[A-Za-z0-9]\.\s").cast("double").alias("ends_sentence"),
         F.when(F.length(number).between(12, 19), luhn(number)).otherwise(False).cast("double").alias("luhn"),
         F.col("before").rlike(HINTS).cast("double").alias("hinted"), F.col("before").rlike(OTHER_HINTS).cast("double").alias("other_hint"),
+        (F.coalesce(F.col("before").rlike(r"\w$"), F.lit(False)) | F.coalesce(F.col("after").rlike(r"^\w"), F.lit(False))).cast("double").alias("in_word"),
         F.coalesce(F.col("before").rlike(r"[^\s(+]$"), F.lit(False)).cast("double").alias("after_sign"),
         F.coalesce(F.col("after").rlike(r"[^\s.,;:!?)]"), F.lit(False)).cast("double").alias("before_sign"))
 
@@ -168,35 +172,32 @@ def made_up(spark: SparkSession) -> DataFrame:
     return spark.range(MADE_UP).select(seed.alias("s")).select("s.*", F.lit("").alias("before"), F.lit("").alias("after"))
 
 
-def filled(form: str, number: Column) -> Column:
-    """``form`` with its # replaced by the digits of ``number``, starting anew where they end."""
-    number, pieces, at = F.repeat(number, F.lit(3)), [], 1
-    for piece in re.findall("#+|[^#]+", form):
-        pieces.append(F.substring(number, at, len(piece)) if piece[0] == "#" else F.lit(piece))
-        at += len(piece) if piece[0] == "#" else 0
-    return F.concat(*pieces)
+def filled(form: Column, number: Column) -> Column:
+    """``form`` with its # and ~ replaced by the digits of ``number``."""
+    def step(state: Column, sign: Column) -> Column:
+        digit = F.substring(number, state["at"], F.lit(1))
+        other = F.translate(digit, "0123456789", "1234567890")
+        return F.struct(F.concat(state["text"], F.when(sign == "#", digit).when(sign == "~", other).otherwise(sign)).alias("text"),
+                        (state["at"] + sign.isin("#", "~").cast("int")).alias("at"))
+
+    return F.aggregate(F.split(form, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), step, lambda s: s["text"])
 
 
 def examples(seeds: DataFrame) -> DataFrame:
-    """Proposals with a known answer, as the generators see them: the columns of ``matches`` and ``label``.
+    """Proposals with a known answer, as the generators see them: the columns of ``matches``, ``label``
+    and ``seed``, which all forms of one address or number share.
 
     ``seeds`` are addresses and numbers as ``made_up`` gives them."""
+    ways = [F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), F.lit(form).alias("form"))
+            for label, forms in ((1, LOOSE), (0, HARMLESS)) for kind, every in forms.items() for form in every]
     number = digits(F.col("found"))
-    national = F.right(number, F.lit(10))
-    wrong = F.concat(F.left(number, F.length(number) - 1), F.translate(F.right(number, F.lit(1)), "0123456789", "1234567890"))
-    address = lambda form: F.regexp_replace("found", ADDRESS, form)
-    forms = {"email": [(1, address(f)) for f in LOOSE_ADDRESSES] + [(0, address(f)) for f in SENTENCES],
-             "phone": [(1, filled(f, national)) for f in LOOSE_PHONES] + [(0, filled(f, national)) for f in HARMLESS],
-             "card": [(1, filled(f, number)) for f in LOOSE_CARDS] + [(0, filled(f, wrong)) for f in WRONG_CARDS],
-             "short card": [(1, filled(f, number)) for f in LOOSE_SHORT_CARDS] + [(0, filled(f, wrong)) for f in WRONG_SHORT_CARDS]}
-    written = F.lit(None)
-    for kind, ways in forms.items():
-        written = F.when(F.col("kind") == kind, F.array(*[F.struct(F.lit(y).alias("label"), w.alias("text")) for y, w in ways])).otherwise(written)
+    number = F.when(F.col("kind") == "phone", F.concat(F.right(number, F.lit(10)), number)).otherwise(number)
+    written = F.when(F.col("kind") == "email", F.regexp_replace("found", F.lit(ADDRESS), F.col("w.form"))).otherwise(filled(F.col("w.form"), number))
     # The text around a match stays, without further numbers or addresses.
     around = lambda c: F.regexp_replace(c, r"[0-9@+(\[]", "")
-    texts = (seeds.withColumn("seed", F.xxhash64("kind", "found")).select("seed", "before", "after", F.explode(written).alias("w"))
-             .select(F.struct("seed", "w.label", F.col("w.text").alias("form")).alias("id"),
-                     F.concat(around("before"), "w.text", around("after")).alias("text")))
+    texts = (seeds.select("*", F.explode(F.filter(F.array(*ways), lambda w: w["kind"] == F.col("kind"))).alias("w"))
+             .select(F.struct(F.xxhash64("kind", "found").alias("seed"), "w.label", "w.form").alias("id"),
+                     F.concat(around("before"), written, around("after")).alias("text")))
     found = matches(texts, "id", "text").where(F.col("source").startswith("generous:"))
     return found.withColumn("label", F.col("id.label").cast("double")).withColumn("seed", F.col("id.seed"))
 
@@ -213,7 +214,7 @@ def add_proposals(spans: DataFrame) -> DataFrame:
     sample = shared_table(with_features(examples(seeds)).select("seed", "label", *FEATURES), "examples")
     # A third is held back for the thresholds, with all forms of one address or number together.
     learned, held = assemble(sample.where("pmod(seed, 3) > 0")), assemble(sample.where("pmod(seed, 3) = 0"))
-    trees = GBTClassifier(maxIter=15, maxDepth=5, maxBins=32, seed=1).fit(learned)
+    trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=1).fit(learned)
     score = F.floor(vector_to_array("probability")[1] * 100)
     # At most 101 scores for each of two kinds.
     scored = (trees.transform(held).groupBy("is_email", score.alias("score"))
