@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confsift.operators import discovery, example_checks, items, latest
+from confsift.operators import discovery, example_checks, items, latest, schemas
 from confsift.operators import attempts as _attempts
 from confsift.operators import audits as _audits
 from confsift.operators import examples as _examples
@@ -216,6 +216,18 @@ def example_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return example_checks.example_coverage(t.example_files, t.configurations, t.jobs, _policy(t))
 
 
+def component_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings each component has in working configurations, with their types."""
+    t = load_tables(spark, data_dir)
+    return schemas.component_schemas(t.configurations, t.jobs, t.config_rows, _policy(t))
+
+
+def invented_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings in generated records that no working configuration of the component has."""
+    known = _durable(spark, component_schemas(spark, data_dir))
+    return schemas.invented_settings(load_tables(spark, data_dir).attempts, known)
+
+
 def traceable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts in generated records that could reveal the one customer project that has them."""
     t = load_tables(spark, data_dir)
