@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from confsift.functions import jsonexpr as JX
 from confsift.functions import jsontree as J
+from confsift.functions.randomness import looks_random
+from confsift.functions.telling import with_strings
 
 cloudpickle.register_pickle_by_value(J)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -184,10 +186,11 @@ def generic_names_json(text: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def sanitize_json(text: pd.Series) -> pd.Series:
-    """Masked, redacted, generic and collapsed, printed compactly."""
+    """Masked, redacted (also strings that look like secrets under harmless keys), generic and
+    collapsed, printed compactly."""
     def one(t):
         v = J.parse(t)
-        return None if v is J.MISSING else J.compact(J.sanitize(v))
+        return None if v is J.MISSING else J.compact(J.sanitize(with_strings(v, lambda s: J.REDACTED if looks_random(s) else s)))
     return pd.Series(_each(one, text), dtype=object)
 
 

@@ -216,6 +216,12 @@ def example_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return example_checks.example_coverage(t.example_files, t.configurations, t.jobs, _policy(t))
 
 
+def hidden_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in configurations found by what they look like, also under harmless keys."""
+    t = load_tables(spark, data_dir)
+    return _audits.hidden_secrets(t.configurations, t.config_rows)
+
+
 def component_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings each component has in working configurations, with their types."""
     t = load_tables(spark, data_dir)
