@@ -109,19 +109,18 @@ def requested_items(fetch_requests: DataFrame, ranked: DataFrame) -> DataFrame:
     """Per request, every eligible item of the requested component that is not
     skipped, renumbered by ``position`` (no budget).
 
-    A skip list is part of one request row, so the ranks of the skipped items of a
-    request form a small array; an item's position is its rank minus the skipped ranks
-    before it, with no second sort of the items."""
+    The items of a configuration are neighbours in rank, so a skipped configuration is one interval
+    of ranks. A request carries an interval for each configuration of its own skip list, however many
+    items these have, and an item's position is its rank less the intervals before it."""
     reqs = valid_requests(fetch_requests).select("request_id", "component_id")
-    skips = request_skips(fetch_requests).withColumn("skipped", F.lit(True))
-    matched = (reqs.join(ranked.select("component_id", "item_rank", "config_id", "row_id"), "component_id", "inner")
-               .join(skips, ["request_id", "config_id"], "left"))
-    skipped_ranks = (matched.where(F.col("skipped"))
-                     .groupBy("request_id").agg(F.collect_list("item_rank").alias("skipped_ranks")))
-    kept = matched.where(F.col("skipped").isNull()).join(skipped_ranks, "request_id", "left")
-    before = F.size(F.filter(F.coalesce("skipped_ranks", F.array().cast("array<int>")),
-                             lambda r: r < F.col("item_rank")))
-    return kept.select("request_id", (F.col("item_rank") - before).cast("int").alias("position"),
+    skips = request_skips(fetch_requests)
+    spans = ranked.groupBy("component_id", "config_id").agg(F.min("item_rank").alias("first"), F.count(F.lit(1)).alias("n"))
+    skipped = (reqs.join(skips, "request_id").join(spans, ["component_id", "config_id"])
+               .groupBy("request_id").agg(F.collect_list(F.struct("first", "n")).alias("skipped")))
+    kept = (reqs.join(ranked.select("component_id", "item_rank", "config_id", "row_id"), "component_id")
+            .join(skips, ["request_id", "config_id"], "left_anti").join(skipped, "request_id", "left"))
+    before = F.aggregate("skipped", F.lit(0).cast("long"), lambda n, s: n + F.when(s["first"] < F.col("item_rank"), s["n"]).otherwise(0))
+    return kept.select("request_id", (F.col("item_rank") - F.coalesce(before, F.lit(0))).cast("int").alias("position"),
                        "config_id", "row_id")
 
 

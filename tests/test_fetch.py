@@ -11,7 +11,7 @@ from confsift import jobs
 from confsift.functions import jsontree as J
 from confsift.operators import payload as P
 from confsift.operators.items import ELIGIBLE_ITEMS_SQL
-from tests.conftest import duck, extract
+from tests.conftest import duck, extract, rows
 
 
 def _skip_list(v):
@@ -109,3 +109,9 @@ def test_only_items_that_may_fit_are_printed(spark):
     skips = spark.createDataFrame([(1, "c000"), (1, "c001"), (1, "c299")], "request_id long, config_id string")
     assert P.within_reach(ranked, "request_id", targets, None, configs, none, 5000).count() == 6
     assert P.within_reach(ranked, "request_id", targets, skips, configs, none, 5000).count() == 9
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_requested_items_equal_their_sql(spark, name):
+    folder = extract(name)
+    assert rows(jobs.requested_items(spark, folder)) == sorted(duck(folder).execute(P.REQUESTED_ITEMS_SQL).fetchall(), key=repr)
