@@ -7,13 +7,18 @@ that of the union).
 Several independent trees branch the sets. A node picks a few of the tokens, 1 / threshold on average, and sends
 each set to one child for each picked token, named by the token's value. Similar sets keep meeting, others
 part soon. Nodes of at most ``NODE`` sets are compared exhaustively by all their tokens, larger ones branch
-again. A node that stays large to the last level consists of sets that are much alike: it is cut into
-parts at random, with some of its members in all of them, and other trees cut it differently.
+again. A node that stays large to the last level consists of sets that are much alike. Such nodes that share
+members form a crowd, which counts as alike without a comparison.
 
-Sets that these comparisons connect generously form clusters. Only they are confirmed on full sets: a
-cluster of moderate size in one piece, a larger one in its nodes from all trees. What is left are links that
+Sets that are connected so generously form clusters. Only they are confirmed on full sets: a cluster of moderate
+size in one piece, a larger one in its nodes from all trees and its crowds. What is left are links that
 hold exactly, and their connected components.
 
+A crowd is confirmed in two steps that together miss no link between its groups. It is first dealt into parts, with
+some members in all of them, which nearly always links most of it. Links within that largest group change nothing any
+more, so then only the members outside it are compared with the whole crowd, in tiles. Tasks stay small however
+large a crowd is. Their number grows with the crowd times the members outside its largest group.
+
 Equal sets are one node from the start, and no step emits more than one link for each member of a group,
 so thousands of copies cost no more than their number.
 
@@ -46,7 +51,7 @@ WIDTH = 64        # minwise tokens of a set
 TREES = 10
 LEVELS = 8
 NODE = 256        # sets compared exhaustively
-GUESTS = 16       # members of an uncut node that all its parts share, on average
+GUESTS = 16       # members of a crowd that all its parts share, on average
 
 # Of 64 tokens, two sets at the threshold agree in 54 on average, and in fewer than this once in 50,000 cases.
 AGREE = 42
@@ -128,9 +133,9 @@ def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
 
 
-def grow_trees(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``sets``: set, tokens. Returns links (a, b) between sets that are alike by their tokens, and the
-    nodes (node, set) in which sets were compared."""
+def grow_trees(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``sets``: set, tokens. Returns links (a, b) between sets that are alike by their tokens, the nodes (node, set)
+    in which sets were compared, and links that connect the members of each node that stayed large."""
     roots = sets.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))).alias("node"), "set", "tokens")
     rows, compared = shared_table(branch(roots), "nodes"), []
     for level in range(1, LEVELS + 1):
@@ -142,18 +147,12 @@ def grow_trees(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         if level < LEVELS:
             rows = shared_table(branch(large.join(sets, "set")), "nodes")
-        else:
-            parts = F.ceil(F.col("size") * 2 / NODE)
-            guest = F.pmod(F.xxhash64("set", "node", F.lit("guest")), F.col("size")) < GUESTS
-            part = F.when(guest, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("set", "node"), parts)))
-            compared.append(large.select("node", "set", F.explode(part).alias("part"))
-                            .select(F.xxhash64("node", "part").alias("node"), "set"))
     nodes = compared[0]
     for more in compared[1:]:
         nodes = nodes.unionByName(more)
     members = (nodes.join(sets, "set").groupBy("node").agg(F.collect_list(F.struct("set", "tokens")).alias("members")))
-    return members.select("members").mapInArrow(compare_nodes, "a binary, b binary"), nodes
+    together = large.join(large.groupBy("node").agg(F.min("set").alias("a")), "node").select("a", F.col("set").alias("b"))
+    return members.select("members").mapInArrow(compare_nodes, "a binary, b binary"), nodes, together
 
 
 def confirm(group: pa.Table) -> pa.Table:
@@ -181,18 +180,63 @@ def confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(left.tolist(), pa.binary()), "b": pa.array(right.tolist(), pa.binary())})
 
 
-def confirmed_links(docs: DataFrame, text_col: str, sets: DataFrame, nodes: DataFrame, alike: DataFrame) -> DataFrame:
+def parts_of(members: DataFrame, name: str) -> DataFrame:
+    """For each crowd, how many parts (``name``) its ``members`` need so that two parts fit a task."""
+    return members.groupBy("crowd").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) * 2 / CLUSTER), F.ceil(F.sum("n") * 2 / CLUSTER_SHINGLES)).alias(name), F.count(F.lit(1)).alias(f"{name}_size"))
+
+
+def part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("set"), F.col(parts))
+
+
+def every(parts: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+
+
+def dealt(crowds: DataFrame) -> DataFrame:
+    """``crowds``: crowd, set, n, row. Pieces (piece, set, row) with each member in one and some members in all."""
+    guest = F.pmod(F.xxhash64("set", F.lit("guest")), F.col("parts_size")) < GUESTS
+    places = F.when(guest, every("parts")).otherwise(F.array(part("parts")))
+    return (crowds.join(parts_of(crowds, "parts"), "crowd").select("crowd", "set", "row", F.explode(places).alias("place"))
+            .select(F.xxhash64("crowd", "place").alias("piece"), "set", "row"))
+
+
+def tiles(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """Pieces in which each member that ``links`` leave outside its crowd's largest group meets all of the crowd."""
+    groups = connected_components(links).toDF("set", "group")
+    grouped = shared_table(crowds.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "crowd-groups")
+    largest = (grouped.groupBy("crowd", "group").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("crowd").agg(F.max(F.struct("size", "group"))["group"].alias("largest")))
+    outside = grouped.join(largest, "crowd").where("group <> largest").select("crowd", "set", "n", "row")
+    counts = parts_of(outside, "outer").join(parts_of(crowds, "parts"), "crowd")
+    sides = [(outside, part("outer"), every("parts")), (crowds, every("outer"), part("parts"))]
+    left, right = (members.join(counts, "crowd").select("crowd", "set", "row", i.alias("i"), j.alias("j")) for members, i, j in sides)
+    placed = left.withColumn("j", F.explode("j")).unionByName(right.withColumn("i", F.explode("i")))
+    return placed.select(F.xxhash64("crowd", "i", "j").alias("piece"), "set", "row")
+
+
+def confirmed_links(docs: DataFrame, text_col: str, sets: DataFrame, nodes: DataFrame, alike: DataFrame, together: DataFrame) -> DataFrame:
     """``sets``: set, n, row (the key of one document with that set). Links that hold on full sets."""
-    clusters = connected_components(alike).join(sets.withColumnRenamed("set", "node"), "node")
+    texts = docs.select(row_key("id", text_col).alias("row"), F.col(text_col).alias("text"))
+
+    def confirmed(pieces: DataFrame) -> DataFrame:
+        grouped = texts.join(pieces, "row").dropDuplicates(["set", "piece"]).select("piece", "set", "text").groupBy("piece")
+        return grouped.applyInArrow(confirm, "a binary, b binary")
+
+    clusters = connected_components(alike.unionByName(together)).join(sets.withColumnRenamed("set", "node"), "node")
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
     whole = (F.col("sets") <= CLUSTER) & (F.col("shingles") <= CLUSTER_SHINGLES)
     clusters = shared_table(clusters.join(sizes, "component").select(
-        F.col("node").alias("set"), "row", F.when(whole, F.xxhash64("component")).alias("piece")), "clusters")
-    pieces = clusters.where("piece is not null").unionByName(
-        clusters.where("piece is null").drop("piece").join(nodes, "set").select("set", "row", F.col("node").alias("piece")))
-    texts = docs.select(row_key("id", text_col).alias("row"), F.col(text_col).alias("text"))
-    grouped = (texts.join(pieces, "row").dropDuplicates(["set", "piece"]).select("piece", "set", "text").groupBy("piece"))
-    return grouped.applyInArrow(confirm, "a binary, b binary")
+        F.col("node").alias("set"), "n", "row", F.when(whole, F.xxhash64("component")).alias("piece")), "clusters")
+    large = clusters.where("piece is null").drop("piece")
+    pieces = clusters.where("piece is not null").select("piece", "set", "row").unionByName(
+        large.join(nodes, "set").select(F.col("node").alias("piece"), "set", "row"))
+    if not large.join(together, F.col("set") == F.col("b")).limit(1).count():
+        return confirmed(pieces)
+    crowds = shared_table(large.join(connected_components(together).toDF("set", "crowd"), "set"), "crowds")
+    links = shared_table(confirmed(pieces.unionByName(dealt(crowds))), "confirmed")
+    return links.unionByName(confirmed(tiles(crowds, links)))
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,8 +246,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     read = shared_table(read, "sketches")
     sets = shared_table(read.where("n > 0").groupBy("set").agg(
         F.min("row").alias("row"), F.first("n").alias("n"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")), "sets")
-    alike, nodes = grow_trees(sets.select("set", "tokens"))
-    links = connected_components(confirmed_links(docs, "text", sets.select("set", "n", "row"), nodes, alike))
+    alike, nodes, together = grow_trees(sets.select("set", "tokens"))
+    links = connected_components(confirmed_links(docs, "text", sets.select("set", "n", "row"), nodes, alike, together))
     linked = links.toDF("set", "component").join(sets.select("set", "row"), "set")
     least = linked.groupBy("component").agg(F.min("row").alias("first"))
     # Sets without copies or links are groups of their own and need no look-up.

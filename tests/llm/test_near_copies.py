@@ -61,6 +61,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, limits):
     assert 30 < len(set(groups)) < len(texts) - 40
 
 
+def test_large_crowd_loses_no_link(spark, monkeypatch):
+    """Texts of one form, too different to be linked, stay together in every node; each has one near copy."""
+    for name, value in {"NODE": 8, "LEVELS": 1, "CLUSTER": 40}.items():
+        monkeypatch.setattr(nc, name, value)
+    rng = random.Random(2)
+    form = [f"f{i}" for i in range(100)]
+    texts = []
+    for i in range(150):
+        text = form + [f"own{i}-{j}" for j in range(20)]
+        texts += [" ".join(text), " ".join(text[:-1] + [f"end{i}"])]
+    rng.shuffle(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in nc.near_copy_groups(table).collect()}
+    groups = groups_by_all_pairs(texts)[1]
+    assert len(set(groups)) == 150
+    assert [found[i] for i in range(len(texts))] == groups
+
+
 def test_rows_without_ids_and_empty_table(spark):
     rows = [(None, "one two three"), (4, "one two three"), (None, "other"), (None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
