@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_budget_vectors(spark):
                                     "component_id string, config_id string, row_id string, job_start_at string")
         rows = spark.createDataFrame([], "row_id string, config_id string, config_row_json string")
         reqs = spark.createDataFrame([(1, "k", None)],
-                                     "request_id long, component_id string, skip_config_ids array<string>")
+                                     "request_id long, component_id string, skip_config_ids array<string>").coalesce(1)
         r = P.fetch_payloads(reqs, its, conf, rows, budget).collect()[0]
         return r.status, r.n_items, (len(r.payload) if r.payload is not None else None)
 
@@ -115,3 +116,24 @@ def test_only_items_that_may_fit_are_printed(spark):
 def test_requested_items_equal_their_sql(spark, name):
     folder = extract(name)
     assert rows(jobs.requested_items(spark, folder)) == sorted(duck(folder).execute(P.REQUESTED_ITEMS_SQL).fetchall(), key=repr)
+
+
+def test_requested_items_of_a_popular_component_are_shared_by_tasks(spark, capsys):
+    """Many requests for one component with many items, made up for the test: no task makes half of the result, and no
+    shuffle carries it."""
+    ranked = spark.range(1, 30_001, 1, 1).selectExpr("'k' AS component_id", "CAST(id AS int) AS item_rank",
+                                               "CONCAT('c', CAST((id - 1) DIV 2 AS int)) AS config_id", "CONCAT('r', id) AS row_id")
+    skips = [None, [], ["c0", "c1", "c1", "x"], ["c14999"], ["c3", "c499", "c500", "c9000"]]
+    requests = spark.createDataFrame([(i, "k", skips[i % 5]) for i in range(40)], "request_id long, component_id string, skip_config_ids array<string>").coalesce(1)
+    found = P.requested_items(requests, ranked)
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput[^:]*: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "request_id" in columns and "row_id" in columns]
+    found = found.cache()
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 2
+    for i in range(5):
+        kept = [(f"c{j // 2}", f"r{j + 1}") for j in range(30_000) if f"c{j // 2}" not in set(skips[i] or [])]
+        own = found.where(F.col("request_id") == i).orderBy("position").collect()
+        assert [(r.position, r.config_id, r.row_id) for r in own] == [(n, *item) for n, item in enumerate(kept, 1)]
+    found.unpersist()
