@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from confsift.functions import jsontree as J
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+ASCII_WORD = re.compile("[A-Za-z0-9]+")  # the same words, found faster
+TEXTS_EACH = 500                         # texts that a worker holds as Python objects
 PLACEHOLDERS = (J.SECRET, J.REDACTED)
 NEUTRAL = "Company"
 
@@ -32,13 +37,31 @@ def without_secrets(v):
     return J.redact(J.mask_marked(v)[0])[0]
 
 
+def words_of(text: str | None) -> set[str]:
+    """The different words in a text's string values; none when it does not parse."""
+    v = J.parse(text)
+    if v is J.MISSING:
+        return set()
+    strings = "\n".join(J.string_values(v))
+    return set((ASCII_WORD if strings.isascii() else WORD).findall(strings))
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def string_words(text: pd.Series) -> pd.Series:
-    """The different words in a text's string values; none when it does not parse."""
-    def one(t):
-        v = J.parse(t)
-        return [] if v is J.MISSING else sorted({w for s in J.string_values(v) for w in WORD.findall(s)})
-    return text.map(one)
+    return text.map(lambda t: sorted(words_of(t)))
+
+
+def word_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (project_id, text), each word once for a stretch of texts, with the lowest and the highest project that uses it."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_EACH):
+            rows, owners = batch.slice(start, TEXTS_EACH), {}
+            for project, text in zip(rows["project_id"].to_pylist(), rows["text"].to_pylist()):
+                for word in words_of(text):
+                    first, last = owners.get(word, (project, project))
+                    owners[word] = min(first, project), max(last, project)
+            first, last = zip(*owners.values()) if owners else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (list(owners), first, last)], ["word", "first", "last"])
 
 
 ANONYMOUS = T.StructType([T.StructField("config", T.StringType()), T.StructField("row", T.StringType()), T.StructField("n_words", T.IntegerType())])

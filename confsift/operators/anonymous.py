@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from confsift.functions.telling import string_words, with_neutral_words
+from confsift.functions.telling import string_words, with_neutral_words, word_owners
 from confsift.functions.udfs import spread
 from confsift.operators.selection import parsed_items
 
@@ -22,8 +22,8 @@ def telling_words(configurations: DataFrame, config_rows: DataFrame) -> DataFram
     owned = configurations.where("project_id is not null")
     texts = owned.select("project_id", F.col("config_json").alias("text")).unionByName(
         config_rows.join(owned.select("config_id", "project_id"), "config_id").select("project_id", F.col("config_row_json").alias("text")))
-    return (spread(texts.where("text is not null")).select("project_id", F.explode(string_words("text")).alias("word"))
-            .groupBy("word").agg(F.min("project_id").alias("first"), F.max("project_id").alias("last"))
+    return (spread(texts.where("text is not null")).mapInArrow(word_owners, "word string, first string, last string")
+            .groupBy("word").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .where("first = last").select("word"))
 
 

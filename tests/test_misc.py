@@ -9,11 +9,13 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from confsift import jobs
 from confsift.functions import jsontree as J
+from confsift.functions.telling import word_owners
 from confsift.operators import audits, selection
 from confsift.operators.ordinal import number_rows, top_within
 from confsift.policy import Policy, like_to_regex
@@ -158,3 +160,11 @@ def test_snapshot_gives_the_payloads_of_the_warehouse(spark):
     assert sorted(r.position for r in got) == list(range(1, len(got) + 1))
     expected = {r.component_id: (r.status, r.n_items, r.payload) for r in jobs.fetch_all_payloads(spark, extract(name)).collect()}
     assert {r.component_id: (r.status, r.n_items, r.payload) for r in got} == expected
+
+
+def test_words_are_folded_before_they_leave_a_worker():
+    """Texts made up for the test: a stretch of texts gives each word once, with its lowest and highest project."""
+    texts = ['{"k": "alpha beta", "other": ["beta", 7]}', '{"k": "\u00e9t\u00e9 beta"}', "{broken", '"alpha"'] * 100
+    batch = pa.RecordBatch.from_pydict({"project_id": ["p2", "p1", "p0", "p2"] * 100, "text": texts})
+    rows = [tuple(r.values()) for b in word_owners(iter([batch])) for r in b.to_pylist()]
+    assert sorted(rows) == [("alpha", "p2", "p2"), ("beta", "p1", "p2"), ("\u00e9t\u00e9", "p1", "p1")]
