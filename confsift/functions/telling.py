@@ -37,13 +37,24 @@ def without_secrets(v):
     return J.redact(J.mask_marked(v)[0])[0]
 
 
+def values_only(pairs: list) -> list:
+    """An object's values, for those who read neither its keys nor its numbers."""
+    if len(dict(pairs)) != len(pairs):
+        raise ValueError("duplicate key")
+    return [v for _, v in pairs]
+
+
 def words_of(text: str | None) -> set[str]:
     """The different words in a text's string values; none when it does not parse."""
-    v = J.parse(text)
-    if v is J.MISSING:
-        return set()
-    strings = "\n".join(J.string_values(v))
-    return set((ASCII_WORD if strings.isascii() else WORD).findall(strings))
+    strings, todo = [], [J.parse(text, values_only, float)]
+    while todo:
+        v = todo.pop()
+        if isinstance(v, str):
+            strings.append(v)
+        elif isinstance(v, list):
+            todo += v
+    joined = "\n".join(strings)
+    return set(ASCII_WORD.findall(joined) if joined.isascii() else WORD.findall(J.writable(joined)))
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -57,9 +68,11 @@ def word_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), TEXTS_EACH):
             rows, owners = batch.slice(start, TEXTS_EACH), {}
             for project, text in zip(rows["project_id"].to_pylist(), rows["text"].to_pylist()):
+                alone = project, project
                 for word in words_of(text):
-                    first, last = owners.get(word, (project, project))
-                    owners[word] = min(first, project), max(last, project)
+                    first, last = owners.setdefault(word, alone)
+                    if not first <= project <= last:
+                        owners[word] = min(first, project), max(last, project)
             first, last = zip(*owners.values()) if owners else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (list(owners), first, last)], ["word", "first", "last"])
 

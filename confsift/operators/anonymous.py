@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from confsift.functions.telling import string_words, with_neutral_words, word_owners
 from confsift.functions.udfs import spread
 from confsift.operators.selection import parsed_items
+from confsift.sources.shared import shared_table
 
 
 def telling_words(configurations: DataFrame, config_rows: DataFrame) -> DataFrame:
     """Words (word) in the string values of exactly one project's configurations and rows.
 
-    Only the lowest and the highest project of a word are kept, so common words are folded in the map tasks."""
+    Only the lowest and the highest project of a word are kept, so common words are folded in the map tasks, and copies of
+    rows change nothing. The words are written once, as configurations and rows both look them up."""
     owned = configurations.where("project_id is not null")
     texts = owned.select("project_id", F.col("config_json").alias("text")).unionByName(
         config_rows.join(owned.select("config_id", "project_id"), "config_id").select("project_id", F.col("config_row_json").alias("text")))
-    return (spread(texts.where("text is not null")).mapInArrow(word_owners, "word string, first string, last string")
-            .groupBy("word").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .where("first = last").select("word"))
+    owners = spread(texts.where("text is not null")).mapInArrow(word_owners, "word string, first string, last string")
+    return shared_table(owners.groupBy("word").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                        .where("first = last").select("word"), "telling-words")
 
 
 def anonymous_items(items: DataFrame, telling: DataFrame) -> DataFrame:

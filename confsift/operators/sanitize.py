@@ -15,6 +15,7 @@ from confsift.functions.udfs import (collapse_json, generic_names_json, is_json_
                                      sanitize_json, spread)
 from confsift.operators.anonymous import anonymous_items
 from confsift.operators.items import distinct_rows
+from confsift.sources.shared import shared_table
 
 
 def parsed_configs(eligible_configs: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def redact_secrets(eligible_configs: DataFrame) -> DataFrame:
 
 def with_sample_texts(samples: DataFrame, configurations: DataFrame, config_rows: DataFrame) -> DataFrame:
     """Join each sample (component_id, sample_no, config_id, row_id) to its JSON texts."""
-    rows = distinct_rows(config_rows).select("config_id", "row_id", "config_row_json")
+    rows = distinct_rows(config_rows.join(samples, ["config_id", "row_id"], "left_semi"))
     return (samples.join(configurations.select("config_id", "config_json"), "config_id", "inner")
             .join(rows, ["config_id", "row_id"], "left"))
 
@@ -57,13 +58,16 @@ GENERIC_WORDS = ["Company", "John", "Doe", "john", "doe", "user", "example", "co
 
 def sanitize_configs(samples_with_texts: DataFrame, telling: DataFrame) -> DataFrame:
     """Selected samples, configuration and row both sanitised (a missing row is {}). Words that only one customer
-    project uses (``telling``, see ``telling_words``) get neutral names, whatever key they stand under."""
+    project uses (``telling``, see ``telling_words``) get neutral names, whatever key they stand under.
+
+    The samples are written once between the two steps. In one plan Spark would move the filter on sanitised texts
+    below the join that picks the samples, and so sanitise every configuration there is."""
     row = F.when(F.col("config_row_json").isNull() | (F.col("config_row_json") == ""), F.lit("{}")) \
         .otherwise(F.col("config_row_json"))
     by_rule = spread(samples_with_texts).select("component_id", "sample_no", "config_id", "row_id",
                                                 sanitize_json(F.col("config_json")).alias("config_json"),
                                                 sanitize_json(row).alias("config_row_json"))
-    return (anonymous_items(by_rule, telling.where(~F.col("word").isin(GENERIC_WORDS))).drop("n_words")
+    return (anonymous_items(shared_table(by_rule, "sanitised"), telling.where(~F.col("word").isin(GENERIC_WORDS))).drop("n_words")
             .withColumnsRenamed({"safe_config": "config_example", "safe_row": "config_row_example"}))
 
 

@@ -56,6 +56,11 @@ def test_samples_cover_most_settings(spark):
     assert {(r.component_id, r.sample_no, r.config_id, r.n_new, r.n_left) for r in found.collect()} == want
 
 
+def test_only_samples_are_sanitised(spark):
+    result = jobs.sanitize_configs(spark, extract("sf0.001"))
+    assert not [f for f in result.inputFiles() if "/configurations.parquet" in f]
+
+
 def test_sanitised_samples_hold_no_word_of_one_project(spark):
     folder = extract("sf0.001")
     t = load_tables(spark, folder)

@@ -15,6 +15,7 @@ from confsift import jobs
 from confsift.functions import jsontree as J
 from confsift.functions import udfs as U
 from confsift.operators.items import ELIGIBLE_ITEMS_SQL
+from confsift.operators.selection import with_profile
 from confsift.operators.validate import validate_documents
 from tests.conftest import duck, extract
 
@@ -309,6 +310,12 @@ def test_no_host_stays(text, expected):
     assert J.generic_string(text) == expected
 
 
+def test_an_item_is_profiled_once(spark, capsys):
+    items = spark.range(3).selectExpr("'{}' as config_json", "string(id) as config_row_json")
+    with_profile(items).where("profile.is_object").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_python_tasks_grow_with_the_data(spark):
     tasks = lambda n: U.spread(spark.range(n).select(F.repeat(F.sha2(F.col("id").cast("string"), 512), 8).alias("t"))).rdd.getNumPartitions()
     assert tasks(10) < tasks(40_000)
