@@ -55,10 +55,12 @@ def possible_fetches(items: DataFrame, max_chars: int) -> DataFrame:
                           F.col("upto").alias("value"), F.lit(0).alias("is_start"), F.col("cost").isNull().alias("bad")).where("block >= 0")
     starts = configs.select("component_id", "first.block", F.col("start").alias("pos"),
                             (F.col("first.before") + max_chars - 2).alias("value"), F.lit(1).alias("is_start"), F.lit(False).alias("bad"))
+    # What follows a start comes before it in descending order: Spark extends a frame that begins with the first row
+    # from row to row, but reads one that ends with the last row anew for each row.
     near = Window.partitionBy("component_id", "block")
     item = F.when(F.col("is_start") == 0, F.col("pos"))
-    over = F.min(item).over(near.orderBy("value", "is_start").rowsBetween(1, Window.unboundedFollowing))
-    bad = F.min(F.when(F.col("bad"), F.col("pos"))).over(near.orderBy("pos").rangeBetween(0, Window.unboundedFollowing))
+    over = F.min(item).over(near.orderBy(F.desc("value"), F.desc("is_start")).rowsBetween(Window.unboundedPreceding, -1))
+    bad = F.min(F.when(F.col("bad"), F.col("pos"))).over(near.orderBy(F.desc("pos")).rangeBetween(Window.unboundedPreceding, 0))
     ends = (things.unionByName(starts).withColumn("over", over).withColumn("first_bad", bad)
             .withColumn("newest", F.max(item).over(near)).where("is_start = 1")
             .select("component_id", F.col("pos").alias("start"), F.coalesce(F.col("over") - 1, "newest").alias("end"), "first_bad"))

@@ -33,7 +33,7 @@ def fetchable_items(targets: DataFrame, configurations: DataFrame, jobs: DataFra
     """Eligible items of the target components without their texts: cost (NULL when a text does
     not parse), profile and shape hash."""
     texts = selection.items_with_texts(configurations, jobs, config_rows, policy)
-    read = payload.with_cost(selection.with_profile(texts.join(targets, "component_id", "left_semi")))
+    read = payload.with_cost(selection.with_profile(texts.join(targets, "component_id", "left_semi"), item_text=payload.printed_item()))
     return read.select("component_id", "config_id", "row_id", "job_start_at", "config_name", "cost", "shape_hash",
                        F.col("profile").dropFields("paths").alias("profile"))
 

@@ -20,11 +20,13 @@ from confsift.sources.snapshot import project_of
 
 
 def split_records(flat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Configurations (with their ids and listing), their latest runs, and their rows."""
-    configurations = flat.dropDuplicates(["config_id"]).withColumn("project_id", project_of(F.col("config_id")))
+    """Configurations (with their ids and listing), their latest runs, and their rows. They are written once, as
+    later steps read them many times, and mostly a few columns only."""
+    configurations = shared_table(flat.dropDuplicates(["config_id"]).withColumn("project_id", project_of(F.col("config_id"))), "snapshot-configurations")
     runs = configurations.where("job_status is not null").select("config_id", "job_id", "job_start_at", "job_status")
     configurations = configurations.drop("job_id", "job_start_at", "job_status", "row_id", "config_row_json")
-    return configurations, runs, flat.where("row_id is not null").select("config_id", "row_id", "config_row_json")
+    rows = flat.where("row_id is not null").select("config_id", "row_id", "config_row_json")
+    return configurations, runs, shared_table(rows, "snapshot-rows")
 
 
 def snapshot_payloads(flat: DataFrame, policy: Policy, max_chars: int = payload.DEFAULT_MAX_CHARS) -> DataFrame:

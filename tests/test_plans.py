@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from confsift import jobs
+from confsift.plans.from_snapshot import split_records
+from confsift.sources import snapshot
 from tests.conftest import extract
 
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -33,3 +35,11 @@ def test_scans_are_pruned(spark):
     plan = _plan(jobs.latest_job(spark, extract("sf0.001")))
     assert "PushedFilters: [IsNotNull(config_id)]" in plan
     assert "ReadSchema: struct<job_id:string,config_id:string,job_start_at:string,job_status:string>" in plan
+
+
+def test_a_snapshot_is_split_once(spark, tmp_path):
+    record = dict.fromkeys(snapshot.SNAPSHOT_COLUMNS, "x") | {"config_id": "1_s_c_2"}
+    snapshot.write_snapshot(spark.createDataFrame([record] * 2, snapshot.SNAPSHOT_SCHEMA), f"{tmp_path}/records.csv")
+    configurations, _, rows = split_records(snapshot.read_snapshot(spark, f"{tmp_path}/records.csv"))
+    assert configurations.count() == 1 and rows.count() == 2
+    assert not [f for table in (configurations, rows) for f in table.inputFiles() if f.endswith(".csv")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -47,6 +48,11 @@ def test_further_fetches_top_up(tables, targets, n, expected):
         ("a.x", i + 1, "ok", 3) for i in range(min(3, expected[-1][-1]))] + [("b.x", 1, "invalid_json", None), ("t.x", 1, "ok", 1)]
 
 
+def test_texts_go_to_python_once(tables, targets, capsys):
+    S.fetchable_items(targets, *tables).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_nothing_fits(tables, targets):
     samples, fetches = S.build_samples(targets, *tables, max_chars=50)
     assert samples.count() == 0
@@ -111,6 +117,13 @@ def test_series_equals_fetching_one_by_one(spark, seed, max_chars):
     assert got == want
 
 
+def test_no_row_reads_all_that_follow(spark, capsys):
+    items = spark.range(9).selectExpr("'c' AS component_id", "string(id) AS config_id", "id + 1 AS pos", "0L AS block", "100 * id + 100 AS upto", "100 AS cost")
+    F_series.possible_fetches(items, 350).explain()
+    starts = re.findall(r"specifiedwindowframe\(\w+, (\w+)", capsys.readouterr().out)
+    assert starts and set(starts) == {"unboundedpreceding"}
+
+
 def test_ten_thousand_copies_take_few_rounds(spark, monkeypatch):
     rounds = []
     monkeypatch.setattr(F_series, "shared_table", lambda df, name: rounds.append(name) or shared_table(df, name))
