@@ -33,19 +33,23 @@ def anonymous_items(items: DataFrame, telling: DataFrame) -> DataFrame:
     """``items``: config_id, row_id, config_json, config_row_json and any others; those whose texts don't parse are left out.
 
     Returns them with safe_config, safe_row (NULL without a row) and n_words, the words that got a neutral name, in place of
-    the texts. Secrets are masked first. Equal words of an item stay equal."""
-    items = parsed_items(items)
+    the texts. Secrets are masked first. Equal words of an item stay equal.
+
+    The items are written once, with a number each. Words find their way back by that number, so whole items move once, and
+    neither a configuration with many rows nor the many items without a row bring their texts to one task."""
+    others = [c for c in items.columns if c not in ("config_json", "config_row_json")]
+    items = shared_table(parsed_items(items).withColumn("__item", F.monotonically_increasing_id()), "parsed-items")
 
     def found(id_col: str, text_col: str) -> DataFrame:
-        """The telling words of each text."""
-        texts = spread(items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col).dropDuplicates([id_col]))
+        """The telling words in this text of each item. A text that several items share is searched once."""
+        texts = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col).dropDuplicates([id_col])
         words = texts.select(id_col, F.explode(string_words(text_col)).alias("word")).join(telling, "word", "left_semi")
-        return words.groupBy(id_col).agg(F.collect_set("word").alias(f"{id_col}_words"))
+        return items.select("__item", id_col).join(words, id_col).select("__item", "word")
 
+    words = (found("config_id", "config_json").unionByName(found("row_id", "config_row_json"))
+             .groupBy("__item").agg(F.collect_set("word").alias("words")))
     none = F.array().cast("array<string>")
-    words = F.concat(F.coalesce("config_id_words", none), F.coalesce("row_id_words", none))
-    joined = (items.join(found("config_id", "config_json"), "config_id", "left").join(found("row_id", "config_row_json"), "row_id", "left"))
-    others = [c for c in items.columns if c not in ("config_json", "config_row_json")]
-    safe = spread(joined).select(*others, with_neutral_words("config_json", "config_row_json", words).alias("safe"))
+    safe = items.join(words, "__item", "left").select(
+        *others, with_neutral_words("config_json", "config_row_json", F.coalesce("words", none)).alias("safe"))
     return safe.select(*others, F.col("safe.config").alias("safe_config"), F.col("safe.row").alias("safe_row"),
                        F.col("safe.n_words").alias("n_words"))

@@ -33,6 +33,23 @@ def test_words_of_one_project_get_neutral_names(spark):
                      ("c5", None): ('"Company"', None, 1)}
 
 
+def test_repeated_items_and_those_without_ids_keep_their_rows(spark):
+    telling = spark.createDataFrame([("Zorblat",), ("Quix",)], "word string")
+    items = [("c1", "r1", '{"a":"Zorblat"}', '{"b":"Quix"}')] * 2 + [("c1", "r2", '{"a":"Zorblat"}', None), ("c1", None, '{"a":"Zorblat"}', None)]
+    items += [(None, "r1", '{"a":"Zorblat"}', '{"b":"Quix"}'), ("c2", "r3", None, "{}"), ("c3", "r4", "{}", "{bad")]
+    table = spark.createDataFrame(items, "config_id string, row_id string, config_json string, config_row_json string")
+    found = sorted(((r.config_id, r.row_id, r.safe_config, r.safe_row, r.n_words) for r in anonymous_items(table, telling).collect()), key=str)
+    safe = '{"a":"Company"}'
+    assert found == sorted([("c1", "r1", safe, '{"b":"Company2"}', 2)] * 2 + [("c1", "r2", safe, None, 1), ("c1", None, safe, None, 1)]
+                           + [(None, "r1", '{"a":"Zorblat"}', '{"b":"Company"}', 1)], key=str)
+
+
+def test_items_move_once_to_meet_their_words(spark):
+    result = jobs.anonymous_items(spark, extract("sf0.001"))
+    assert not [f for f in result.inputFiles() if "/configurations.parquet" in f or "/jobs.parquet" in f]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+
+
 def test_samples_cover_most_settings(spark):
     rng = random.Random(6)
     items, paths = [], {}
