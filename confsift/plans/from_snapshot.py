@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from confsift.operators import examples, payload, sanitize
 from confsift.operators.anonymous import telling_words
 from confsift.operators.discovery import discovered_configurations
-from confsift.operators.items import eligible_item_rows
+from confsift.operators.items import eligible_item_rows, non_empty_config
 from confsift.operators.ordinal import number_rows
 from confsift.operators.samples import build_samples
 from confsift.plans.build import write_examples
@@ -19,20 +19,27 @@ from confsift.sources.shared import shared_table
 from confsift.sources.snapshot import project_of
 
 
-def split_records(flat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Configurations (with their ids and listing), their latest runs, and their rows. They are written once, as
-    later steps read them many times, and mostly a few columns only."""
-    configurations = shared_table(flat.dropDuplicates(["config_id"]).withColumn("project_id", project_of(F.col("config_id"))), "snapshot-configurations")
+def split_records(flat: DataFrame, only_working: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Configurations (with their ids and listing), their latest runs, and their rows. With ``only_working``, configurations
+    that no fetch may return are left out: those that are empty or whose latest run did not succeed.
+
+    The CSV text is parsed once. Records and configurations are written, as later steps read them many times, and mostly a
+    few columns only."""
+    records = shared_table(flat, "snapshot-records")
+    configurations = (records.drop("row_id", "config_row_json").dropDuplicates(["config_id"])
+                      .withColumn("project_id", project_of(F.col("config_id"))))
+    if only_working:
+        configurations = configurations.where(non_empty_config(F.col("config_json")) & (F.col("job_status") == "success"))
+    configurations = shared_table(configurations, "snapshot-configurations")
     runs = configurations.where("job_status is not null").select("config_id", "job_id", "job_start_at", "job_status")
-    configurations = configurations.drop("job_id", "job_start_at", "job_status", "row_id", "config_row_json")
-    rows = flat.where("row_id is not null").select("config_id", "row_id", "config_row_json")
-    return configurations, runs, shared_table(rows, "snapshot-rows")
+    rows = records.where("row_id is not null").select("config_id", "row_id", "config_row_json")
+    return configurations.drop("job_id", "job_start_at", "job_status"), runs, rows
 
 
 def snapshot_payloads(flat: DataFrame, policy: Policy, max_chars: int = payload.DEFAULT_MAX_CHARS) -> DataFrame:
     """One budgeted payload for each component worth sampling. Components are numbered by their greatest
     listing, descending with NULL last, then by id."""
-    configurations, runs, config_rows = split_records(flat)
+    configurations, runs, config_rows = split_records(flat, only_working=True)
     found = (discovered_configurations(configurations, runs, policy)
              .groupBy("component_id").agg(F.max("component_listing").alias("listing")))
     numbered = number_rows(found, [], [F.col("listing").desc_nulls_last(), F.col("component_id").asc()], "position")

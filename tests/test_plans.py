@@ -43,3 +43,30 @@ def test_a_snapshot_is_split_once(spark, tmp_path):
     configurations, _, rows = split_records(snapshot.read_snapshot(spark, f"{tmp_path}/records.csv"))
     assert configurations.count() == 1 and rows.count() == 2
     assert not [f for table in (configurations, rows) for f in table.inputFiles() if f.endswith(".csv")]
+
+
+def test_records_are_parsed_once(spark):
+    record = dict.fromkeys(snapshot.SNAPSHOT_COLUMNS, "x")
+    flat = spark.createDataFrame([record] * 3, snapshot.SNAPSHOT_SCHEMA)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    for table in split_records(flat.mapInArrow(counted, flat.schema)):
+        table.collect()
+    assert parsed.value == 3
+
+
+def test_payloads_read_working_configurations_only(spark):
+    record = dict.fromkeys(snapshot.SNAPSHOT_COLUMNS) | {"config_json": '{"a":1}', "job_id": "j", "job_start_at": "2024", "job_status": "success"}
+    records = [record | {"config_id": "works", "row_id": r} for r in ("r1", "r2", "r2", None)]
+    records += [record | {"config_id": "empty", "config_json": "{}"}, record | {"config_id": "no text", "config_json": None},
+                record | {"config_id": "failed", "job_status": "error"}, record | {"config_id": "never run", "job_id": None, "job_status": None}, record]
+    flat = spark.createDataFrame(records, snapshot.SNAPSHOT_SCHEMA)
+    found = [sorted(str(r.config_id) for r in table.collect()) for table in split_records(flat, only_working=True)]
+    assert found == [["None", "works"], ["None", "works"], ["works"] * 3]
+    everything = [sorted(str(r.config_id) for r in table.collect()) for table in split_records(flat)]
+    assert everything == [["None", "empty", "failed", "never run", "no text", "works"], ["None", "empty", "failed", "no text", "works"], ["works"] * 3]
