op7: patterns skip texts and places that can't match

Symptom: The search for personal data (op7) spent most of its CPU time on regular expressions, though few texts hold an address or a number.
Evidence: On 0.10 GB it took 981 CPU seconds a GB, and one stage 81 task seconds. Six patterns tested every character with look-behinds, and each match split its whole text three times again.
Fix: Number patterns look for a digit first, texts without @ or + are not searched for what needs one, and matches are zipped with the text between them, so a text is split a fixed number of times.
Effect: at 0.6 GB of input CPU 570 -> 310 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3919 -> 1064 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 6.76 GB, longest task 88 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 374 -> 271 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -20,6 +20,8 @@ list; a row loaded twice gives one row.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -38,9 +40,10 @@ KINDS = ["email", "ip", "card", "phone"]
 #   card   [0-9]([\x20-]?[0-9])+
 #   phone  \+[0-9][\x20().0-9-]+[0-9]
 # Below, a match may only start where a run of its characters starts or the last match ended, and
-# repetitions give nothing back: the same matches, in time proportional to the text.
+# repetitions give nothing back: the same matches, in time proportional to the text. Numbers look for
+# their digit first, as few characters are one.
 EMAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
-DIGIT_START = r"(?:\G|(?<![0-9]))"
+DIGIT_START = r"(?=[0-9])(?:\G|(?<![0-9]))"
 STRICT = {
     "email": EMAIL_START + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": DIGIT_START + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
@@ -52,6 +55,9 @@ GENEROUS = {
     "number": DIGIT_START + r"[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
 
+# Signs of which every match has one. Looking for them takes a fraction of a pattern's time, and many texts have none.
+SIGNS = {"strict:email": ["@"], "strict:phone": ["+"], "generous:email": ["@", "at)", "at]"]}
+
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 # Characters before a match that its features look at.
@@ -113,14 +119,20 @@ def matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     patterns = {f"strict:{k}": p for k, p in STRICT.items()} | {f"generous:{k}": p for k, p in GENEROUS.items()}
 
     def hits(source: str, pattern: str) -> Column:
-        """The matches with the text between them, each as length and edges."""
+        """The matches with the text between them, each as length and edges. All are zipped, since a lambda that
+        looks into the gaps would split the text again for every match."""
         gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(
             F.length(gap).alias("length"), F.right(gap, F.lit(CONTEXT)).alias("end"), F.left(gap, F.lit(1)).alias("first")))
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        rows = F.transform(found, lambda m, i: F.struct(
-            F.lit(source).alias("source"), i.alias("nth"), m.alias("found"), F.element_at(gaps, i + 1)["length"].alias("gap"),
-            F.element_at(gaps, i + 1)["end"].alias("before"), F.element_at(gaps, i + 2)["first"].alias("after")))
-        return F.when(F.regexp_like(text, F.lit(pattern)), rows).otherwise(F.array())
+        zipped = F.arrays_zip(found.alias("found"), gaps.alias("gap"), F.slice(gaps, 2, 1 << 30).alias("next"))
+        # There is one gap more than matches.
+        rows = F.transform(F.filter(zipped, lambda z: z["found"].isNotNull()), lambda z, i: F.struct(
+            F.lit(source).alias("source"), i.alias("nth"), z["found"].alias("found"), z["gap"]["length"].alias("gap"),
+            z["gap"]["end"].alias("before"), z["next"]["first"].alias("after")))
+        some = F.regexp_like(text, F.lit(pattern))
+        if source in SIGNS:
+            some = reduce(or_, [F.contains(text, F.lit(sign)) for sign in SIGNS[source]]) & some
+        return F.when(some, rows).otherwise(F.array())
 
     every = F.concat(*[hits(s, p) for s, p in patterns.items()])
     rows = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.explode_outer(every).alias("m"))

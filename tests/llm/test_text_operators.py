@@ -285,6 +285,32 @@ PERSONAL = [None, "", "a.b@c.example.org, x@y", "10.0.0.1 999.1.1.1 1.2.3.4.5.6.
             "+1 (389) 555-5010. +12 3", "é +49 30 555 0100 ü me@x.example.com_y@z.example.com", "7" * 3000, "a" * 50_000 + "@", "+1" + "(" * 5000]
 
 
+def test_matches_stand_where_plain_patterns_find_them(spark):
+    """Addresses and numbers made up for the test, also many in one text."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+             "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    texts = [None, "", "1", "no sign", "é a.b@c-d.e, x@y.z@w.v", "1.2.3.4.5.6.7.8 at 10.0.0.1", "12 34-56 7  8", "+49 (170) 123-4567 +1", "\U0001f600 12-34 a1b22 +1 2" * 200]
+    found = personal_data.matches(docs(spark, texts).union(docs(spark, texts[:6])), "doc_id", "text")
+    got = sorted((r.id, r.source, r.nth, r.found, r.start, r.end, r.before, r.after) for r in found.where("source like 'strict:%'").collect())
+    want = []
+    for i, text in enumerate(texts):
+        for kind, pattern in plain.items():
+            last = 0
+            for nth, m in enumerate(re.finditer(pattern, text or "")):
+                following = re.compile(pattern).search(text, m.end())
+                gap = text[m.end():following.start() if following else None]
+                want.append((i, f"strict:{kind}", nth, m[0], m.start(), m.end(), text[last:m.start()][-personal_data.CONTEXT:], gap[:1]))
+                last = m.end()
+    assert got == sorted(want) and len(want) > 500
+    assert {r.id for r in found.where("source is null").collect()} == {0, 1, 2, 3}
+
+
+def test_texts_are_split_once_for_all_matches(spark):
+    plan = personal_data.matches(docs(spark, ["a"]), "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 2 * len(personal_data.STRICT | personal_data.GENEROUS) + 2
+    assert "Contains(" in plan
+
+
 def test_personal_data(spark):
     def luhn(n):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(n))) % 10 == 0
